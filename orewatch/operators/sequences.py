@@ -131,8 +131,10 @@ def _series_input(telemetry: DataFrame) -> DataFrame:
     )
 
 
-SERIES_ORDER = [F.col("timestamp").asc(), F.col("throughput_tph").asc_nulls_first(),
-                F.col("power_kw").asc_nulls_first(), F.col("status").asc_nulls_first()]
+def series_order() -> list[Column]:
+    """Reading order within a machine-day: time, then throughput, power, status with NULLs first."""
+    return [F.col("timestamp").asc(), F.col("throughput_tph").asc_nulls_first(),
+            F.col("power_kw").asc_nulls_first(), F.col("status").asc_nulls_first()]
 
 
 def rolling_series(telemetry: DataFrame, rows: int = ROLLING_ROWS, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
@@ -142,7 +144,7 @@ def rolling_series(telemetry: DataFrame, rows: int = ROLLING_ROWS, chunk_rows: i
     throughput, power and status, NULLs first.
     """
     base = _series_input(telemetry)
-    numbered = ordinal(base, ["equipment_id", "day"], "_seg", SERIES_ORDER)
+    numbered = ordinal(base, ["equipment_id", "day"], "_seg", series_order())
     aggs = {
         "_kwh_sum": F.sum("kwh"), "_tons_sum": F.sum("tons"),
         "_kwh_n": F.count("kwh"), "_tons_n": F.count("tons"),
