@@ -11,4 +11,6 @@ from orewatch.functions.columns import (
     seconds_between,
     strip_ws,
     timestamp_text,
+    wall_clock_from_instant,
+    wall_clock_instant,
 )

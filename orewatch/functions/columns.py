@@ -53,6 +53,24 @@ def minutes_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end)).cast("double") / 6e7
 
 
+EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def wall_clock_instant(ts: ColumnOrName) -> Column:
+    """A zoned timestamp whose UTC reading equals the zoneless wall clock.
+
+    Event-time watermarks need a zoned timestamp; this mapping keeps clock
+    hours aligned with the wall clock whatever the session time zone is.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.lit(EPOCH_NTZ).cast("timestamp_ntz"), _col(ts))
+    return F.timestamp_micros(micros)
+
+
+def wall_clock_from_instant(ts: ColumnOrName) -> Column:
+    """Inverse of ``wall_clock_instant``: back to the zoneless wall clock."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), F.lit(EPOCH_NTZ).cast("timestamp_ntz"))
+
+
 def timestamp_text(ts: ColumnOrName) -> Column:
     """``YYYY-MM-DD HH:MM:SS`` with a trailing fraction only when it is non-zero.
 

@@ -84,22 +84,50 @@ def feed_files(feed_lines: DataFrame, feed_name: str) -> DataFrame:
     return feed_lines.where(F.col("file_path").endswith("/" + feed_name))
 
 
+def bind_columns(fields: Column, header: Column, schema: T.StructType) -> list[Column]:
+    """Typed columns of ``schema`` picked from a line's ``fields`` by the file's ``header`` names."""
+    columns = []
+    for field in schema.fields:
+        pos = F.array_position(header, field.name).cast("int")
+        raw = missing_to_null(F.when(pos > 0, F.try_element_at(fields, pos)))
+        columns.append(_typed(raw, field.dataType).cast(field.dataType).alias(field.name))
+    return columns
+
+
+def header_names(fields: Column) -> Column:
+    return F.transform(fields, lambda h: strip_ws(h))
+
+
 def parse_feed(feed_lines: DataFrame, feed_name: str, schema: T.StructType) -> DataFrame:
     """Typed rows of every ``feed_name`` file: ``file_path, line_no`` and ``schema``'s columns.
 
-    One row per non-header line, repeated lines included.
+    One row per non-header line, repeated lines included.  Each file's header
+    row is joined back onto its lines by ``file_path``.
     """
     lines = feed_files(feed_lines, feed_name).select(
         "file_path", "line_no", split_fields(clean_line(F.col("line"))).alias("_fields"))
     headers = lines.where(F.col("line_no") == 1).select(
-        "file_path", F.transform("_fields", lambda h: strip_ws(h)).alias("_header"))
+        "file_path", header_names(F.col("_fields")).alias("_header"))
     data = lines.where(F.col("line_no") > 1).join(headers, "file_path", "left")
-    columns = []
-    for field in schema.fields:
-        pos = F.array_position("_header", field.name).cast("int")
-        raw = missing_to_null(F.when(pos > 0, F.try_element_at("_fields", pos)))
-        columns.append(_typed(raw, field.dataType).cast(field.dataType).alias(field.name))
-    return data.select("file_path", "line_no", *columns)
+    return data.select("file_path", "line_no", *bind_columns(F.col("_fields"), F.col("_header"), schema))
+
+
+def parse_whole_files(files: DataFrame, schema: T.StructType, path_col: str = "file_path",
+                      text_col: str = "value") -> DataFrame:
+    """Typed rows from whole-file rows (one row per file holding its full text).
+
+    The header is the file's first line, so parsing needs no join and works on
+    a stream as well as on a batch.  One final line break ends the last line
+    rather than starting an empty one.
+    """
+    all_lines = F.split(F.regexp_replace(F.col(text_col), "\n$", ""), "\n")
+    header = header_names(split_fields(clean_line(F.element_at(all_lines, 1))))
+    exploded = files.select(F.col(path_col).alias("file_path"), header.alias("_header"),
+                            F.posexplode(all_lines).alias("_i", "_line"))
+    data = exploded.where(F.col("_i") > 0).select(
+        "file_path", (F.col("_i") + 1).cast("int").alias("line_no"), "_header",
+        split_fields(clean_line(F.col("_line"))).alias("_fields"))
+    return data.select("file_path", "line_no", *bind_columns(F.col("_fields"), F.col("_header"), schema))
 
 
 def _feed_schema(feed_name: str) -> T.StructType:
