@@ -106,20 +106,19 @@ def trailing_rows(df: DataFrame, partition: Sequence[str], ord_col: str, rows: i
                   aggregates: dict[str, Column], chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Add window aggregates over each row and up to ``rows - 1`` rows before it.
 
-    The ordered partition is cut into chunks of ``chunk_rows`` positions.  The
-    last ``rows - 1`` rows of a chunk are also copied into the next chunk, so
-    each chunk's window sees every row it needs; copies are dropped afterwards.
-    ``aggregates`` maps output names to aggregate expressions to run over the frame.
+    The ordered partition is cut into chunks of ``chunk_rows`` positions.  A
+    row is needed by itself and the ``rows - 1`` rows after it, so it is copied
+    into every chunk those rows fall in; each chunk's window then sees every
+    row it needs, and copies are dropped afterwards.  ``aggregates`` maps
+    output names to aggregate expressions to run over the frame.
     """
     pos = F.col(ord_col) - 1
-    chunk = F.floor(pos / chunk_rows)
-    needs_copy = (pos % chunk_rows) >= (chunk_rows - (rows - 1))
-    copies = F.when(needs_copy, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
-    expanded = df.select("*", chunk.alias("_chunk"), F.explode(copies).alias("_copy"))
-    expanded = expanded.withColumn("_chunk", F.col("_chunk") + F.col("_copy"))
+    home = F.floor(pos / chunk_rows)
+    last = F.floor((pos + (rows - 1)) / chunk_rows)
+    expanded = df.select("*", home.alias("_home"), F.explode(F.sequence(home, last)).alias("_chunk"))
     w = Window.partitionBy(*partition, "_chunk").orderBy(ord_col).rowsBetween(-(rows - 1), 0)
     out = expanded.select("*", *[agg.over(w).alias(name) for name, agg in aggregates.items()])
-    return out.where(F.col("_copy") == 0).drop("_chunk", "_copy")
+    return out.where(F.col("_chunk") == F.col("_home")).drop("_chunk", "_home")
 
 
 def _series_input(telemetry: DataFrame) -> DataFrame:
