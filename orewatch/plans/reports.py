@@ -27,12 +27,14 @@ def export_daily_summary(summary: DataFrame, out_dir: str) -> None:
     (summary.select(*EXPORT_COLUMNS, "day")
      .repartition("day").sortWithinPartitions("day", "equipment_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .partitionBy("day").csv(out_dir))
 
 
 def read_daily_summary_export(spark: SparkSession, out_dir: str) -> DataFrame:
     """The exported rows read back, with ``day`` taken from the folder name."""
-    df = spark.read.schema(EXPORT_SCHEMA).option("header", True).csv(out_dir)
+    df = (spark.read.schema(EXPORT_SCHEMA).option("header", True).option("ignoreLeadingWhiteSpace", False)
+          .option("ignoreTrailingWhiteSpace", False).csv(out_dir))
     return df.select("day", *EXPORT_COLUMNS)
 
 
