@@ -14,7 +14,10 @@ together through small per-segment summary tables:
   fixed-size row window run on bounded chunks with a small overlap.
 
 Each summary table holds one row per (machine, segment), so the only windows
-partitioned by machine alone run over those summaries.
+partitioned by machine alone run over those summaries.  Inputs are
+hash-partitioned once by (machine, segment); the per-timestamp aggregates,
+the segment windows and the segment summaries all reuse that partitioning,
+so the readings cross the network once.
 """
 
 from __future__ import annotations
@@ -142,7 +145,7 @@ def rolling_series(telemetry: DataFrame, rows: int = ROLLING_ROWS, chunk_rows: i
     Windows restart each day per machine; ties on timestamp are ordered by
     throughput, power and status, NULLs first.
     """
-    base = _series_input(telemetry)
+    base = _series_input(telemetry).repartition("equipment_id", "day", "_seg")
     numbered = ordinal(base, ["equipment_id", "day"], "_seg", series_order())
     aggs = {
         "_kwh_sum": F.sum("kwh"), "_tons_sum": F.sum("tons"),
@@ -189,7 +192,7 @@ def rolling_24h_utilization(telemetry: DataFrame, hours: int = 24) -> DataFrame:
             F.struct(shifted.alias("pos"), F.lit(1).alias("kind"), F.lit(0).cast("long").alias("dn"),
                      F.lit(0).cast("long").alias("dr"), F.lit(0).cast("long").alias("copies")),
         )),
-    ).withColumn("_seg", hour_start("pos"))
+    ).withColumn("_seg", hour_start("pos")).repartition("equipment_id", "_seg")
     order = [F.col("pos"), F.col("kind")]
     c = running_totals(points, ["equipment_id"], "_seg", order, {"cn": F.col("dn"), "cr": F.col("dr")})
     per_key = c.groupBy("equipment_id", "key_ts").agg(
@@ -209,10 +212,15 @@ def rolling_24h_utilization(telemetry: DataFrame, hours: int = 24) -> DataFrame:
     return out.drop("_copy")
 
 
+def by_machine_hour(telemetry: DataFrame) -> DataFrame:
+    """Readings with their hour segment, hash-partitioned by (machine, hour)."""
+    return telemetry.withColumn("_seg", hour_start("timestamp")).repartition("equipment_id", "_seg")
+
+
 def distinct_timestamps(telemetry: DataFrame) -> DataFrame:
     """One row per (equipment_id, timestamp) with its row count and hour segment."""
-    return telemetry.groupBy("equipment_id", "timestamp").agg(F.count(F.lit(1)).alias("rows")).withColumn(
-        "_seg", hour_start("timestamp"))
+    return by_machine_hour(telemetry).groupBy("equipment_id", "_seg", "timestamp").agg(
+        F.count(F.lit(1)).alias("rows"))
 
 
 def reading_gaps(telemetry: DataFrame, gap_minutes: float = 15.0) -> DataFrame:
@@ -245,9 +253,8 @@ def run_sessions(telemetry: DataFrame, gap_minutes: float = 15.0) -> DataFrame:
     A timestamp is running when every row at it has status 1.  A stopped
     timestamp or a longer gap ends a session; sessions cross midnight.
     """
-    d = telemetry.groupBy("equipment_id", "timestamp").agg(
-        F.min(F.coalesce(F.col("status") == 1, F.lit(False)).cast("int")).alias("running")
-    ).withColumn("_seg", hour_start("timestamp"))
+    d = by_machine_hour(telemetry).groupBy("equipment_id", "_seg", "timestamp").agg(
+        F.min(F.coalesce(F.col("status") == 1, F.lit(False)).cast("int")).alias("running"))
     d = previous_across_segments(d, ["equipment_id"], "_seg", "timestamp", ["running"])
     starts = (F.col("running") == 1) & (
         F.col("prev_timestamp").isNull()
@@ -275,13 +282,13 @@ def stale_sensor_runs(telemetry: DataFrame, min_readings: int = 12) -> DataFrame
     for c in STUCK_COLUMNS:
         aggs += [F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}"),
                  F.count_if(F.col(c).isNull() | F.isnan(c)).alias(f"bad_{c}")]
-    d = telemetry.groupBy("equipment_id", "timestamp").agg(*aggs)
+    d = by_machine_hour(telemetry).groupBy("equipment_id", "_seg", "timestamp").agg(*aggs)
     valid = None
     for c in STUCK_COLUMNS:
         ok = (F.col(f"bad_{c}") == 0) & (F.col(f"lo_{c}") == F.col(f"hi_{c}"))
         valid = ok if valid is None else valid & ok
-    d = d.select("equipment_id", "timestamp", valid.alias("valid"),
-                 *[F.col(f"lo_{c}").alias(c) for c in STUCK_COLUMNS]).withColumn("_seg", hour_start("timestamp"))
+    d = d.select("equipment_id", "_seg", "timestamp", valid.alias("valid"),
+                 *[F.col(f"lo_{c}").alias(c) for c in STUCK_COLUMNS])
     d = previous_across_segments(d, ["equipment_id"], "_seg", "timestamp", ["valid", *STUCK_COLUMNS])
     same = F.coalesce(F.col("prev_valid"), F.lit(False))
     for c in STUCK_COLUMNS:

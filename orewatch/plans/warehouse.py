@@ -10,7 +10,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,16 +54,21 @@ def read_warehouse_table(spark: SparkSession, warehouse: str, name: str) -> Data
     return spark.read.schema(_stored_schema(name)).parquet(path)
 
 
-def init_tables(spark: SparkSession, warehouse: str) -> None:
-    """Create every missing table empty; existing tables are left alone."""
-    for name in TABLE_SCHEMAS:
+def init_tables(spark: SparkSession, warehouse: str, names=None) -> None:
+    """Create missing tables empty (all of them by default); existing tables are left alone."""
+    for name in names or TABLE_SCHEMAS:
         path = table_location(warehouse, name)
         if not _exists(spark, path):
             spark.createDataFrame([], _stored_schema(name)).write.mode("ignore").parquet(path)
 
 
-def overwrite_table(df: DataFrame, warehouse: str, name: str) -> None:
-    """Replace a whole table with ``df`` (static overwrite, even for a partitioned table)."""
+def overwrite_table(df: DataFrame, warehouse: str, name: str) -> int:
+    """Replace a whole table with ``df`` (static overwrite, even for a partitioned table).
+
+    Returns the number of rows written, observed during the write itself.
+    """
+    written = Observation(f"rows_{name}")
+    df = df.observe(written, F.count(F.lit(1)).alias("rows"))
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if name in PARTITIONED:
         col = PARTITIONED[name]
@@ -71,6 +76,7 @@ def overwrite_table(df: DataFrame, warehouse: str, name: str) -> None:
         writer = df.repartition(col).write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer = writer.partitionBy(col)
     writer.parquet(table_location(warehouse, name))
+    return int(written.get["rows"])
 
 
 def overwrite_days(df: DataFrame, warehouse: str, name: str = TELEMETRY_TABLE) -> None:
@@ -133,12 +139,12 @@ def load_all(spark: SparkSession, feed_lines: DataFrame, warehouse: str) -> Data
     missing = missing_feeds(feed_lines)
     if missing:
         raise FileNotFoundError(f"landing feeds missing: {', '.join(missing)}")
-    init_tables(spark, warehouse)
-    for table, df in parsed_feed_tables(feed_lines).items():
-        overwrite_table(df, warehouse, table)
+    init_tables(spark, warehouse, [AUDIT_TABLE])
+    counts = [(table, overwrite_table(df, warehouse, table)) for table, df in parsed_feed_tables(feed_lines).items()]
     telemetry = read_warehouse_table(spark, warehouse, TELEMETRY_TABLE).drop("day")
     append_findings(spark, warehouse, quality.telemetry_findings(telemetry))
-    return table_row_counts(spark, warehouse)
+    counts.append((AUDIT_TABLE, read_warehouse_table(spark, warehouse, AUDIT_TABLE).count()))
+    return spark.createDataFrame(counts, "table_name string, row_count long")
 
 
 def table_row_counts(spark: SparkSession, warehouse: str) -> DataFrame:
