@@ -4,6 +4,8 @@ from orewatch.functions.columns import (
     day_of,
     hour_start,
     minutes_between,
+    on_day,
+    parse_day,
     present,
     ratio,
     reason_key,

@@ -6,6 +6,9 @@ code generation; none of them calls back into Python.
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +26,40 @@ def day_of(ts: ColumnOrName) -> Column:
     return F.to_date(_col(ts))
 
 
+def parse_day(day) -> "dt.date | None":
+    """A reporting day given as a date or ``YYYY-MM-DD`` text; None when it is not a valid day.
+
+    Checked in Python because Spark would read partial text such as ``2025-08``
+    as a full date.
+    """
+    if isinstance(day, dt.datetime):
+        return day.date()
+    if isinstance(day, dt.date):
+        return day
+    if isinstance(day, str) and re.fullmatch(r"\d{4}-\d{2}-\d{2}", day):
+        try:
+            return dt.date.fromisoformat(day)
+        except ValueError:
+            return None
+    return None
+
+
+def on_day(ts: ColumnOrName, day) -> Column:
+    """Predicate: the timestamp falls on ``day`` (wall clock); always false for an invalid day.
+
+    Written as a half-open timestamp range so Parquet scans can skip row groups.
+    """
+    d = parse_day(day)
+    if d is None:
+        return F.lit(False)
+    start = dt.datetime.combine(d, dt.time())
+    end = start + dt.timedelta(days=1)
+    c = _col(ts)
+    lo = F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz")
+    hi = F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz")
+    return (c >= lo) & (c < hi)
+
+
 def hour_start(ts: ColumnOrName) -> Column:
     """The zoneless timestamp truncated to its clock hour.
 

@@ -10,25 +10,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orewatch.functions import day_of, hour_start, minutes_between, reason_key
+from orewatch.functions import day_of, hour_start, minutes_between, on_day, reason_key
 from orewatch.operators.sequences import running_total
 
 
-def downtime_events_by_day(downtime: DataFrame) -> DataFrame:
+def started_on(downtime: DataFrame, day=None) -> DataFrame:
+    """Stoppages that start on ``day`` (all of them when None; none for an invalid day)."""
+    return downtime if day is None else downtime.where(on_day("start_ts", day))
+
+
+def downtime_events_by_day(downtime: DataFrame, day=None) -> DataFrame:
     """Every stoppage row with the day it started."""
-    return downtime.select(day_of("start_ts").alias("day"), "equipment_id", "start_ts", "end_ts", "duration_min",
+    return started_on(downtime, day).select(day_of("start_ts").alias("day"), "equipment_id", "start_ts", "end_ts", "duration_min",
                            "reason")
 
 
-def downtime_rollup(downtime: DataFrame) -> DataFrame:
+def downtime_rollup(downtime: DataFrame, day=None) -> DataFrame:
     """Per start day and tag (NULL tag included): stoppages and summed minutes, SQL NULL rules."""
-    return downtime.groupBy(day_of("start_ts").alias("day"), "equipment_id").agg(
+    return started_on(downtime, day).groupBy(day_of("start_ts").alias("day"), "equipment_id").agg(
         F.count(F.lit(1)).alias("events"), F.sum("duration_min").alias("total_downtime_min"))
 
 
-def daily_downtime_summary(downtime: DataFrame) -> DataFrame:
+def daily_downtime_summary(downtime: DataFrame, day=None) -> DataFrame:
     """Per start day and machine: stoppages and minutes (0 when none recorded); NULL tags dropped."""
-    r = downtime_rollup(downtime.where(F.col("equipment_id").isNotNull()))
+    r = downtime_rollup(downtime.where(F.col("equipment_id").isNotNull()), day)
     return r.withColumn("total_downtime_min", F.coalesce("total_downtime_min", F.lit(0.0)))
 
 

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orewatch.functions import day_of, hour_start, present, ratio, strip_ws
+from orewatch.functions import day_of, hour_start, on_day, present, ratio, strip_ws
 from orewatch.schemas import SAMPLE_HOURS
 
 H = SAMPLE_HOURS
@@ -56,9 +56,17 @@ def aggregate_readings(telemetry: DataFrame, *keys: Column | str) -> DataFrame:
     return reading_measures(telemetry).groupBy(*keys).agg(*_reading_aggs())
 
 
-def daily_machine_totals(telemetry: DataFrame) -> DataFrame:
+def one_day(telemetry: DataFrame, day=None, column: str = "timestamp") -> DataFrame:
+    """Readings of one reporting day, or all readings when ``day`` is None.
+
+    An invalid day gives an empty result rather than an error.
+    """
+    return telemetry if day is None else telemetry.where(on_day(column, day))
+
+
+def daily_machine_totals(telemetry: DataFrame, day=None) -> DataFrame:
     """One row per (day, equipment_id) with reading totals, tags as stored."""
-    return aggregate_readings(telemetry, "day", "equipment_id")
+    return aggregate_readings(one_day(telemetry, day), "day", "equipment_id")
 
 
 def _utilization(rows: str = "rows", running: str = "running_rows") -> Column:
@@ -115,7 +123,7 @@ def _with_thresholds(totals: DataFrame, targets: DataFrame, keep_unmatched: bool
     return joined.withColumn("multiplicity", F.coalesce("multiplicity", F.lit(1)))
 
 
-def daily_kpis(telemetry: DataFrame, targets: DataFrame) -> DataFrame:
+def daily_kpis(telemetry: DataFrame, targets: DataFrame, day=None) -> DataFrame:
     """Flagship per machine-day KPIs with target compliance, KPI NULL rules.
 
     Groups are (day, equipment_id, min_throughput_tph, max_specific_energy_kwhpt);
@@ -123,7 +131,7 @@ def daily_kpis(telemetry: DataFrame, targets: DataFrame) -> DataFrame:
     conflicting target rows give one row each.
     """
     m = F.col("multiplicity")
-    rows = _with_thresholds(daily_machine_totals(telemetry), targets, keep_unmatched=False).where(
+    rows = _with_thresholds(daily_machine_totals(telemetry, day), targets, keep_unmatched=False).where(
         F.col("min_throughput_tph").isNotNull() & F.col("max_specific_energy_kwhpt").isNotNull()
     )
     tons = F.coalesce(_sql_tons(m), F.lit(0.0))
@@ -145,14 +153,14 @@ def daily_kpis(telemetry: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
-def target_compliance(telemetry: DataFrame, targets: DataFrame) -> DataFrame:
+def target_compliance(telemetry: DataFrame, targets: DataFrame, day=None) -> DataFrame:
     """Per machine-day target flags for every machine with readings.
 
     As ``daily_kpis`` but NULL thresholds are kept as a group value and machines
     without targets get NULL thresholds; a comparison with a NULL side is false.
     """
     m = F.col("multiplicity")
-    rows = _with_thresholds(daily_machine_totals(telemetry), targets, keep_unmatched=True)
+    rows = _with_thresholds(daily_machine_totals(telemetry, day), targets, keep_unmatched=True)
     tons = F.coalesce(_sql_tons(m), F.lit(0.0))
     kwh = F.coalesce(_sql_kwh(m), F.lit(0.0))
     out = rows.select(
@@ -169,9 +177,9 @@ def target_compliance(telemetry: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
-def daily_summary(telemetry: DataFrame) -> DataFrame:
+def daily_summary(telemetry: DataFrame, day=None) -> DataFrame:
     """Per machine-day mean throughput, tonnes, energy and specific energy, SQL NULL rules."""
-    t = daily_machine_totals(telemetry)
+    t = daily_machine_totals(telemetry, day)
     return t.select(
         "day", "equipment_id",
         ratio("tph_sum", "tph_n").alias("avg_tph"),
@@ -182,7 +190,7 @@ def daily_summary(telemetry: DataFrame) -> DataFrame:
 
 
 def equipment_kpis(telemetry: DataFrame, targets: DataFrame, equipment: DataFrame,
-                   equipment_ids: list[str] | None = None) -> DataFrame:
+                   equipment_ids: list[str] | None = None, day=None) -> DataFrame:
     """Dashboard KPI table for registered (or the chosen) machines, SQL NULL rules.
 
     Machines without complete targets are kept with NULL thresholds; repeated
@@ -191,7 +199,7 @@ def equipment_kpis(telemetry: DataFrame, targets: DataFrame, equipment: DataFram
     registered = equipment.select("equipment_id")
     if equipment_ids is not None:
         registered = registered.where(F.col("equipment_id").isin(list(equipment_ids)))
-    totals = daily_machine_totals(telemetry).join(registered, "equipment_id", "left_semi")
+    totals = daily_machine_totals(telemetry, day).join(registered, "equipment_id", "left_semi")
     m = F.col("multiplicity")
     rows = _with_thresholds(totals, targets, keep_unmatched=True)
     return rows.select(

@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orewatch.functions import day_of, hour_start, minutes_between, present, ratio, seconds_between
+from orewatch.functions import day_of, hour_start, minutes_between, on_day, present, ratio, seconds_between
 from orewatch.schemas import SAMPLE_HOURS
 
 ROLLING_ROWS = 12
@@ -154,20 +154,31 @@ def rolling_series(telemetry: DataFrame, rows: int = ROLLING_ROWS, chunk_rows: i
     return trailing_rows(numbered, ["equipment_id", "day"], "_ord", rows, aggs, chunk_rows).drop("_seg", "_ord")
 
 
+def _narrow(telemetry: DataFrame, day, equipment_id: str | None) -> DataFrame:
+    if day is not None:
+        telemetry = telemetry.where(on_day("timestamp", day))
+    if equipment_id is not None:
+        telemetry = telemetry.where(F.col("equipment_id") == equipment_id)
+    return telemetry
+
+
 SERIES_COLUMNS = ["day", "timestamp", "equipment_id", "throughput_tph", "power_kw", "status", "tons", "kwh"]
 
 
 def rolling_specific_energy(telemetry: DataFrame, rows: int = ROLLING_ROWS,
-                            chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Per reading: rolling kWh / tonnes over the last ``rows`` readings of the machine-day."""
-    s = rolling_series(telemetry, rows, chunk_rows)
+                            chunk_rows: int = CHUNK_ROWS, day=None, equipment_id: str | None = None) -> DataFrame:
+    """Per reading: rolling kWh / tonnes over the last ``rows`` readings of the machine-day.
+
+    ``day`` and ``equipment_id`` optionally narrow the series to one day or machine.
+    """
+    s = rolling_series(_narrow(telemetry, day, equipment_id), rows, chunk_rows)
     return s.select(*SERIES_COLUMNS, ratio("_kwh_sum", "_tons_sum").alias("roll_spec_energy_kwhpt"))
 
 
 def rolling_specific_energy_warm(telemetry: DataFrame, rows: int = ROLLING_ROWS, min_values: int = 3,
-                                 chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+                                 chunk_rows: int = CHUNK_ROWS, day=None, equipment_id: str | None = None) -> DataFrame:
     """As ``rolling_specific_energy`` but NULL until both sums hold ``min_values`` values."""
-    s = rolling_series(telemetry, rows, chunk_rows)
+    s = rolling_series(_narrow(telemetry, day, equipment_id), rows, chunk_rows)
     warm = (F.col("_kwh_n") >= min_values) & (F.col("_tons_n") >= min_values)
     return s.select(*SERIES_COLUMNS, F.when(warm, ratio("_kwh_sum", "_tons_sum")).alias("roll_kwhpt"))
 

@@ -130,6 +130,26 @@ def parse_whole_files(files: DataFrame, schema: T.StructType, path_col: str = "f
     return data.select("file_path", "line_no", *bind_columns(F.col("_fields"), F.col("_header"), schema))
 
 
+def read_landing_lines(spark, path: str, relative_to: str | None = None) -> DataFrame:
+    """Landing CSV files on storage as ``(file_path, line_no, line)`` rows.
+
+    ``path`` is a folder or glob of files.  Each file is read whole by one task
+    (files are bounded batches) and split into numbered lines, so every loader
+    and parser that takes landing lines also takes real files.  With
+    ``relative_to``, ``file_path`` is given relative to that folder.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_path"), "value")
+    if relative_to:
+        prefix = relative_to.rstrip("/") + "/"
+        at = F.instr("file_path", prefix)
+        rel = F.expr(f"substr(file_path, instr(file_path, '{prefix}') + {len(prefix)})")
+        files = files.withColumn("file_path", F.when(at > 0, rel).otherwise(F.col("file_path")))
+    all_lines = F.split(F.regexp_replace("value", "\n$", ""), "\n")
+    return files.select("file_path", F.posexplode(all_lines).alias("_i", "line")).select(
+        "file_path", (F.col("_i") + 1).cast("int").alias("line_no"), "line")
+
+
 def _feed_schema(feed_name: str) -> T.StructType:
     return FEEDS[feed_name][1]
 

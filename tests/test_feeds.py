@@ -140,3 +140,15 @@ def test_whole_file_rows_parse_like_lines(spark):
     from orewatch.schemas import TELEMETRY
 
     assert _spark_rows(feeds.parse_whole_files(files, TELEMETRY)) == _spark_rows(feeds.parse_telemetry_feed(df))
+
+
+def test_landing_files_on_storage_read_like_landing_lines(spark, tmp_path):
+    for path, no, line in DIRTY:
+        target = tmp_path / path
+        target.parent.mkdir(parents=True, exist_ok=True)
+        with open(target, "a", encoding="utf-8", newline="") as fh:
+            fh.write(line + "\n")
+    lines = feeds.read_landing_lines(spark, str(tmp_path / "landing" / "*" / "*.csv"), str(tmp_path))
+    expect = spark.createDataFrame(DIRTY, "file_path string, line_no int, line string")
+    assert lines.count() == len(DIRTY)
+    assert lines.exceptAll(expect).count() == 0

@@ -291,3 +291,16 @@ def test_number_findings_is_dense_and_ordered(spark):
     assert sorted(r["dq_id"] for r in ids) == list(range(11, 111))
     assert max(r["dq_id"] for r in ids if r["check_name"] == "duplicate_key") < min(
         r["dq_id"] for r in ids if r["check_name"] == "out_of_range")
+
+
+def test_single_day_argument_and_invalid_day(spark):
+    tel = R.telemetry(spark, [("2025-08-01T23:30:00", "A", 100.0, 500.0, 1), ("2025-08-02T00:00:00", "A", 50.0, 500.0, 1)])
+    tg = R.targets(spark, [("A", 92.0, 10.0, 50.0)])
+    r = _one(kpis.daily_kpis(tel, tg, day="2025-08-01"))
+    assert r["avg_throughput_tph"] == 100.0
+    for bad in ("junk", "2025-08", "2025-02-30"):
+        assert kpis.daily_kpis(tel, tg, day=bad).count() == 0
+    assert kpis.daily_summary(tel, day=dt.date(2025, 8, 2)).count() == 1
+    d = R.downtime(spark, [("A", "2025-08-01T23:30:00", "2025-08-02T00:30:00", 60.0, "Breakdown")])
+    assert dt_ops.daily_downtime_summary(d, day="2025-08-02").count() == 0
+    assert sequences.rolling_specific_energy(tel, day="2025-08-02", equipment_id="A").count() == 1
