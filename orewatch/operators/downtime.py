@@ -131,21 +131,43 @@ def downtime_incident_groups(downtime: DataFrame, link_minutes: float = 10.0) ->
     return g.select("equipment_id", "incident_start", "incident_end", "reports", "reasons")
 
 
+def minutes_per_calendar_day(intervals: DataFrame, start: str = "start_ts", end: str = "end_ts") -> DataFrame:
+    """Per (day, equipment_id), the minutes of ``[start, end)`` intervals that fall on each day.
+
+    Each interval is split at wall-clock midnights; a piece counts on its own day.
+    """
+    last_day = day_of(F.col(end) - F.make_dt_interval(secs=F.lit(0.000001)))
+    pieces = intervals.select("equipment_id", F.col(start).alias("_s"), F.col(end).alias("_e"),
+                              F.explode(F.sequence(day_of(start), last_day)).alias("day"))
+    lo = F.greatest("_s", F.col("day").cast("timestamp_ntz"))
+    hi = F.least("_e", F.date_add("day", 1).cast("timestamp_ntz"))
+    minutes = pieces.select("day", "equipment_id", minutes_between(lo, hi).alias("m"))
+    return minutes.groupBy("day", "equipment_id").agg(F.sum("m").alias("minutes"))
+
+
 def downtime_minutes_by_calendar_day(downtime: DataFrame) -> DataFrame:
     """Per machine and calendar day, stoppage minutes split at midnights onto the days covered."""
-    v = valid_intervals(downtime)
-    last_day = day_of(F.col("end_ts") - F.make_dt_interval(secs=F.lit(0.000001)))
-    pieces = v.select("equipment_id", "start_ts", "end_ts",
-                      F.explode(F.sequence(day_of("start_ts"), last_day)).alias("day"))
-    day_start = F.col("day").cast("timestamp_ntz")
-    next_start = F.date_add("day", 1).cast("timestamp_ntz")
-    lo = F.greatest("start_ts", day_start)
-    hi = F.least("end_ts", next_start)
-    minutes = pieces.select("day", "equipment_id", minutes_between(lo, hi).alias("m"))
-    g = minutes.groupBy("day", "equipment_id").agg(F.sum("m").alias("downtime_min"))
+    g = minutes_per_calendar_day(valid_intervals(downtime)).withColumnRenamed("minutes", "downtime_min")
     return g.where(F.col("downtime_min") > 0)
 
 
+def machine_availability(telemetry: DataFrame, downtime: DataFrame) -> DataFrame:
+    """Per machine and calendar day: merged outage minutes and availability.
+
+    Overlapping or touching stoppage reports are merged first, so a stoppage
+    reported twice counts once; periods are then split at midnight.  Rows cover
+    every machine-day with readings or outage; availability_pct =
+    100 x (1440 - outage_min) / 1440, outage capped at the day's 1440 minutes.
+    """
+    periods = downtime_interval_union(downtime)
+    outage = minutes_per_calendar_day(periods, "period_start", "period_end").where(F.col("minutes") > 0)
+    seen = telemetry.select(day_of("timestamp").alias("day"), "equipment_id").distinct()
+    j = seen.join(outage, ["day", "equipment_id"], "full")
+    mins = F.coalesce("minutes", F.lit(0.0))
+    return j.select("day", "equipment_id", mins.alias("outage_min"),
+                    ((1440.0 - F.least(mins, F.lit(1440.0))) * 100.0 / 1440.0).alias("availability_pct"))
+
+
 def telemetry_during_downtime(telemetry: DataFrame, downtime: DataFrame) -> DataFrame:
     """Running readings taken while their machine had a stoppage in progress.
 

@@ -148,3 +148,26 @@ SELECT t."timestamp", t.equipment_id, t.throughput_tph, v.start_ts, v.end_ts, v.
 FROM telemetry t JOIN v ON t.equipment_id = v.equipment_id AND v.start_ts <= t."timestamp" AND t."timestamp" < v.end_ts
 WHERE t.status = 1
 """
+
+
+def machine_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return dt.machine_availability(t.telemetry, t.downtime)
+
+
+MACHINE_AVAILABILITY_SQL = f"""
+WITH {_VALID}, {_chains(0)},
+periods AS (SELECT equipment_id, min(start_ts) AS s, max(end_ts) AS e FROM k GROUP BY equipment_id, chain),
+days AS (SELECT DISTINCT CAST(d AS DATE) AS day
+         FROM (SELECT unnest(generate_series(CAST(min(s) AS DATE), CAST(max(e) AS DATE), INTERVAL 1 DAY)) AS d
+               FROM periods)),
+o AS (SELECT days.day, p.equipment_id,
+             sum((epoch_us(least(p.e, CAST(days.day + 1 AS TIMESTAMP)))
+                  - epoch_us(greatest(p.s, CAST(days.day AS TIMESTAMP)))) / 60000000.0) AS mins
+      FROM periods p JOIN days ON p.s < CAST(days.day + 1 AS TIMESTAMP) AND p.e > CAST(days.day AS TIMESTAMP)
+      GROUP BY 1, 2),
+u AS (SELECT DISTINCT CAST("timestamp" AS DATE) AS day, equipment_id FROM telemetry)
+SELECT coalesce(u.day, o.day) AS day, coalesce(u.equipment_id, o.equipment_id) AS equipment_id,
+       coalesce(o.mins, 0) AS outage_min, (1440 - least(coalesce(o.mins, 0), 1440)) * 100.0 / 1440 AS availability_pct
+FROM u FULL OUTER JOIN o ON u.day = o.day AND u.equipment_id = o.equipment_id
+"""
