@@ -21,15 +21,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orewatch.functions import day_of, hour_start, on_day, present, ratio, strip_ws
+from orewatch.functions import day_of, hour_start, on_day, parse_day, present, ratio, strip_ws
 from orewatch.schemas import SAMPLE_HOURS
 
 H = SAMPLE_HOURS
 
 
 def reading_measures(telemetry: DataFrame) -> DataFrame:
-    """Readings with ``day`` plus NaN-free ``tph`` and ``kw`` and a ``running`` flag."""
-    return telemetry.select(
+    """Readings with ``day`` plus NaN-free ``tph`` and ``kw`` and a ``running`` flag.
+
+    A stored ``day`` column (a day-partitioned table) is replaced by the derived one.
+    """
+    return telemetry.drop("day").select(
         "*",
         day_of("timestamp").alias("day"),
         present("throughput_tph").alias("tph"),
@@ -59,9 +62,16 @@ def aggregate_readings(telemetry: DataFrame, *keys: Column | str) -> DataFrame:
 def one_day(telemetry: DataFrame, day=None, column: str = "timestamp") -> DataFrame:
     """Readings of one reporting day, or all readings when ``day`` is None.
 
-    An invalid day gives an empty result rather than an error.
+    An invalid day gives an empty result rather than an error.  On a table laid
+    out by ``day`` the same day also prunes partitions.
     """
-    return telemetry if day is None else telemetry.where(on_day(column, day))
+    if day is None:
+        return telemetry
+    cond = on_day(column, day)
+    d = parse_day(day)
+    if "day" in telemetry.columns and d is not None:
+        cond = cond & (F.col("day") == F.lit(d.isoformat()).cast("date"))
+    return telemetry.where(cond)
 
 
 def daily_machine_totals(telemetry: DataFrame, day=None) -> DataFrame:

@@ -155,8 +155,9 @@ def rolling_series(telemetry: DataFrame, rows: int = ROLLING_ROWS, chunk_rows: i
 
 
 def _narrow(telemetry: DataFrame, day, equipment_id: str | None) -> DataFrame:
-    if day is not None:
-        telemetry = telemetry.where(on_day("timestamp", day))
+    from orewatch.operators.kpis import one_day
+
+    telemetry = one_day(telemetry, day)
     if equipment_id is not None:
         telemetry = telemetry.where(F.col("equipment_id") == equipment_id)
     return telemetry

@@ -10,7 +10,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,13 +62,8 @@ def init_tables(spark: SparkSession, warehouse: str, names=None) -> None:
             spark.createDataFrame([], _stored_schema(name)).write.mode("ignore").parquet(path)
 
 
-def overwrite_table(df: DataFrame, warehouse: str, name: str) -> int:
-    """Replace a whole table with ``df`` (static overwrite, even for a partitioned table).
-
-    Returns the number of rows written, observed during the write itself.
-    """
-    written = Observation(f"rows_{name}")
-    df = df.observe(written, F.count(F.lit(1)).alias("rows"))
+def overwrite_table(df: DataFrame, warehouse: str, name: str) -> None:
+    """Replace a whole table with ``df`` (static overwrite, even for a partitioned table)."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if name in PARTITIONED:
         col = PARTITIONED[name]
@@ -76,7 +71,6 @@ def overwrite_table(df: DataFrame, warehouse: str, name: str) -> int:
         writer = df.repartition(col).write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer = writer.partitionBy(col)
     writer.parquet(table_location(warehouse, name))
-    return int(written.get["rows"])
 
 
 def overwrite_days(df: DataFrame, warehouse: str, name: str = TELEMETRY_TABLE) -> None:
@@ -140,15 +134,18 @@ def load_all(spark: SparkSession, feed_lines: DataFrame, warehouse: str) -> Data
     if missing:
         raise FileNotFoundError(f"landing feeds missing: {', '.join(missing)}")
     init_tables(spark, warehouse, [AUDIT_TABLE])
-    counts = [(table, overwrite_table(df, warehouse, table)) for table, df in parsed_feed_tables(feed_lines).items()]
+    for table, df in parsed_feed_tables(feed_lines).items():
+        overwrite_table(df, warehouse, table)
     telemetry = read_warehouse_table(spark, warehouse, TELEMETRY_TABLE).drop("day")
     append_findings(spark, warehouse, quality.telemetry_findings(telemetry))
-    counts.append((AUDIT_TABLE, read_warehouse_table(spark, warehouse, AUDIT_TABLE).count()))
-    return spark.createDataFrame(counts, "table_name string, row_count long")
+    return table_row_counts(spark, warehouse)
 
 
 def table_row_counts(spark: SparkSession, warehouse: str) -> DataFrame:
-    """``(table_name, row_count)`` of every warehouse table (Parquet footer counts)."""
+    """``(table_name, row_count)`` of every warehouse table.
+
+    Counts come from the Parquet footers, so no data pages are read.
+    """
     counts = [(name, read_warehouse_table(spark, warehouse, name).count()) for name in TABLE_SCHEMAS]
     return spark.createDataFrame(counts, "table_name string, row_count long")
 

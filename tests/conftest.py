@@ -12,7 +12,7 @@ def spark():
     from orewatch.session import build_session
 
     session = build_session("local[4]", "orewatch-tests", shuffle_partitions=8,
-                            extra={"spark.driver.memory": "4g",
+                            extra={"spark.driver.memory": "8g",
                                    "spark.sql.session.timeZone": "America/New_York"})
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="orewatch-test-ckpt-"))

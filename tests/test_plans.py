@@ -38,3 +38,18 @@ def test_kpis_aggregate_before_joining_targets(spark, sf0001):
     assert plan.index("HashAggregate") < len(plan)
     assert "partial_count" in plan or "partial_sum" in plan
     assert os.path.basename(sf0001) == "sf0.001"
+
+
+def test_day_filter_prunes_warehouse_partitions(spark, sf0001):
+    from orewatch.operators import kpis as kpi_ops
+    from orewatch.plans import warehouse
+    from orewatch.session import scratch_dir
+    from orewatch.sources.tables import read_table
+
+    wh = scratch_dir(spark, "test-prune")
+    warehouse.overwrite_table(read_table(spark, sf0001, "telemetry").drop("ingested_at"), wh, "fact_telemetry")
+    stored = warehouse.read_warehouse_table(spark, wh, "fact_telemetry")
+    plan = _plan(kpi_ops.daily_summary(stored, day="2026-05-02"))
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
+    assert "PartitionFilters: [isnotnull(day" in scan and "2026-05-02" in scan
+    assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp" in scan
