@@ -8,9 +8,34 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Settings for a large cluster: partitions sized by bytes rather than counts, skewed shuffle
+# partitions split at run time, and streaming state kept in RocksDB on local disk with
+# checkpointed changelogs instead of on the JVM heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4096",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(master: str = "local[*]", app_name: str = "orewatch", shuffle_partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
-    """A session with adaptive execution on and the web UI off."""
+    """A session with adaptive execution on and the web UI off.
+
+    For a cluster, pass ``extra=CLUSTER_SETTINGS`` (and the cluster's master);
+    broadcasts stay behind ``spark.sql.autoBroadcastJoinThreshold``, which Spark
+    checks against each join side's estimated size.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
