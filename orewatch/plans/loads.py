@@ -122,3 +122,21 @@ GROUP BY 1, 2
 def sql_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User SQL with parameters over the tables: the per-area running report."""
     return run_sql(spark, tables_dir, AREA_RUNNING_SQL, {"running": 1})
+
+
+def _series_sql() -> str:
+    from orewatch.plans.sequences import ROLLING_SPECIFIC_ENERGY_SQL
+    return ROLLING_SPECIFIC_ENERGY_SQL
+
+
+def _summary_sql() -> str:
+    from orewatch.plans.kpis import DAILY_SUMMARY_SQL
+    return DAILY_SUMMARY_SQL
+
+
+DAILY_REPORT_SQL = f"""
+WITH s AS ({_series_sql()})
+SELECT * FROM s WHERE equipment_id IN (SELECT equipment_id FROM equipment)
+"""
+
+DAILY_SUMMARY_EXPORT_SQL = _summary_sql()

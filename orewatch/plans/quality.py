@@ -72,6 +72,46 @@ def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          t.equipment_targets)
 
 
+CONSTRAINT_VIOLATIONS_SQL = """
+WITH f AS (
+  SELECT 'equipment' AS t, coalesce(equipment_id, '<null>') AS k, 'duplicate_key' AS c, 'HIGH' AS s
+  FROM equipment GROUP BY equipment_id HAVING count(*) > 1
+  UNION ALL
+  SELECT 'telemetry', coalesce(CAST("timestamp" AS VARCHAR), '<null>') || '|' || coalesce(equipment_id, '<null>'),
+         'duplicate_key', 'HIGH'
+  FROM telemetry GROUP BY "timestamp", equipment_id HAVING count(*) > 1
+  UNION ALL
+  SELECT 'lab_assays', coalesce(CAST(date AS VARCHAR), '<null>'), 'duplicate_key', 'HIGH'
+  FROM lab_assays GROUP BY date HAVING count(*) > 1
+  UNION ALL
+  SELECT 'power_prices', coalesce(CAST(date AS VARCHAR), '<null>'), 'duplicate_key', 'HIGH'
+  FROM power_prices GROUP BY date HAVING count(*) > 1
+  UNION ALL
+  SELECT 'equipment_targets', coalesce(equipment_id, '<null>'), 'duplicate_key', 'HIGH'
+  FROM equipment_targets GROUP BY equipment_id HAVING count(*) > 1
+  UNION ALL
+  SELECT 'equipment', coalesce(equipment_id, '<null>'), 'not_null', 'MEDIUM' FROM equipment WHERE area IS NULL
+  UNION ALL
+  SELECT 'telemetry', coalesce(CAST("timestamp" AS VARCHAR), '<null>') || '|' || coalesce(equipment_id, '<null>'),
+         'not_null', 'MEDIUM'
+  FROM telemetry WHERE "timestamp" IS NULL OR equipment_id IS NULL OR area IS NULL
+  UNION ALL
+  SELECT 'downtime', coalesce(equipment_id, '<null>') || '|' || coalesce(CAST(start_ts AS VARCHAR), '<null>'),
+         'not_null', 'MEDIUM'
+  FROM downtime WHERE equipment_id IS NULL OR start_ts IS NULL OR end_ts IS NULL
+  UNION ALL
+  SELECT 'telemetry', coalesce(CAST("timestamp" AS VARCHAR), '<null>') || '|' || equipment_id, 'foreign_key', 'MEDIUM'
+  FROM telemetry WHERE equipment_id IS NOT NULL AND equipment_id NOT IN (SELECT equipment_id FROM equipment)
+  UNION ALL
+  SELECT 'downtime', equipment_id || '|' || coalesce(CAST(start_ts AS VARCHAR), '<null>'), 'foreign_key', 'MEDIUM'
+  FROM downtime WHERE equipment_id IS NOT NULL AND equipment_id NOT IN (SELECT equipment_id FROM equipment)
+  UNION ALL
+  SELECT 'equipment_targets', equipment_id, 'foreign_key', 'MEDIUM'
+  FROM equipment_targets WHERE equipment_id IS NOT NULL AND equipment_id NOT IN (SELECT equipment_id FROM equipment))
+SELECT DISTINCT t AS table_name, k AS record_key, c AS check_name, 'FAIL' AS check_result, s AS severity FROM f
+"""
+
+
 def unregistered_equipment_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return quality.unregistered_equipment_readings(t.telemetry, t.equipment)
