@@ -246,6 +246,30 @@ def hourly_kpis(telemetry: DataFrame) -> DataFrame:
     )
 
 
+def shift_of(ts: str = "timestamp", day_start_hour: int = 6, shift_hours: int = 12):
+    """(shift_date, shift) of a reading: 12-hour day and night shifts starting at ``day_start_hour``.
+
+    A night shift that crosses midnight belongs to the date it started, so a
+    reading at 02:00 is on the previous date's night shift.
+    """
+    shifted = F.col(ts) - F.make_dt_interval(hours=F.lit(day_start_hour))
+    return day_of(shifted), F.when(F.hour(shifted) < shift_hours, F.lit("day")).otherwise(F.lit("night"))
+
+
+def shift_kpis(telemetry: DataFrame, day_start_hour: int = 6) -> DataFrame:
+    """Per machine and shift: readings, utilization, tonnes, energy and specific energy."""
+    shift_date, shift = shift_of("timestamp", day_start_hour)
+    t = aggregate_readings(telemetry, shift_date.alias("shift_date"), shift.alias("shift"), "equipment_id")
+    return t.select(
+        "shift_date", "shift", "equipment_id",
+        F.col("rows").alias("readings"),
+        _utilization().alias("utilization_pct"),
+        _sql_tons().alias("tons"),
+        _sql_kwh().alias("kwh"),
+        ratio(_sql_kwh(), _sql_tons()).alias("specific_energy_kwhpt"),
+    )
+
+
 def monthly_kpis(telemetry: DataFrame) -> DataFrame:
     """Per machine and calendar month (first day of month) over all readings."""
     t = aggregate_readings(telemetry, F.trunc("day", "month").alias("month"), "equipment_id")

@@ -156,6 +156,23 @@ FROM g
 """
 
 
+def shift_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kpis.shift_kpis(Tables(spark, tables_dir).telemetry)
+
+
+SHIFT_KPIS_SQL = f"""
+WITH {_READINGS},
+s AS (SELECT *, ts - INTERVAL 6 HOUR AS shifted FROM readings),
+g AS (SELECT CAST(shifted AS DATE) AS shift_date, CASE WHEN hour(shifted) < 12 THEN 'day' ELSE 'night' END AS shift,
+             equipment_id, count(*) AS n, count(*) FILTER (WHERE status = 1) AS running,
+             sum(tph) * {_H} AS tons, sum(kw) * {_H} AS kwh
+      FROM s GROUP BY 1, 2, 3)
+SELECT shift_date, shift, equipment_id, n AS readings, 100.0 * running / n AS utilization_pct, tons, kwh,
+       CASE WHEN tons = 0 THEN NULL ELSE kwh / tons END AS specific_energy_kwhpt
+FROM g
+"""
+
+
 def monthly_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.monthly_kpis(Tables(spark, tables_dir).telemetry)
 

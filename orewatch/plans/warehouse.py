@@ -10,6 +10,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -134,8 +136,12 @@ def load_all(spark: SparkSession, feed_lines: DataFrame, warehouse: str) -> Data
     if missing:
         raise FileNotFoundError(f"landing feeds missing: {', '.join(missing)}")
     init_tables(spark, warehouse, [AUDIT_TABLE])
-    for table, df in parsed_feed_tables(feed_lines).items():
-        overwrite_table(df, warehouse, table)
+    # The six table writes are independent jobs; submitting them together lets the
+    # scheduler run the small feeds beside the large telemetry write.
+    parsed = parsed_feed_tables(feed_lines)
+    with ThreadPoolExecutor(max_workers=len(parsed)) as pool:
+        for done in [pool.submit(overwrite_table, df, warehouse, table) for table, df in parsed.items()]:
+            done.result()
     telemetry = read_warehouse_table(spark, warehouse, TELEMETRY_TABLE).drop("day")
     append_findings(spark, warehouse, quality.telemetry_findings(telemetry))
     return table_row_counts(spark, warehouse)

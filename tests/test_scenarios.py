@@ -304,3 +304,10 @@ def test_single_day_argument_and_invalid_day(spark):
     d = R.downtime(spark, [("A", "2025-08-01T23:30:00", "2025-08-02T00:30:00", 60.0, "Breakdown")])
     assert dt_ops.daily_downtime_summary(d, day="2025-08-02").count() == 0
     assert sequences.rolling_specific_energy(tel, day="2025-08-02", equipment_id="A").count() == 1
+
+
+def test_night_shift_crossing_midnight_belongs_to_its_start_date(spark):
+    tel = R.telemetry(spark, [("2025-08-01T05:59:00", "A", 1.0, 1.0, 1), ("2025-08-01T06:00:00", "A", 2.0, 1.0, 1),
+                              ("2025-08-01T18:00:00", "A", 3.0, 1.0, 1), ("2025-08-02T02:00:00", "A", 4.0, 1.0, 1)])
+    got = sorted((r["shift_date"], r["shift"], r["readings"]) for r in kpis.shift_kpis(tel).collect())
+    assert got == [(dt.date(2025, 7, 31), "night", 1), (dt.date(2025, 8, 1), "day", 1), (dt.date(2025, 8, 1), "night", 2)]
