@@ -277,23 +277,53 @@ def machine_bucket(col: str = "equipment_id", buckets: int = 64):
     return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
 
 
+def affected_ranges(batch: DataFrame, sessions: DataFrame, gap_minutes: float) -> DataFrame:
+    """Per machine in ``batch``, the time range whose sessions the new readings can change.
+
+    New readings between ``tmin`` and ``tmax`` can only touch sessions that come
+    within the gap of that span; the range runs from the earliest start to the
+    latest end of those sessions (or the new readings themselves).  Readings
+    just outside the range cannot join a session inside it, so recomputing the
+    range alone is exact.
+    """
+    span = batch.groupBy("equipment_id").agg(F.min("timestamp").alias("tmin"), F.max("timestamp").alias("tmax"))
+    gap = F.make_dt_interval(mins=F.lit(0), secs=F.lit(gap_minutes * 60.0))
+    hit = sessions.join(span, "equipment_id").where(
+        (F.col("session_end") + gap >= F.col("tmin")) & (F.col("session_start") - gap <= F.col("tmax")))
+    reach = hit.groupBy("equipment_id").agg(F.min("session_start").alias("s_lo"), F.max("session_end").alias("s_hi"))
+    return span.join(reach, "equipment_id", "left").select(
+        "equipment_id", F.least("tmin", "s_lo").alias("lo"), F.greatest("tmax", "s_hi").alias("hi"))
+
+
 def start_run_sessions(spark: SparkSession, stream: DataFrame, store: str, sessions: str, checkpoint: str,
                        gap_minutes: float = 15.0, buckets: int = 64,
                        available_now: bool = True) -> StreamingQuery:
     """Keep running sessions current as readings arrive out of order and late.
 
-    A late reading can split or join sessions anywhere in a machine's history,
-    so each batch recomputes the sessions of the machines it touches (grouped
-    into hash buckets) from the stored readings, and replaces those buckets of
-    the session table.
+    Each micro-batch is stored idempotently, then only the affected time range
+    of each touched machine is recomputed from the stored readings (pruned to
+    the days of the ranges), and the sessions intersecting those ranges are
+    replaced.  The session table is laid out by machine hash bucket, and only
+    touched buckets are rewritten.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         store_batch(batch, store, batch_id)
         touched = [r[0] for r in batch.select(machine_bucket("equipment_id", buckets)).distinct().collect()]
-        stored = _read_or_empty(spark, store, STORE_SCHEMA).drop("day", "batch_id")
-        stored = stored.where(machine_bucket("equipment_id", buckets).isin(touched))
-        result = sequences.run_sessions(stored, gap_minutes).withColumn(
-            "machine_bucket", machine_bucket("equipment_id", buckets)).checkpoint(eager=True)
+        current = _read_or_empty(spark, sessions, SESSION_SCHEMA).where(F.col("machine_bucket").isin(touched))
+        ranges = affected_ranges(batch, current, gap_minutes).checkpoint(eager=True)
+        bounds = ranges.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
+        if bounds["lo"] is None:
+            return
+        stored = _read_or_empty(spark, store, STORE_SCHEMA).where(
+            F.col("day").between(F.lit(bounds["lo"].date().isoformat()).cast("date"),
+                                 F.lit(bounds["hi"].date().isoformat()).cast("date")))
+        in_range = stored.drop("day", "batch_id").join(ranges, "equipment_id").where(
+            F.col("timestamp").between(F.col("lo"), F.col("hi"))).drop("lo", "hi")
+        fresh = sequences.run_sessions(in_range, gap_minutes).withColumn(
+            "machine_bucket", machine_bucket("equipment_id", buckets))
+        keep = current.join(ranges, "equipment_id", "left").where(
+            F.col("lo").isNull() | (F.col("session_end") < F.col("lo")) | (F.col("session_start") > F.col("hi")))
+        result = keep.select(*SESSION_SCHEMA.fieldNames()).unionByName(fresh).checkpoint(eager=True)
         (result.repartition("machine_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("machine_bucket").parquet(sessions))
 
