@@ -5,8 +5,11 @@ history into one task.  These operators instead partition windows by machine
 *and* a time segment (the clock hour by default) and stitch the segments
 together through small per-segment summary tables:
 
-* ``previous_across_segments`` gives each row the values of the row before it,
-  even when that row sits in an earlier segment.
+* ``consecutive_pairs`` lists each row with the row before it: pairs inside a
+  segment from a window, pairs across segments from the per-segment table.
+* ``numbered_runs`` numbers runs (sessions, stuck stretches) along the whole
+  history: counts inside each segment, corrected and offset by one small
+  per-segment table and a single join.
 * ``running_total`` gives a cumulative sum (or max) over the whole ordered
   history as the sum of a within-segment window and the totals of all earlier
   segments.
@@ -69,28 +72,63 @@ def running_total(df: DataFrame, partition: Sequence[str], segment: str, order:
     return running_totals(df, partition, segment, order, {out: value}, how, inclusive)
 
 
-def previous_across_segments(df: DataFrame, partition: Sequence[str], segment: str, order_col: str,
-                             cols: Sequence[str], prefix: str = "prev_") -> DataFrame:
-    """Add ``prev_<c>`` for ``order_col`` and each of ``cols`` from the preceding row.
+def segment_bounds(df: DataFrame, partition: Sequence[str], segment: str, order_col: str,
+                   cols: Sequence[str], extra: Sequence[Column] = ()) -> DataFrame:
+    """Per (partition, segment): its first and last row (``_first``, ``_last``) and the previous
+    segment's last row (``_prev``), each a struct of ``order_col`` and ``cols``.
 
-    ``order_col`` must be unique within ``partition`` (e.g. distinct timestamps)
-    and ``segment`` non-decreasing along it.  The first row of a partition gets NULLs.
+    ``order_col`` must be unique within ``partition``.  The window over this
+    table runs over one row per segment.
+    """
+    rec = F.struct(*[F.col(c).alias(c) for c in [order_col, *cols]])
+    seg = df.groupBy(*partition, segment).agg(
+        F.min_by(rec, F.col(order_col)).alias("_first"), F.max_by(rec, F.col(order_col)).alias("_last"), *extra)
+    return seg.withColumn("_prev", F.lag("_last").over(Window.partitionBy(*partition).orderBy(segment)))
+
+
+def numbered_runs(df: DataFrame, partition: Sequence[str], segment: str, order_col: str, cols: Sequence[str],
+                  is_start, out: str) -> DataFrame:
+    """Add ``out``: how many rows up to this one start a run, counted along ``order_col``.
+
+    ``is_start(prev, cur)`` gets two dicts of Columns (the previous row's and
+    this row's ``order_col`` and ``cols``; the previous values are NULL for the
+    first row) and says whether this row starts a run.  Rows are first counted
+    within their segment, treating each segment's first row as having no
+    predecessor; one small per-segment table then corrects that first row
+    with the true previous row and supplies the counts of earlier segments, and
+    a single join applies both.
     """
     names = [order_col, *cols]
     w = Window.partitionBy(*partition, segment).orderBy(order_col)
-    local = df.select("*", *[F.lag(c).over(w).alias(f"_l_{c}") for c in names])
-    last = df.groupBy(*partition, segment).agg(
-        F.max_by(F.struct(*[F.col(c).alias(c) for c in names]), F.col(order_col)).alias("_last"))
-    earlier = Window.partitionBy(*partition).orderBy(segment)
-    last = last.select(*partition, segment, F.lag("_last").over(earlier).alias("_prevseg"))
-    j = local.join(last, [*partition, segment], "left")
-    first_in_seg = F.col(f"_l_{order_col}").isNull()
-    out = j.select(
-        *df.columns,
-        *[F.when(first_in_seg, F.col("_prevseg")[c]).otherwise(F.col(f"_l_{c}")).alias(f"{prefix}{c}")
-          for c in names],
-    )
-    return out
+    cur = {c: F.col(c) for c in names}
+    prev = {c: F.lag(c).over(w) for c in names}
+    d = df.withColumn("_start", is_start(prev, cur).cast("long"))
+    d = d.withColumn("_cum", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    seg = segment_bounds(d, partition, segment, order_col, cols,
+                         [F.sum("_start").alias("_n"), F.min_by("_start", F.col(order_col)).alias("_first_start")])
+    first = {c: F.col("_first")[c] for c in names}
+    before = {c: F.col("_prev")[c] for c in names}
+    corr = is_start(before, first).cast("long") - F.col("_first_start")
+    earlier = Window.partitionBy(*partition).orderBy(segment).rowsBetween(Window.unboundedPreceding, -1)
+    seg = seg.select(*partition, segment, corr.alias("_corr"), (F.col("_n") + corr).alias("_segn"))
+    seg = seg.select(*partition, segment, "_corr", F.coalesce(F.sum("_segn").over(earlier), F.lit(0)).alias("_off"))
+    j = d.join(seg, [*partition, segment])
+    return j.withColumn(out, F.col("_off") + F.col("_cum") + F.col("_corr")).drop("_start", "_cum", "_corr", "_off")
+
+
+def consecutive_pairs(df: DataFrame, partition: Sequence[str], segment: str, order_col: str) -> DataFrame:
+    """Every pair of consecutive ``order_col`` values within ``partition`` as (``prev_<c>``, ``<c>``).
+
+    Pairs inside a segment come from a window; pairs across segments come from
+    the per-segment table alone, so no join is needed.
+    """
+    w = Window.partitionBy(*partition, segment).orderBy(order_col)
+    inside = df.select(*partition, F.lag(order_col).over(w).alias(f"prev_{order_col}"), order_col).where(
+        F.col(f"prev_{order_col}").isNotNull())
+    seg = segment_bounds(df, partition, segment, order_col, [])
+    across = seg.where(F.col("_prev").isNotNull()).select(
+        *partition, F.col("_prev")[order_col].alias(f"prev_{order_col}"), F.col("_first")[order_col].alias(order_col))
+    return inside.unionByName(across)
 
 
 def ordinal(df: DataFrame, partition: Sequence[str], segment: str, order: Sequence[Column | str],
@@ -237,9 +275,9 @@ def distinct_timestamps(telemetry: DataFrame) -> DataFrame:
 
 def reading_gaps(telemetry: DataFrame, gap_minutes: float = 15.0) -> DataFrame:
     """Consecutive distinct readings of a machine more than ``gap_minutes`` apart."""
-    d = previous_across_segments(distinct_timestamps(telemetry), ["equipment_id"], "_seg", "timestamp", [])
+    pairs = consecutive_pairs(distinct_timestamps(telemetry), ["equipment_id"], "_seg", "timestamp")
     gap = minutes_between("prev_timestamp", "timestamp")
-    return d.where(gap > gap_minutes).select(
+    return pairs.where(gap > gap_minutes).select(
         "equipment_id", F.col("prev_timestamp").alias("gap_start"), F.col("timestamp").alias("gap_end"),
         gap.alias("gap_minutes"))
 
@@ -250,13 +288,14 @@ def reading_cadence_profile(telemetry: DataFrame) -> DataFrame:
     The exact median aggregates a map of distinct interval values per machine,
     so its memory follows the number of distinct intervals, not of readings.
     """
-    d = previous_across_segments(distinct_timestamps(telemetry), ["equipment_id"], "_seg", "timestamp", [])
-    d = d.withColumn("interval_s", seconds_between("prev_timestamp", "timestamp"))
-    return d.groupBy("equipment_id").agg(
-        F.sum("rows").alias("readings"),
-        F.count(F.lit(1)).alias("distinct_timestamps"),
-        F.percentile("interval_s", 0.5).alias("median_interval_s"),
-    )
+    d = distinct_timestamps(telemetry)
+    counts = d.groupBy("equipment_id").agg(F.sum("rows").alias("readings"),
+                                           F.count(F.lit(1)).alias("distinct_timestamps"))
+    pairs = consecutive_pairs(d, ["equipment_id"], "_seg", "timestamp")
+    median = pairs.groupBy("equipment_id").agg(
+        F.percentile(seconds_between("prev_timestamp", "timestamp"), 0.5).alias("median_interval_s"))
+    return counts.join(median, "equipment_id", "left").select(
+        "equipment_id", "readings", "distinct_timestamps", "median_interval_s")
 
 
 def run_sessions(telemetry: DataFrame, gap_minutes: float = 15.0) -> DataFrame:
@@ -267,13 +306,13 @@ def run_sessions(telemetry: DataFrame, gap_minutes: float = 15.0) -> DataFrame:
     """
     d = by_machine_hour(telemetry).groupBy("equipment_id", "_seg", "timestamp").agg(
         F.min(F.coalesce(F.col("status") == 1, F.lit(False)).cast("int")).alias("running"))
-    d = previous_across_segments(d, ["equipment_id"], "_seg", "timestamp", ["running"])
-    starts = (F.col("running") == 1) & (
-        F.col("prev_timestamp").isNull()
-        | (F.col("prev_running") != 1)
-        | (minutes_between("prev_timestamp", "timestamp") > gap_minutes)
-    )
-    d = running_total(d, ["equipment_id"], "_seg", ["timestamp"], starts.cast("long"), "session_no")
+
+    def starts(prev, cur):
+        return (cur["running"] == 1) & (
+            prev["timestamp"].isNull() | (prev["running"] != 1)
+            | (minutes_between(prev["timestamp"], cur["timestamp"]) > gap_minutes))
+
+    d = numbered_runs(d, ["equipment_id"], "_seg", "timestamp", ["running"], starts, "session_no")
     s = d.where(F.col("running") == 1).groupBy("equipment_id", "session_no").agg(
         F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"),
         F.count(F.lit(1)).alias("readings"))
@@ -301,12 +340,14 @@ def stale_sensor_runs(telemetry: DataFrame, min_readings: int = 12) -> DataFrame
         valid = ok if valid is None else valid & ok
     d = d.select("equipment_id", "_seg", "timestamp", valid.alias("valid"),
                  *[F.col(f"lo_{c}").alias(c) for c in STUCK_COLUMNS])
-    d = previous_across_segments(d, ["equipment_id"], "_seg", "timestamp", ["valid", *STUCK_COLUMNS])
-    same = F.coalesce(F.col("prev_valid"), F.lit(False))
-    for c in STUCK_COLUMNS:
-        same = same & (F.col(f"prev_{c}") == F.col(c))
-    starts = F.col("valid") & ~same
-    d = running_total(d, ["equipment_id"], "_seg", ["timestamp"], starts.cast("long"), "run_no")
+
+    def starts(prev, cur):
+        same = F.coalesce(prev["valid"], F.lit(False))
+        for c in STUCK_COLUMNS:
+            same = same & (prev[c] == cur[c])
+        return cur["valid"] & ~F.coalesce(same, F.lit(False))
+
+    d = numbered_runs(d, ["equipment_id"], "_seg", "timestamp", ["valid", *STUCK_COLUMNS], starts, "run_no")
     runs = d.where(F.col("valid")).groupBy("equipment_id", "run_no").agg(
         F.min("timestamp").alias("run_start"), F.max("timestamp").alias("run_end"),
         F.count(F.lit(1)).alias("readings"), F.first("throughput_tph").alias("throughput_tph"),
