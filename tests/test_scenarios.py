@@ -311,3 +311,13 @@ def test_night_shift_crossing_midnight_belongs_to_its_start_date(spark):
                               ("2025-08-01T18:00:00", "A", 3.0, 1.0, 1), ("2025-08-02T02:00:00", "A", 4.0, 1.0, 1)])
     got = sorted((r["shift_date"], r["shift"], r["readings"]) for r in kpis.shift_kpis(tel).collect())
     assert got == [(dt.date(2025, 7, 31), "night", 1), (dt.date(2025, 8, 1), "day", 1), (dt.date(2025, 8, 1), "night", 2)]
+
+
+def test_stoppage_open_far_into_the_future_is_clipped(spark):
+    tel = R.telemetry(spark, [("2025-08-01T06:30:00", "A", 2.0, 1.0, 1)])
+    d = R.downtime(spark, [("A", "2025-08-01T06:00:00", "2999-01-01T00:00:00", None, "Breakdown"),
+                           ("A", "2030-01-01T00:00:00", "2030-01-02T00:00:00", None, "Breakdown")])
+    got = dt_ops.telemetry_during_downtime(tel, d).collect()
+    assert [(r["throughput_tph"], r["end_ts"]) for r in got] == [(2.0, R.ts("2999-01-01T00:00:00"))]
+    empty = tel.where(F.lit(False))
+    assert dt_ops.telemetry_during_downtime(empty, d).count() == 0
