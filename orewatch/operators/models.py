@@ -69,7 +69,7 @@ def breakdown_risk(telemetry: DataFrame, downtime: DataFrame, train_fraction: fl
     pos, n = float(counts["pos"] or 0.0), float(counts["n"] or 0.0)
     weight = (n - pos) / pos if pos > 0 else 1.0
     feats = feats.withColumn("weight", F.when(F.col("label") > 0, F.lit(weight)).otherwise(F.lit(1.0)))
-    pipeline = Pipeline(stages=[
+    estimator = Pipeline(stages=[
         VectorAssembler(inputCols=filled, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=reg_param,
@@ -79,7 +79,7 @@ def breakdown_risk(telemetry: DataFrame, downtime: DataFrame, train_fraction: fl
     if pos == 0 or pos == n:
         return feats.select("day", "equipment_id", "label", F.lit(pos / n if n else None).cast("double")
                             .alias("risk_score"), "split")
-    model = pipeline.fit(train)
+    model = estimator.fit(train)
     scored = model.transform(feats)
     return scored.select("day", "equipment_id", "label", vector_to_array("probability")[1].alias("risk_score"),
                          "split")
