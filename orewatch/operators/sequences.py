@@ -285,15 +285,18 @@ def reading_gaps(telemetry: DataFrame, gap_minutes: float = 15.0) -> DataFrame:
 def reading_cadence_profile(telemetry: DataFrame) -> DataFrame:
     """Per machine: readings, distinct timestamps and the median gap between distinct timestamps.
 
-    The exact median aggregates a map of distinct interval values per machine,
-    so its memory follows the number of distinct intervals, not of readings.
+    The median is exact and computed by rank selection over value buckets, so
+    a machine with billions of irregular intervals never gathers them in one place.
     """
+    from orewatch.operators.stats import exact_percentiles
+
     d = distinct_timestamps(telemetry)
     counts = d.groupBy("equipment_id").agg(F.sum("rows").alias("readings"),
                                            F.count(F.lit(1)).alias("distinct_timestamps"))
-    pairs = consecutive_pairs(d, ["equipment_id"], "_seg", "timestamp")
-    median = pairs.groupBy("equipment_id").agg(
-        F.percentile(seconds_between("prev_timestamp", "timestamp"), 0.5).alias("median_interval_s"))
+    pairs = consecutive_pairs(d, ["equipment_id"], "_seg", "timestamp").select(
+        "equipment_id", seconds_between("prev_timestamp", "timestamp").alias("interval_s"))
+    median = exact_percentiles(pairs, ["equipment_id"], "interval_s", [0.5]).select(
+        "equipment_id", F.col("p0").alias("median_interval_s"))
     return counts.join(median, "equipment_id", "left").select(
         "equipment_id", "readings", "distinct_timestamps", "median_interval_s")
 

@@ -103,3 +103,22 @@ def test_tonnage_forecast_extends_a_linear_trend(spark):
     assert math.isclose(last["forecast_tons"], 200.0) and last["actual_tons"] is None
     assert math.isclose(out[dt.date(2025, 8, 5)]["error_tons"], 0.0, abs_tol=1e-9)
     assert out[dt.date(2025, 8, 1)]["forecast_tons"] == 100.0
+
+
+def test_exact_percentiles_match_numpy(spark):
+    rng = random.Random(19)
+    rows = []
+    for g in range(6):
+        n = [1, 2, 5, 40, 333, 1000][g]
+        for _ in range(n):
+            choice = rng.random()
+            v = 0.0 if choice < 0.05 else (-rng.uniform(0, 50) if choice < 0.2 else round(rng.uniform(0, 1000), 3))
+            rows.append((g, v))
+    rows += [(6, 7.5)] * 10 + [(6, float("nan")), (6, None)]
+    df = spark.createDataFrame(rows, "g int, v double")
+    got = {r["g"]: r for r in stats.exact_percentiles(df, ["g"], "v", [0.0, 0.5, 0.95, 1.0]).collect()}
+    for g in range(7):
+        vals = np.array([v for k, v in rows if k == g and v is not None and not math.isnan(v)])
+        assert got[g]["n"] == len(vals)
+        for i, p in enumerate([0.0, 0.5, 0.95, 1.0]):
+            assert math.isclose(got[g][f"p{i}"], float(np.quantile(vals, p)), rel_tol=1e-12, abs_tol=1e-9)
