@@ -38,17 +38,22 @@ CHUNK_ROWS = 50_000
 
 
 def running_totals(df: DataFrame, partition: Sequence[str], segment: str, order: Sequence[Column | str],
-                   values: dict[str, Column], how: str = "sum", inclusive: bool = True) -> DataFrame:
+                   values: dict[str, Column], how: str = "sum", inclusive: bool = True,
+                   peers: bool = False) -> DataFrame:
     """Add, for each ``out: value``, the running sum (or max) of ``value`` over ``order``.
 
     The running aggregate covers the whole ordered ``partition``; ``segment``
     must be non-decreasing along ``order``.  With ``inclusive`` the current row
-    counts, otherwise only the rows before it.  Sums start at 0; a max with no
-    earlier value is NULL.
+    counts, otherwise only the rows before it; with ``peers`` (a single order
+    column) rows tied with the current one count too.  Sums start at 0; a max
+    with no earlier value is NULL.
     """
     agg = F.sum if how == "sum" else F.max
-    end = Window.currentRow if inclusive else -1
-    local_w = Window.partitionBy(*partition, segment).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+    ordered = Window.partitionBy(*partition, segment).orderBy(*order)
+    if peers:
+        local_w = ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    else:
+        local_w = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     names = list(values)
     base = df.select("*", *[v.alias(f"_rv_{n}") for n, v in values.items()])
     with_local = base.select("*", *[agg(f"_rv_{n}").over(local_w).alias(f"_local_{n}") for n in names])
@@ -226,31 +231,32 @@ def rolling_24h_utilization(telemetry: DataFrame, hours: int = 24) -> DataFrame:
     """Per reading, the machine's utilization over readings in (t - hours, t].
 
     With C(x) the count of a machine's readings at or before x, the frame
-    holds C(t) - C(t - hours) readings.  Each distinct timestamp contributes a
-    real point at t and a probe at t - hours; one running sum over both,
-    ordered by time with real points before probes at equal times, yields C at
-    every point.  Only running sums are kept, so no window buffers a frame.
+    holds C(t) - C(t - hours) readings.  Each reading contributes a real point
+    at t and a probe at t - hours; one running sum over both, ordered by time
+    with ties counted (a RANGE frame), yields C at every point.  Only running
+    sums are kept, so no window buffers a frame, and the points are spread by
+    (machine, hour) so a busy machine's history is split across tasks.
     """
-    keyed = telemetry.groupBy("equipment_id", "timestamp").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("status") == 1).alias("r"))
+    base = telemetry.select("equipment_id", "timestamp",
+                            F.coalesce(F.col("status") == 1, F.lit(False)).cast("long").alias("r"))
     shifted = F.col("timestamp") - F.make_dt_interval(hours=F.lit(hours))
-    points = keyed.select(
+    points = base.select(
         "equipment_id", F.col("timestamp").alias("key_ts"),
         F.inline(F.array(
-            F.struct(F.col("timestamp").alias("pos"), F.lit(0).alias("kind"), F.col("n").alias("dn"),
-                     F.col("r").alias("dr"), F.col("n").alias("copies")),
+            F.struct(F.col("timestamp").alias("pos"), F.lit(0).alias("kind"), F.lit(1).cast("long").alias("dn"),
+                     F.col("r").alias("dr")),
             F.struct(shifted.alias("pos"), F.lit(1).alias("kind"), F.lit(0).cast("long").alias("dn"),
-                     F.lit(0).cast("long").alias("dr"), F.lit(0).cast("long").alias("copies")),
+                     F.lit(0).cast("long").alias("dr")),
         )),
     ).withColumn("_seg", hour_start("pos")).repartition("equipment_id", "_seg")
-    order = [F.col("pos"), F.col("kind")]
-    c = running_totals(points, ["equipment_id"], "_seg", order, {"cn": F.col("dn"), "cr": F.col("dr")})
+    c = running_totals(points, ["equipment_id"], "_seg", ["pos"], {"cn": F.col("dn"), "cr": F.col("dr")},
+                       peers=True)
     per_key = c.groupBy("equipment_id", "key_ts").agg(
         F.max(F.when(F.col("kind") == 0, F.col("cn"))).alias("cn_t"),
         F.max(F.when(F.col("kind") == 1, F.col("cn"))).alias("cn_p"),
         F.max(F.when(F.col("kind") == 0, F.col("cr"))).alias("cr_t"),
         F.max(F.when(F.col("kind") == 1, F.col("cr"))).alias("cr_p"),
-        F.max("copies").alias("copies"),
+        F.count_if(F.col("kind") == 0).alias("copies"),
     )
     readings = (F.col("cn_t") - F.col("cn_p")).cast("long")
     out = per_key.select(
