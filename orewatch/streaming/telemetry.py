@@ -238,7 +238,14 @@ def new_findings(spark: SparkSession, store: str, log: str, batch: DataFrame) ->
     stored = _read_or_empty(spark, store, STORE_SCHEMA).where(F.col("day").isin(days)).drop("day", "batch_id")
     keys = batch.select(*TELEMETRY_KEY).distinct()
     touched = stored.join(keys, TELEMETRY_KEY, "left_semi")
-    logged = _read_or_empty(spark, log, DATA_QUALITY).select("check_name", "record_key")
+    # Record keys start with the reading's date, so only key ranges of the batch's days can
+    # collide; as plain string ranges they reach the Parquet scan for row-group skipping.
+    in_days = F.lit(False)
+    for d in days:
+        if d is not None:
+            text = d.isoformat()
+            in_days = in_days | ((F.col("record_key") >= text) & (F.col("record_key") < text + "~"))
+    logged = _read_or_empty(spark, log, DATA_QUALITY).where(in_days).select("check_name", "record_key")
     found = []
     for f in (quality.duplicate_findings(touched), quality.range_findings(touched)):
         found.append(f.join(logged, ["check_name", "record_key"], "left_anti"))
