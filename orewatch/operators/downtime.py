@@ -175,24 +175,21 @@ def telemetry_during_downtime(telemetry: DataFrame, downtime: DataFrame) -> Data
     listed once per hour it covers and each reading lies in exactly one hour,
     so pairs are found once and a busy machine's readings are spread over its
     hours instead of meeting all of its stoppages.  A stoppage's hours are
-    clipped to the span of the readings (two scalars from one aggregate), so a
-    stoppage left open far into the future does not expand into hours no
-    reading can fall in.
+    clipped to the first and last running hour of its machine (a small
+    per-machine table), so a stoppage left open far into the future does not
+    expand into hours no reading can fall in.
     """
     readings = telemetry.where(F.col("status") == 1).select(
         "timestamp", "equipment_id", "throughput_tph", hour_start("timestamp").alias("_hour"))
-    span = readings.agg(F.min("_hour").alias("lo"), F.max("_hour").alias("hi")).first()
+    span = readings.groupBy(F.col("equipment_id").alias("_eq")).agg(
+        F.min("_hour").alias("_lo"), F.max("_hour").alias("_hi"))
     stops = valid_intervals(downtime).select(F.col("equipment_id").alias("_eq"), "start_ts", "end_ts", "reason")
-    if span["lo"] is None:
-        stops = stops.where(F.lit(False))
-        first_hour = last_hour = hour_start("start_ts")
-    else:
-        lo = F.lit(span["lo"].isoformat(sep=" ")).cast("timestamp_ntz")
-        hi = F.lit(span["hi"].isoformat(sep=" ")).cast("timestamp_ntz")
-        first_hour = F.greatest(hour_start("start_ts"), lo)
-        last_hour = F.least(hour_start(F.col("end_ts") - F.make_dt_interval(secs=F.lit(0.000001))), hi)
+    stops = stops.join(span, "_eq")
+    first_hour = F.greatest(hour_start("start_ts"), F.col("_lo"))
+    last_hour = F.least(hour_start(F.col("end_ts") - F.make_dt_interval(secs=F.lit(0.000001))), F.col("_hi"))
     stops = stops.where(first_hour <= last_hour).select(
-        "*", F.explode(F.sequence(first_hour, last_hour, F.make_dt_interval(hours=F.lit(1)))).alias("_hour"))
+        "_eq", "start_ts", "end_ts", "reason",
+        F.explode(F.sequence(first_hour, last_hour, F.make_dt_interval(hours=F.lit(1)))).alias("_hour"))
     j = readings.join(stops, (readings["equipment_id"] == stops["_eq"]) & (readings["_hour"] == stops["_hour"]))
     j = j.where((F.col("start_ts") <= F.col("timestamp")) & (F.col("timestamp") < F.col("end_ts")))
     return j.select("timestamp", "equipment_id", "throughput_tph", "start_ts", "end_ts", "reason")
