@@ -128,6 +128,13 @@ def predict_languages(docs: DataFrame, model: LanguageCodes) -> DataFrame:
                      lambda: shared.value.predict)
 
 
+def label_languages(docs: DataFrame, model: LanguageCodes) -> DataFrame:
+    """The documents, all columns kept, with the predicted language in ``lang``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    others = [c for c in docs.columns if c != "lang"]
+    return map_texts(docs, others, "lang string", lambda: lambda text: shared.value.predict(text)[:1]).select(docs.columns)
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The predicted language of every document; one fifth of the documents is never learned from."""
     docs = read(spark, tables_dir, "documents")

@@ -53,7 +53,8 @@ def map_texts(docs: DataFrame, keys: list[str], schema: str,
     ``start`` runs once in each task and returns the function, which returns the
     values of the columns in ``schema`` that follow ``keys``.
     """
-    selected = docs.select(*keys, "text")
+    selected = docs.select(*dict.fromkeys([*keys, "text"]))
+    place = selected.columns.index("text")
     key_types = ", ".join(f"`{k}` {selected.schema[k].dataType.simpleString()}" for k in keys)
     result = f"{key_types}, {schema}"
     names = [part.split()[0] for part in schema.split(", ")]
@@ -61,7 +62,7 @@ def map_texts(docs: DataFrame, keys: list[str], schema: str,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = start()
         for batch in batches:
-            values = [function(text.as_py()) for text in batch.column(len(keys))]
+            values = [function(text.as_py()) for text in batch.column(place)]
             columns = [pa.array(column) for column in zip(*values)] if values else [pa.array([])] * len(names)
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(keys)], *columns], names=[*keys, *names])
 
