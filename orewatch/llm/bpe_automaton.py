@@ -119,9 +119,9 @@ class MergeAutomaton:
         paths: list = [None] * (length + 1)  # at each position: last token, its state, where it began
         paths[0] = (-1, -1, 0)
         low, high, rows, inner = self.low, self.high, self.rows, self.inner
-        for begin in range(length):
-            if paths[begin] is None:
-                continue
+        open_ends = [0]  # positions reached but not left yet, the furthest on top
+        while length and paths[length] is None:
+            begin = open_ends.pop()
             state = paths[begin][1]
             left, right = (rows[state], rows[state + 1]) if begin else (0, 0)
             for end in range(begin + 1, length + 1):
@@ -135,6 +135,7 @@ class MergeAutomaton:
                     cut = bisect_right(low, entry[1], left, right) - 1
                     if cut < left or entry[1] >= high[cut]:
                         paths[end] = (entry[0], entry[2], begin)
+                        open_ends.append(end)
         ids, at = [], length
         while at:
             token, _, at = paths[at]
