@@ -42,7 +42,8 @@ def breakdown_risk(telemetry: DataFrame, downtime: DataFrame, train_fraction: fl
 
     Days are split in time: the first ``train_fraction`` of the calendar span
     trains the model, later days are held out.  Positive days are weighted up
-    by the class ratio.  Features are standardized; missing values are 0 with
+    by the class ratio, so ``risk_score`` ranks machine-days and is not a calibrated probability.
+    The last day has no label, as its next day is unknown.  Features are standardized; missing values are 0 with
     a missing-indicator per feature.  Training runs on Spark ML, distributed
     over the machine-day rows.
     """
@@ -52,7 +53,6 @@ def breakdown_risk(telemetry: DataFrame, downtime: DataFrame, train_fraction: fl
     from pyspark.ml.functions import vector_to_array
 
     feats = machine_day_features(telemetry, downtime).join(breakdown_labels(downtime), ["day", "equipment_id"], "left")
-    feats = feats.withColumn("label", F.coalesce("label", F.lit(0.0)))
     filled = []
     for c in RISK_FEATURES:
         feats = feats.withColumn(f"{c}_missing", F.col(c).isNull().cast("double")).withColumn(
@@ -62,6 +62,8 @@ def breakdown_risk(telemetry: DataFrame, downtime: DataFrame, train_fraction: fl
     if span["lo"] is None:
         return feats.select("day", "equipment_id", "label", F.lit(None).cast("double").alias("risk_score"),
                             F.lit(None).cast("string").alias("split"))
+    # What follows the last day isn't known yet, so it has no label.
+    feats = feats.withColumn("label", F.when(F.col("day") < F.lit(span["hi"]), F.coalesce("label", F.lit(0.0))))
     cut = F.date_add(F.lit(span["lo"]), int(((span["hi"] - span["lo"]).days + 1) * train_fraction))
     feats = feats.withColumn("split", F.when(F.col("day") < cut, "train").otherwise("test"))
     counts = feats.where(F.col("split") == "train").agg(
@@ -89,11 +91,11 @@ def tonnage_forecast(summary: DataFrame, history_days: int = 7) -> DataFrame:
     """Per machine and day, a forecast of the next day's tonnage from the trailing ``history_days``.
 
     A least-squares trend line over the machine's daily tonnes in the last
-    ``history_days`` calendar days (days without readings are skipped) is
+    ``history_days`` calendar days (days without throughput readings are skipped) is
     extended one day ahead; with a single day of history the forecast is that
     day's tonnage.  The window runs over one row per machine-day.
     """
-    s = summary.select("day", "equipment_id", F.coalesce("total_tons", F.lit(0.0)).alias("tons"))
+    s = summary.where("total_tons IS NOT NULL").select("day", "equipment_id", F.col("total_tons").alias("tons"))
     s = s.withColumn("_d", F.unix_date("day").cast("double"))
     w = Window.partitionBy("equipment_id").orderBy(F.unix_date("day")).rangeBetween(-(history_days - 1), 0)
     stats = s.select(

@@ -177,9 +177,9 @@ def _series_input(telemetry: DataFrame) -> DataFrame:
 
 
 def series_order() -> list[Column]:
-    """Reading order within a machine-day: time, then throughput, power, status with NULLs first."""
-    return [F.col("timestamp").asc(), F.col("throughput_tph").asc_nulls_first(),
-            F.col("power_kw").asc_nulls_first(), F.col("status").asc_nulls_first()]
+    """Reading order within a machine-day: time, then throughput, power, status with NULLs (and NaNs) first."""
+    return [F.col("timestamp").asc(), present("throughput_tph").asc_nulls_first(),
+            present("power_kw").asc_nulls_first(), F.col("status").asc_nulls_first()]
 
 
 def rolling_series(telemetry: DataFrame, rows: int = ROLLING_ROWS, chunk_rows: int = CHUNK_ROWS) -> DataFrame:

@@ -25,7 +25,7 @@ def export_daily_summary(summary: DataFrame, out_dir: str) -> None:
     overwrite); days without rows get no folder.  NULL is written as an empty field.
     """
     (summary.select(*EXPORT_COLUMNS, "day")
-     .repartition("day").sortWithinPartitions("day", "equipment_id")
+     .hint("rebalance", "day").sortWithinPartitions("day", "equipment_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .partitionBy("day").csv(out_dir))
@@ -39,20 +39,21 @@ def read_daily_summary_export(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def daily_report(telemetry: DataFrame, equipment: DataFrame, series_dir: str, export_dir: str,
-                 equipment_ids: list[str] | None = None) -> None:
+                 equipment_ids: list[str] | None = None, day=None) -> None:
     """Batch report: the rolling-energy series of registered (or chosen) machines, plus the export.
 
     The series is computed for all selected machines and days in one window
-    pass and written laid out by day; the summary export covers every machine
-    with readings.
+    pass and written laid out by day and machine; the summary export covers every machine
+    with readings.  With ``day``, only that day's folders are written.
     """
     selected = equipment.select("equipment_id")
     if equipment_ids is not None:
         selected = selected.where(selected["equipment_id"].isin(list(equipment_ids)))
-    series = sequences.rolling_specific_energy(telemetry.join(selected, "equipment_id", "left_semi"))
-    (series.repartition("day").sortWithinPartitions("equipment_id", "timestamp")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(series_dir))
-    export_daily_summary(kpis.daily_summary(telemetry), export_dir)
+    series = sequences.rolling_specific_energy(telemetry.join(selected, "equipment_id", "left_semi"), day=day)
+    (series.hint("rebalance", "day", "equipment_id").sortWithinPartitions("day", "equipment_id", "timestamp")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "equipment_id")
+     .parquet(series_dir))
+    export_daily_summary(kpis.daily_summary(telemetry, day=day), export_dir)
 
 
 SERIES_SCHEMA = T.StructType([

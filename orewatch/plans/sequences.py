@@ -19,7 +19,8 @@ framed AS (
   SELECT *, sum(kwh) OVER w AS s_k, sum(tons) OVER w AS s_t, count(kwh) OVER w AS n_k, count(tons) OVER w AS n_t
   FROM series
   WINDOW w AS (PARTITION BY equipment_id, day
-               ORDER BY "timestamp", throughput_tph NULLS FIRST, power_kw NULLS FIRST, status NULLS FIRST
+               ORDER BY "timestamp", CASE WHEN NOT isnan(throughput_tph) THEN throughput_tph END NULLS FIRST,
+                        CASE WHEN NOT isnan(power_kw) THEN power_kw END NULLS FIRST, status NULLS FIRST
                ROWS BETWEEN 11 PRECEDING AND CURRENT ROW))"""
 
 

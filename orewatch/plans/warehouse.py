@@ -10,6 +10,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,17 +71,21 @@ def overwrite_table(df: DataFrame, warehouse: str, name: str) -> None:
     if name in PARTITIONED:
         col = PARTITIONED[name]
         df = df.withColumn(col, day_of("timestamp")) if col not in df.columns else df
-        writer = df.repartition(col).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = df.hint("rebalance", col).write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer = writer.partitionBy(col)
     writer.parquet(table_location(warehouse, name))
 
 
 def overwrite_days(df: DataFrame, warehouse: str, name: str = TELEMETRY_TABLE) -> None:
-    """Replace only the days present in ``df``; every other day of the table stays as it was."""
+    """Replace only the days present in ``df``; every other day of the table stays as it was.
+
+    Rows without a timestamp belong to no day: they are appended and replace nothing.
+    """
     col = PARTITIONED[name]
     out = df.withColumn(col, day_of("timestamp")) if col not in df.columns else df
-    (out.repartition(col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(col).parquet(table_location(warehouse, name)))
+    (out.where(F.col(col).isNotNull()).hint("rebalance", col).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(col).parquet(table_location(warehouse, name)))
+    out.where(F.col(col).isNull()).write.mode("append").partitionBy(col).parquet(table_location(warehouse, name))
 
 
 def append_rows(df: DataFrame, warehouse: str, name: str) -> None:
@@ -198,7 +203,7 @@ def merge_latest(spark: SparkSession, batch: DataFrame, warehouse: str, name: st
     else:
         merged = latest_per_key(batch.drop("day"))
     merged = merged.withColumn("day", day_of("timestamp")).checkpoint(eager=True)
-    (merged.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (merged.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
 
 
@@ -212,5 +217,7 @@ def ingest_batches(telemetry: DataFrame, days_per_batch: int = 7) -> list[tuple[
     """Telemetry cut into batches of ``days_per_batch`` days of ``ingested_at``, in arrival order."""
     key = F.floor(F.unix_date(F.to_date("ingested_at")) / days_per_batch)
     keys = sorted(r[0] for r in telemetry.select(key.alias("k")).distinct().collect())
-    return [(k, telemetry.where(key == k)) for k in keys]
+    first_day = lambda k: F.lit((dt.date(1970, 1, 1) + dt.timedelta(days=k * days_per_batch)).isoformat()).cast("timestamp_ntz")
+    return [(k, telemetry.where((F.col("ingested_at") >= first_day(k)) & (F.col("ingested_at") < first_day(k + 1))))
+            for k in keys]
 

@@ -2,9 +2,9 @@
 
 The landing store keeps each file as rows ``(file_path, line_no, line)``.  A
 file's first line is its header, and columns bind by header name, so feeds
-whose columns come in another order parse the same.  Parsing runs entirely in
-built-in expressions: ``from_csv`` splits a line (double-quote quoting, doubled
-quotes inside quotes), the header row of each file is joined on ``file_path``,
+whose columns come in another order, or with any number of others, parse the same.
+Parsing runs entirely in built-in expressions: a pattern splits a line
+(double-quote quoting, doubled quotes inside quotes), the header row of each file is joined on ``file_path``,
 and values are typed with guarded casts so a bad value becomes NULL while its
 row is kept.
 """
@@ -21,15 +21,13 @@ from orewatch.schemas import FEEDS
 # Field texts that mean "no value", exactly as written.
 MISSING_TOKENS = ["", "NA", "N/A", "null", "NaN"]
 
-# Widest file the parser binds; extra columns beyond it are ignored.
-MAX_FIELDS = 32
+# One field with the comma before it: quoted, with doubled quotes inside, or plain.
+FIELD_PATTERN = r',(?:"[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 DECIMAL_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 TIMESTAMP_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(Z|[+-]\d{2}:\d{2})?$"
 DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 
-_FIELDS_SCHEMA = ", ".join(f"f{i} STRING" for i in range(MAX_FIELDS))
-
 
 def clean_line(line: Column) -> Column:
     """The line without a leading byte-order mark or a trailing carriage return."""
@@ -38,8 +36,10 @@ def clean_line(line: Column) -> Column:
 
 def split_fields(text: Column) -> Column:
     """The comma-separated, double-quoted fields of a line as an array of strings."""
-    parsed = F.from_csv(text, _FIELDS_SCHEMA, {"quote": '"', "escape": '"', "nullValue": "\u0000"})
-    return F.array(*[parsed[f"f{i}"] for i in range(MAX_FIELDS)])
+    found = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), F.lit(0))
+    quoted = lambda f: F.replace(F.substring(f, F.lit(3), F.length(f) - 3), F.lit('""'), F.lit('"'))
+    return F.transform(found, lambda f: F.when(f.startswith(',"') & f.endswith('"') & (F.length(f) > 2), quoted(f))
+                       .otherwise(F.substring(f, F.lit(2), F.length(f))))
 
 
 def missing_to_null(v: Column) -> Column:
@@ -104,11 +104,11 @@ def parse_feed(feed_lines: DataFrame, feed_name: str, schema: T.StructType) -> D
     One row per non-header line, repeated lines included.  Each file's header
     row is joined back onto its lines by ``file_path``.
     """
-    lines = feed_files(feed_lines, feed_name).select(
-        "file_path", "line_no", split_fields(clean_line(F.col("line"))).alias("_fields"))
+    lines = feed_files(feed_lines, feed_name).select("file_path", "line_no", clean_line(F.col("line")).alias("_line"))
     headers = lines.where(F.col("line_no") == 1).select(
-        "file_path", header_names(F.col("_fields")).alias("_header"))
-    data = lines.where(F.col("line_no") > 1).join(headers, "file_path", "left")
+        "file_path", header_names(split_fields(F.col("_line"))).alias("_header"))
+    data = (lines.where(F.col("line_no") > 1).join(headers, "file_path", "left")
+            .withColumn("_fields", split_fields(F.col("_line"))))
     return data.select("file_path", "line_no", *bind_columns(F.col("_fields"), F.col("_header"), schema))
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from orewatch.functions import day_of, minutes_between, present, ratio, wall_clock_from_instant, wall_clock_instant
+from orewatch.functions import day_of, hour_start, minutes_between, present, ratio
 from orewatch.operators import kpis, quality, sequences
 from orewatch.schemas import DATA_QUALITY, SAMPLE_HOURS, TELEMETRY, TELEMETRY_INGESTED, TELEMETRY_KEY
 from orewatch.sources import feeds
@@ -94,17 +94,16 @@ def hourly_energy(stream: DataFrame, max_delay_hours: int = 6) -> DataFrame:
     """Clock-hour windows of energy and tonnes per machine over on-time rows.
 
     Rows stored more than ``max_delay_hours`` after their timestamp are left
-    out.  The watermark trails the latest timestamp by the same delay, so a
-    window is emitted once, when no on-time row can still reach it.
+    out.  Every other row counts, whatever the timestamps of the rows before it: there is
+    no watermark that a future-dated reading could push ahead.  State is one row per
+    machine-hour.
     """
     on_time = stream.where(minutes_between("timestamp", "ingested_at") <= max_delay_hours * 60.0)
-    on_time = on_time.withColumn("_event", wall_clock_instant("timestamp"))
-    g = (on_time.withWatermark("_event", f"{max_delay_hours} hours")
-         .groupBy(F.window("_event", "1 hour"), "equipment_id")
+    g = (on_time.groupBy(hour_start("timestamp").alias("window_start"), "equipment_id")
          .agg(F.count(F.lit(1)).alias("readings"),
               F.sum(present("power_kw")).alias("_kw"), F.sum(present("throughput_tph")).alias("_tph")))
-    return g.select(wall_clock_from_instant("window.start").alias("window_start"), "equipment_id", "readings",
-                    (F.col("_kw") * SAMPLE_HOURS).alias("kwh"), (F.col("_tph") * SAMPLE_HOURS).alias("tons"))
+    return g.select("window_start", "equipment_id", "readings", (F.col("_kw") * SAMPLE_HOURS).alias("kwh"),
+                    (F.col("_tph") * SAMPLE_HOURS).alias("tons"), day_of("window_start").alias("day"))
 
 
 def daily_kpi_updates(stream: DataFrame) -> DataFrame:
@@ -135,6 +134,17 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return spark.createDataFrame([], schema)
 
 
+def _held(write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """``write`` with its micro-batch kept for as long as it runs, since it is used several times."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            write(batch, batch_id)
+        finally:
+            batch.unpersist()
+    return run
+
+
 def replace_keys(spark: SparkSession, updates: DataFrame, table: str, keys: list[str], schema: T.StructType,
                  partition: str = "day") -> None:
     """Upsert ``updates`` into a Parquet table laid out by ``partition``, replacing rows by ``keys``.
@@ -147,7 +157,7 @@ def replace_keys(spark: SparkSession, updates: DataFrame, table: str, keys: list
     current = current.where(F.col(partition).isin(parts))
     merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates.select(*schema.fieldNames()))
     merged = merged.checkpoint(eager=True)
-    (merged.repartition(partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (merged.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(table))
 
 
@@ -169,13 +179,28 @@ def start_daily_kpis(spark: SparkSession, stream: DataFrame, table: str, checkpo
         replace_keys(spark, batch, table, ["day", "equipment_id"], KPI_SCHEMA)
 
     writer = daily_kpi_updates(stream).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return _trigger(writer.foreachBatch(upsert), available_now).start()
+    return _trigger(writer.foreachBatch(_held(upsert)), available_now).start()
+
+
+HOURLY_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampNTZType()),
+    T.StructField("equipment_id", T.StringType()),
+    T.StructField("readings", T.LongType()),
+    T.StructField("kwh", T.DoubleType()),
+    T.StructField("tons", T.DoubleType()),
+    T.StructField("day", T.DateType()),
+])
 
 
-def start_hourly_energy(stream: DataFrame, sink: str, checkpoint: str, max_delay_hours: int = 6,
+def start_hourly_energy(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str, max_delay_hours: int = 6,
                         available_now: bool = True) -> StreamingQuery:
-    """Append each closed hourly window to a Parquet folder."""
-    return start_file_append(hourly_energy(stream, max_delay_hours), sink, checkpoint, available_now)
+    """Keep a day-partitioned table of hourly windows current: each trigger upserts the machine-hours it changed."""
+    def upsert(batch: DataFrame, _batch_id: int) -> None:
+        replace_keys(spark, batch, table, ["window_start", "equipment_id"], HOURLY_SCHEMA)
+
+    writer = (hourly_energy(stream, max_delay_hours).writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer.foreachBatch(_held(upsert)), available_now).start()
 
 
 STORE_SCHEMA = T.StructType(TELEMETRY_INGESTED.fields + [T.StructField("day", T.DateType()),
@@ -216,9 +241,9 @@ def start_dedup(spark: SparkSession, stream: DataFrame, sink: str, checkpoint: s
     """
     def write(batch: DataFrame, _batch_id: int) -> None:
         fresh = first_arrivals(spark, batch, sink)
-        fresh.repartition("day").write.mode("append").partitionBy("day").parquet(sink)
+        fresh.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(sink)
 
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_held(write))
     return _trigger(writer, available_now).start()
 
 
@@ -266,7 +291,7 @@ def start_audit_findings(spark: SparkSession, stream: DataFrame, store: str, log
         rows = quality.audit_rows(found, start_after=_audit_ids_start(spark, log)).checkpoint(eager=True)
         rows.write.mode("append").parquet(log)
 
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_held(write))
     return _trigger(writer, available_now).start()
 
 
@@ -316,7 +341,7 @@ def start_run_sessions(spark: SparkSession, stream: DataFrame, store: str, sessi
     def write(batch: DataFrame, batch_id: int) -> None:
         store_batch(batch, store, batch_id)
         touched = [r[0] for r in batch.select(machine_bucket("equipment_id", buckets)).distinct().collect()]
-        current = _read_or_empty(spark, sessions, SESSION_SCHEMA).where(F.col("machine_bucket").isin(touched))
+        current = _read_or_empty(spark, sessions, SESSION_SCHEMA).where(F.col("machine_bucket").isin(touched) & F.col("session_start").isNotNull())
         ranges = affected_ranges(batch, current, gap_minutes).checkpoint(eager=True)
         bounds = ranges.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
         if bounds["lo"] is None:
@@ -330,14 +355,21 @@ def start_run_sessions(spark: SparkSession, stream: DataFrame, store: str, sessi
             "machine_bucket", machine_bucket("equipment_id", buckets))
         keep = current.join(ranges, "equipment_id", "left").where(
             F.col("lo").isNull() | (F.col("session_end") < F.col("lo")) | (F.col("session_start") > F.col("hi")))
-        result = keep.select(*SESSION_SCHEMA.fieldNames()).unionByName(fresh).checkpoint(eager=True)
+        # A row without a session in each touched bucket, so that one left without sessions is replaced too.
+        marks = spark.createDataFrame([(None, None, None, None, None, b) for b in touched], SESSION_SCHEMA)
+        result = keep.select(*SESSION_SCHEMA.fieldNames()).unionByName(fresh).unionByName(marks).checkpoint(eager=True)
         (result.repartition("machine_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("machine_bucket").parquet(sessions))
 
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_held(write))
     return _trigger(writer, available_now).start()
 
 
+def read_sessions(spark: SparkSession, sessions: str) -> DataFrame:
+    """The running sessions found so far."""
+    return _read_or_empty(spark, sessions, SESSION_SCHEMA).where(F.col("session_start").isNotNull())
+
+
 def read_sink(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """A sink folder read back (file-sink folders honour their commit log)."""
     reader = spark.read if schema is None else spark.read.schema(schema)

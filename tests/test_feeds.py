@@ -152,3 +152,11 @@ def test_landing_files_on_storage_read_like_landing_lines(spark, tmp_path):
     expect = spark.createDataFrame(DIRTY, "file_path string, line_no int, line string")
     assert lines.count() == len(DIRTY)
     assert lines.exceptAll(expect).count() == 0
+
+
+def test_columns_after_many_others_are_read(spark):
+    others = [f"extra{i}" for i in range(40)]
+    lines = [("in/b1/power_prices.csv", 1, ",".join(others + ["date", "usd_per_mwh"])),
+             ("in/b1/power_prices.csv", 2, ",".join(['"x, ""y"""'] * 40 + ["2026-03-04", "61.5"]))]
+    row = feeds.parse_price_feed(spark.createDataFrame(lines, "file_path string, line_no int, line string")).first()
+    assert (str(row["date"]), row["usd_per_mwh"]) == ("2026-03-04", 61.5)

@@ -17,17 +17,17 @@ def _one(df):
 
 
 def test_duplicate_keys_returns_key_columns_only(spark):
-    df = spark.createDataFrame([("t1", "E1", 1), ("t1", "E1", 2), ("t2", "E1", 3)], "timestamp string, equipment_id string, v long")
+    df = spark.createDataFrame([("noon", "K9", 7), ("dusk", "K9", 8), ("noon", "K4", 7), ("noon", "K9", 9)], "timestamp string, equipment_id string, v long")
     out = quality.duplicate_keys(df, ["timestamp", "equipment_id"])
     assert out.columns == ["timestamp", "equipment_id"]
-    assert [tuple(r) for r in out.collect()] == [("t1", "E1")]
+    assert [tuple(r) for r in out.collect()] == [("noon", "K9")]
 
 
 def test_range_violations_on_long_columns(spark):
-    df = spark.createDataFrame([(100, 10), (-5, 20), (1200, 30)], "throughput_tph long, power_kw long")
+    df = spark.createDataFrame([(412, 18), (1001, 9), (1000, 3), (-1, 7)], "throughput_tph long, power_kw long")
     out = quality.range_violations(df, {"throughput_tph": (0, 1000)}).orderBy("power_kw").collect()
     assert [(r["throughput_tph"], r["_col"], r["_lo"], r["_hi"]) for r in out] == [
-        (-5, "throughput_tph", 0.0, 1000.0), (1200, "throughput_tph", 0.0, 1000.0)]
+        (-1, "throughput_tph", 0.0, 1000.0), (1001, "throughput_tph", 0.0, 1000.0)]
 
 
 def test_range_rules_bounds_null_nan_and_absent_column(spark):
@@ -47,45 +47,47 @@ def test_one_row_breaking_two_rules(spark):
     assert quality.range_findings(tel).count() == 1
 
 
-def _load_scenario(spark):
+def _shift_start(spark):
     tel = R.telemetry(spark, [
-        ("2025-08-01T00:00:00", "CR-01", 380.0, 1600.0, 1),
-        ("2025-08-01T00:00:00", "CR-01", 380.0, 1600.0, 1),
-        ("2025-08-01T00:05:00", "CR-01", -1.0, 1600.0, 1),
+        ("2026-03-04T10:00:00", "BM-02", 210.0, 900.0, 1),
+        ("2026-03-04T10:05:00", "BM-02", 1500.0, 900.0, 1),
+        ("2026-03-04T10:00:00", "BM-02", 210.0, 900.0, 1),
     ])
-    tg = R.targets(spark, [("CR-01", 92.0, 15.0, 270.0)])
-    return tel, tg
+    return tel, R.targets(spark, [("BM-02", 85.0, 1.5, 700.0)])
 
 
 def test_findings_for_duplicate_and_bad_reading(spark):
-    tel, _ = _load_scenario(spark)
+    tel, _ = _shift_start(spark)
     got = sorted(tuple(r) for r in quality.duplicate_findings(tel).unionByName(quality.range_findings(tel)).collect())
     assert got == [
-        ("fact_telemetry", "2025-08-01 00:00:00|CR-01", "duplicate_key", "FAIL", "HIGH"),
-        ("fact_telemetry", "2025-08-01 00:05:00|CR-01", "out_of_range", "FAIL", "MEDIUM"),
+        ("fact_telemetry", "2026-03-04 10:00:00|BM-02", "duplicate_key", "FAIL", "HIGH"),
+        ("fact_telemetry", "2026-03-04 10:05:00|BM-02", "out_of_range", "FAIL", "MEDIUM"),
     ]
 
 
 def test_daily_kpis_counts_bad_and_repeated_rows(spark):
-    tel, tg = _load_scenario(spark)
-    r = _one(kpis.daily_kpis(tel, tg))
-    assert r["utilization_pct"] == 100.0
-    assert math.isclose(r["total_tonnage_t"], 759 * 5 / 60)
-    assert math.isclose(r["total_energy_kwh"], 400.0)
-    assert math.isclose(r["specific_energy_kwhpt"], 6.324111, rel_tol=1e-6)
-    assert math.isclose(r["avg_throughput_tph"], 253.0)
+    r = _one(kpis.daily_kpis(*_shift_start(spark)))
+    assert (r["utilization_pct"], r["avg_throughput_tph"]) == (100.0, 640.0)
+    assert math.isclose(r["total_tonnage_t"], 160.0) and math.isclose(r["total_energy_kwh"], 225.0)
+    assert math.isclose(r["specific_energy_kwhpt"], 1.40625)
     assert r["meets_min_throughput"] is False and r["meets_max_specific_energy"] is True
 
 
-def test_one_steady_hour_counts_each_row_as_five_minutes(spark):
-    tel = R.telemetry(spark, [(f"2025-08-01T00:{m:02d}:00", "CR-01", 360.0, 1500.0, 1) for m in range(12)])
-    tg = R.targets(spark, [("CR-01", 92.0, 15.0, 270.0)])
-    r = _one(kpis.daily_kpis(tel, tg))
-    assert (r["utilization_pct"], r["total_tonnage_t"], r["total_energy_kwh"]) == (100.0, 360.0, 1500.0)
-    assert math.isclose(r["specific_energy_kwhpt"], 4.166667, rel_tol=1e-6)
+def test_each_row_counts_as_five_minutes_however_close(spark):
+    tel = R.telemetry(spark, [(f"2026-03-04T10:{2 * m:02d}:00", "BM-02", 240.0, 1080.0, 1) for m in range(6)])
+    r = _one(kpis.daily_kpis(tel, R.targets(spark, [("BM-02", 85.0, 5.0, 240.0)])))
+    assert math.isclose(r["total_tonnage_t"], 120.0) and math.isclose(r["total_energy_kwh"], 540.0)
+    assert math.isclose(r["specific_energy_kwhpt"], 4.5)
     assert r["meets_min_throughput"] and r["meets_max_specific_energy"]
 
 
+def test_nan_sorts_like_null_among_equal_timestamps(spark):
+    at = "2026-03-04T10:00:00"
+    tel = R.telemetry(spark, [(at, "A", 100.0, 50.0, 1), (at, "A", float("nan"), 80.0, 1)])
+    got = {r["power_kw"]: r["roll_spec_energy_kwhpt"] for r in sequences.rolling_specific_energy(tel).collect()}
+    assert got[80.0] is None and math.isclose(got[50.0], 1.3)  # the NaN row comes first
+
+
 def test_missing_or_partial_targets_drop_from_kpis_but_stay_in_dashboard(spark):
     tel = R.telemetry(spark, [("2025-08-01T00:00:00", "A", 100.0, 500.0, 1), ("2025-08-01T00:00:00", "B", 100.0, 500.0, 1)])
     tg = R.targets(spark, [("B", 92.0, None, 50.0)])
@@ -134,11 +136,11 @@ def test_thresholds_equal_to_values_pass(spark):
 
 def test_fleet_headline_is_unweighted(spark):
     kp = spark.createDataFrame([
-        (dt.date(2025, 8, 1), "CR-01", 9136.38, 36960.45, 100.0, 4.0454),
-        (dt.date(2025, 8, 1), "SAG-01", 6237.81, 47501.51, 50.0, 7.6151),
+        (dt.date(2026, 3, 4), "BM-02", 1200.0, 5400.0, 90.0, 4.5),
+        (dt.date(2026, 3, 4), "PU-07", 300.0, 2100.0, 40.0, 7.0),
     ], "day date, equipment_id string, total_tons double, total_kwh double, utilization_pct double, specific_energy_kwhpt double")
     r = _one(kpis.fleet_headline(kp))
-    assert math.isclose(r["avg_specific_energy_kwhpt"], 5.83025) and r["equipment_count"] == 2
+    assert math.isclose(r["avg_specific_energy_kwhpt"], 5.75) and r["equipment_count"] == 2
     empty = kp.where(F.lit(False))
     assert kpis.fleet_headline(empty).count() == 0
 

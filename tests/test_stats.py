@@ -8,6 +8,8 @@ import random
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
 from orewatch.operators import models, stats
 from orewatch.sources.tables import read_table
 from tests import rows as R
@@ -122,3 +124,12 @@ def test_exact_percentiles_match_numpy(spark):
         assert got[g]["n"] == len(vals)
         for i, p in enumerate([0.0, 0.5, 0.95, 1.0]):
             assert math.isclose(got[g][f"p{i}"], float(np.quantile(vals, p)), rel_tol=1e-12, abs_tol=1e-9)
+
+
+def test_small_distinct_counts_are_exact(spark):
+    days = spark.range(3000).selectExpr("id", "timestamp_ntz'2001-01-01 00:00:00' + make_dt_interval(cast(id as int)) AS timestamp",
+                                        "explode(sequence(0, cast(id % 20 as int))) AS n")
+    tags = days.selectExpr("id", "timestamp", "concat('M', id * 31 + n) AS equipment_id")
+    counts = stats.approx_distinct_reporting_machines(tags.unionAll(tags))
+    expected = days.groupBy(F.to_date("timestamp").alias("day")).agg(F.count("*").alias("machines_approx"))
+    assert counts.exceptAll(expected).count() == 0 and counts.count() == 3000

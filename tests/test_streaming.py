@@ -91,17 +91,24 @@ def test_daily_kpis_dedup_and_findings(spark):
 
 def test_hourly_windows_and_sessions(spark):
     rows = _made_up_readings()
+    future = rows[0][0] + dt.timedelta(days=900)
+    rows.append((future, "A", *rows[0][2:8], rows[20][8]))  # a wrong clock must not close the windows of others
     root = scratch_dir(spark, "test-stream")
     glob = _arrive(spark, root, rows)
     batch = spark.createDataFrame(rows, TELEMETRY_INGESTED)
     st.run_to_end(lambda: st.start_run_sessions(spark, _stream(spark, glob), f"{root}/store", f"{root}/sessions",
                                                 f"{root}/c1"))
-    got = spark.read.schema(st.SESSION_SCHEMA).parquet(f"{root}/sessions").drop("machine_bucket")
-    _same(got, sequences.run_sessions(batch))
-    st.run_to_end(lambda: st.start_hourly_energy(_stream(spark, glob), f"{root}/hourly", f"{root}/c2"))
-    hourly = spark.read.parquet(f"{root}/hourly")
+    _same(st.read_sessions(spark, f"{root}/sessions").drop("machine_bucket"), sequences.run_sessions(batch))
+    st.run_to_end(lambda: st.start_hourly_energy(spark, _stream(spark, glob), f"{root}/hourly", f"{root}/c2"))
+    hourly = st.read_sink(spark, f"{root}/hourly", st.HOURLY_SCHEMA)
     on_time = batch.where(F.col("ingested_at") <= F.col("timestamp") + F.expr("INTERVAL 6 HOURS"))
-    closed = kpis.hourly_kpis(on_time).select(F.col("hour").alias("window_start"), "equipment_id", "readings")
-    latest = batch.agg(F.max("timestamp")).first()[0]
-    closed = closed.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(latest - dt.timedelta(hours=6)))
-    _same(hourly.select("window_start", "equipment_id", "readings"), closed)
+    expect = kpis.hourly_kpis(on_time).select(F.col("hour").alias("window_start"), "equipment_id", "readings")
+    _same(hourly.select("window_start", "equipment_id", "readings"), expect)
+
+
+def test_late_stop_removes_the_only_session(spark):
+    at, root = dt.datetime(2026, 3, 4, 10), scratch_dir(spark, "test-stream")
+    rows = [(at, "A", "Crusher", 100.0, 800.0, 40.0, 200.0, status, at + dt.timedelta(hours=late)) for status, late in ((1, 0), (0, 3))]
+    glob = _arrive(spark, root, rows, parts=2)
+    st.run_to_end(lambda: st.start_run_sessions(spark, _stream(spark, glob), f"{root}/store", f"{root}/sessions", f"{root}/c1"))
+    assert st.read_sessions(spark, f"{root}/sessions").count() == 0

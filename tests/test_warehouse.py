@@ -14,20 +14,20 @@ from orewatch.sources.tables import read_table
 from tests import rows as R
 
 LANDING = [
-    ("landing/b1/equipment_metadata.csv", 1, "equipment_id,area,commissioned_date,nameplate_tph"),
-    ("landing/b1/equipment_metadata.csv", 2, "CR-01,Crusher,2020-01-01,450"),
-    ("landing/b1/telemetry.csv", 1, "timestamp,equipment_id,area,throughput_tph,power_kw,temperature_c,pressure_kpa,status"),
-    ("landing/b1/telemetry.csv", 2, "2025-08-01T00:00:00,CR-01,Crusher,380,1600,40,200,1"),
-    ("landing/b1/telemetry.csv", 3, "2025-08-01T00:00:00,CR-01,Crusher,380,1600,40,200,1"),
-    ("landing/b1/telemetry.csv", 4, "2025-08-01T00:05:00,CR-01,Crusher,-1,1600,40,200,1"),
+    ("landing/b1/equipment_metadata.csv", 1, "nameplate_tph,equipment_id,area,commissioned_date"),
+    ("landing/b1/equipment_metadata.csv", 2, "620,BM-02,Ball_Mill,2019-06-30"),
+    ("landing/b1/telemetry.csv", 1, "equipment_id,timestamp,status,area,throughput_tph,power_kw,temperature_c,pressure_kpa"),
+    ("landing/b1/telemetry.csv", 2, "BM-02,2026-03-04T10:00:00,1,Ball_Mill,210,900,55,310"),
+    ("landing/b1/telemetry.csv", 3, "BM-02,2026-03-04T10:05:00,1,Ball_Mill,1500,900,55,310"),
+    ("landing/b1/telemetry.csv", 4, "BM-02,2026-03-04T10:00:00,1,Ball_Mill,210,900,55,310"),
     ("landing/b1/downtime_events.csv", 1, "equipment_id,start_ts,end_ts,duration_min,reason"),
-    ("landing/b1/downtime_events.csv", 2, "CR-01,2025-08-01T06:00:00,2025-08-01T06:30:00,30.0,Maintenance"),
-    ("landing/b1/lab_assays.csv", 1, "date,ore_grade_pct,moisture_pct,bond_work_index_kwhpt"),
-    ("landing/b1/lab_assays.csv", 2, "2025-08-01,0.5,0.08,14.5"),
+    ("landing/b1/downtime_events.csv", 2, "BM-02,2026-03-04T13:10:00,2026-03-04T13:55:00,45,Liner Change"),
+    ("landing/b1/lab_assays.csv", 1, "date,moisture_pct,ore_grade_pct,bond_work_index_kwhpt"),
+    ("landing/b1/lab_assays.csv", 2, "2026-03-04,0.11,0.73,12.1"),
     ("landing/b1/power_prices.csv", 1, "date,usd_per_mwh"),
-    ("landing/b1/power_prices.csv", 2, "2025-08-01,55.0"),
-    ("landing/b1/benchmarks.csv", 1, "equipment_id,target_utilization_pct,max_specific_energy_kwhpt,min_throughput_tph"),
-    ("landing/b1/benchmarks.csv", 2, "CR-01,92.0,15.0,270"),
+    ("landing/b1/power_prices.csv", 2, "2026-03-04,61.5"),
+    ("landing/b1/benchmarks.csv", 1, "equipment_id,min_throughput_tph,max_specific_energy_kwhpt,target_utilization_pct"),
+    ("landing/b1/benchmarks.csv", 2, "BM-02,700,1.5,85"),
 ]
 
 
@@ -42,7 +42,7 @@ def test_load_reports_counts_and_keeps_bad_rows(spark):
                       "fact_power_price": 1, "benchmarks": 1, "data_quality": 2}
     log = warehouse.read_warehouse_table(spark, wh, "data_quality").orderBy("dq_id").collect()
     assert [(r["dq_id"], r["check_name"], r["record_key"]) for r in log] == [
-        (1, "duplicate_key", "2025-08-01 00:00:00|CR-01"), (2, "out_of_range", "2025-08-01 00:05:00|CR-01")]
+        (1, "duplicate_key", "2026-03-04 10:00:00|BM-02"), (2, "out_of_range", "2026-03-04 10:05:00|BM-02")]
 
 
 def test_reload_replaces_tables_and_appends_findings(spark):
@@ -127,3 +127,24 @@ def test_sql_query_with_named_and_positional_parameters(spark, sf001):
     named = loads.run_sql(spark, sf001, "SELECT count(*) AS n FROM telemetry WHERE status = :s", {"s": 1}).first()["n"]
     positional = loads.run_sql(spark, sf001, "SELECT count(*) AS n FROM telemetry WHERE status = ?", [1]).first()["n"]
     assert named == positional == read_table(spark, sf001, "telemetry").where("status = 1").count()
+
+
+def test_second_day_load_keeps_rows_without_timestamp(spark):
+    wh = scratch_dir(spark, "test-wh")
+    first = R.telemetry(spark, [(None, "A", 1.0, 1.0, 1), ("2026-03-04T00:00:00", "A", 2.0, 1.0, 1)])
+    second = R.telemetry(spark, [(None, "B", 3.0, 1.0, 1), ("2026-03-04T00:00:00", "A", 4.0, 1.0, 1)])
+    warehouse.overwrite_telemetry_days(spark, first, wh)
+    got = warehouse.overwrite_telemetry_days(spark, second, wh)
+    assert sorted(r["throughput_tph"] for r in got.collect()) == [1.0, 3.0, 4.0]
+
+
+def test_a_large_day_is_written_by_several_tasks(spark, sf001):
+    wh, size = scratch_dir(spark, "test-wh"), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    day = read_table(spark, sf001, "telemetry").withColumn("timestamp", F.expr("timestamp_ntz'2026-03-04 00:00:00'"))
+    spark.conf.set(size, "64k")
+    try:
+        warehouse.overwrite_table(day.drop("ingested_at").repartition(8), wh, "fact_telemetry")
+    finally:
+        spark.conf.unset(size)
+    stored = spark.read.parquet(warehouse.table_location(wh, "fact_telemetry"))
+    assert len(stored.inputFiles()) > 1 and stored.count() == day.count()
