@@ -44,11 +44,12 @@ def sample_per_group(rows: DataFrame, key: str, group: str, size: int) -> DataFr
     """At most ``size`` rows of each group, chosen by a hash of the key, the same ones in every run.
 
     A large group is first thinned to about twice as many rows by their hashes, so that
-    ranking them never gathers a whole group in one task.
+    ranking them never gathers a whole group in one task. For this the groups' sizes are
+    broadcast; groups must be few, as the classes of a label are.
     """
     counts = rows.groupBy(group).agg(F.count("*").alias("_count"))
     drawn = F.pmod(F.xxhash64(key), F.lit(1 << 30)) * F.col("_count") < 2 * size * (1 << 30)
-    rows = rows.join(counts, group).where(drawn).select(rows.columns)
+    rows = rows.join(F.broadcast(counts), group).where(drawn).select(rows.columns)
     order = Window.partitionBy(group).orderBy(F.xxhash64(key), key)
     return rows.withColumn("_nth", F.row_number().over(order)).where(F.col("_nth") <= size).drop("_nth")
 
