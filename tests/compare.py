@@ -8,7 +8,8 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("equipment", "equipment_targets", "telemetry", "downtime", "lab_assays", "power_prices", "feed_lines")
+TABLES = ("equipment", "equipment_targets", "telemetry", "downtime", "lab_assays", "power_prices", "feed_lines",
+          "product_samples")
 
 
 def duckdb_result(tables_dir: str, sql: str) -> pd.DataFrame:
