@@ -7,6 +7,8 @@ stoppage belongs wholly to its start day.  The interval operators use
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,8 +97,8 @@ def valid_intervals(downtime: DataFrame) -> DataFrame:
         F.col("equipment_id").isNotNull() & F.col("end_ts").isNotNull() & (F.col("end_ts") > F.col("start_ts")))
 
 
-def _chain_intervals(intervals: DataFrame, slack_minutes: float) -> DataFrame:
-    """Label each interval with the id of its chain of overlapping intervals.
+def _chain_intervals(intervals: DataFrame, slack_minutes: float, keys: Sequence[str] = ("equipment_id",)) -> DataFrame:
+    """Label each interval with the id of its chain of overlapping intervals of the same ``keys``.
 
     Intervals are sorted by start; a new chain starts when an interval starts
     more than ``slack_minutes`` after the latest end seen so far.  The running
@@ -105,23 +107,29 @@ def _chain_intervals(intervals: DataFrame, slack_minutes: float) -> DataFrame:
     """
     d = intervals.withColumn("_seg", day_of("start_ts"))
     order = ["start_ts", "end_ts"]
-    d = running_total(d, ["equipment_id"], "_seg", order, F.col("end_ts"), "_max_end_before", how="max",
-                      inclusive=False)
+    d = running_total(d, keys, "_seg", order, F.col("end_ts"), "_max_end_before", how="max", inclusive=False)
     reach = F.col("_max_end_before") + F.make_dt_interval(mins=F.lit(0), secs=F.lit(slack_minutes * 60.0))
     new_chain = F.col("_max_end_before").isNull() | (F.col("start_ts") > reach)
-    return running_total(d, ["equipment_id"], "_seg", order, new_chain.cast("long"), "_chain")
+    d = d.withColumn("_new", new_chain.cast("long"))
+    # Of identical intervals, the one that opens the chain comes first again.
+    return running_total(d, keys, "_seg", [*order, F.col("_new").desc()], F.col("_new"), "_chain")
 
 
-def downtime_interval_union(downtime: DataFrame) -> DataFrame:
-    """Per machine, overlapping or touching stoppages merged into outage periods."""
-    c = _chain_intervals(valid_intervals(downtime), 0.0)
-    g = c.groupBy("equipment_id", "_chain").agg(
+def outage_periods(downtime: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Overlapping or touching stoppages of the same ``keys`` (never NULL) merged into periods."""
+    c = _chain_intervals(valid_intervals(downtime), 0.0, keys)
+    g = c.groupBy(*keys, "_chain").agg(
         F.min("start_ts").alias("period_start"), F.max("end_ts").alias("period_end"),
         F.count(F.lit(1)).alias("reports"))
-    return g.select("equipment_id", "period_start", "period_end", "reports",
+    return g.select(*keys, "period_start", "period_end", "reports",
                     minutes_between("period_start", "period_end").alias("minutes"))
 
 
+def downtime_interval_union(downtime: DataFrame) -> DataFrame:
+    """Per machine, overlapping or touching stoppages merged into outage periods."""
+    return outage_periods(downtime, ["equipment_id"])
+
+
 def downtime_incident_groups(downtime: DataFrame, link_minutes: float = 10.0) -> DataFrame:
     """Per machine, chains of stoppages that overlap or follow within ``link_minutes``."""
     c = _chain_intervals(valid_intervals(downtime), link_minutes)

@@ -133,6 +133,30 @@ def _with_thresholds(totals: DataFrame, targets: DataFrame, keep_unmatched: bool
     return joined.withColumn("multiplicity", F.coalesce("multiplicity", F.lit(1)))
 
 
+def with_target_flags(rows: DataFrame) -> DataFrame:
+    """Add whether mean throughput and specific energy meet their thresholds; false if either side is NULL."""
+    return rows.select(
+        "*",
+        F.coalesce(F.col("avg_throughput_tph") >= F.col("min_throughput_tph"), F.lit(False)).alias(
+            "meets_min_throughput"),
+        F.coalesce(F.col("specific_energy_kwhpt") <= F.col("max_specific_energy_kwhpt"), F.lit(False)).alias(
+            "meets_max_specific_energy"),
+    )
+
+
+def _kpi_measures(multiplicity: Column) -> list[Column]:
+    """KPI columns of grouped readings, KPI NULL rules."""
+    tons = F.coalesce(_sql_tons(multiplicity), F.lit(0.0))
+    kwh = F.coalesce(_sql_kwh(multiplicity), F.lit(0.0))
+    return [_utilization().alias("utilization_pct"), tons.alias("total_tonnage_t"), kwh.alias("total_energy_kwh"),
+            ratio(kwh, tons).alias("specific_energy_kwhpt"), ratio("tph_sum", "tph_n").alias("avg_throughput_tph")]
+
+
+def machine_day_kpis(telemetry: DataFrame) -> DataFrame:
+    """The columns of ``daily_kpis`` that need no targets, for every machine-day with readings."""
+    return daily_machine_totals(telemetry).select("day", "equipment_id", *_kpi_measures(F.lit(1)))
+
+
 def daily_kpis(telemetry: DataFrame, targets: DataFrame, day=None) -> DataFrame:
     """Flagship per machine-day KPIs with target compliance, KPI NULL rules.
 
@@ -144,23 +168,11 @@ def daily_kpis(telemetry: DataFrame, targets: DataFrame, day=None) -> DataFrame:
     rows = _with_thresholds(daily_machine_totals(telemetry, day), targets, keep_unmatched=False).where(
         F.col("min_throughput_tph").isNotNull() & F.col("max_specific_energy_kwhpt").isNotNull()
     )
-    tons = F.coalesce(_sql_tons(m), F.lit(0.0))
-    kwh = F.coalesce(_sql_kwh(m), F.lit(0.0))
     out = rows.select(
         "day", "equipment_id", "min_throughput_tph", "max_specific_energy_kwhpt",
-        _utilization().alias("utilization_pct"),
-        tons.alias("total_tonnage_t"),
-        kwh.alias("total_energy_kwh"),
-        ratio(kwh, tons).alias("specific_energy_kwhpt"),
-        ratio("tph_sum", "tph_n").alias("avg_throughput_tph"),
-    )
-    return out.select(
-        "*",
-        F.coalesce(F.col("avg_throughput_tph") >= F.col("min_throughput_tph"), F.lit(False)).alias(
-            "meets_min_throughput"),
-        F.coalesce(F.col("specific_energy_kwhpt") <= F.col("max_specific_energy_kwhpt"), F.lit(False)).alias(
-            "meets_max_specific_energy"),
+        *_kpi_measures(m),
     )
+    return with_target_flags(out)
 
 
 def target_compliance(telemetry: DataFrame, targets: DataFrame, day=None) -> DataFrame:
@@ -178,13 +190,7 @@ def target_compliance(telemetry: DataFrame, targets: DataFrame, day=None) -> Dat
         ratio("tph_sum", "tph_n").alias("avg_throughput_tph"),
         ratio(kwh, tons).alias("specific_energy_kwhpt"),
     )
-    return out.select(
-        "*",
-        F.coalesce(F.col("avg_throughput_tph") >= F.col("min_throughput_tph"), F.lit(False)).alias(
-            "meets_min_throughput"),
-        F.coalesce(F.col("specific_energy_kwhpt") <= F.col("max_specific_energy_kwhpt"), F.lit(False)).alias(
-            "meets_max_specific_energy"),
-    )
+    return with_target_flags(out)
 
 
 def daily_summary(telemetry: DataFrame, day=None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orewatch.operators import downtime as dt
 from orewatch.sources.tables import Tables
 
-_REASON_KEY = "lower(regexp_replace(trim(split_part(reason, ' - ', 1)), '\\s+', ' ', 'g'))"
+NORMALIZED_REASON = "lower(regexp_replace(trim(split_part(reason, ' - ', 1)), '\\s+', ' ', 'g'))"
 
 
 def downtime_events_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def downtime_reason_pareto(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 DOWNTIME_REASON_PARETO_SQL = f"""
-WITH g AS (SELECT {_REASON_KEY} AS reason_key, count(*) AS events, coalesce(sum(duration_min), 0) AS total_min
+WITH g AS (SELECT {NORMALIZED_REASON} AS reason_key, count(*) AS events, coalesce(sum(duration_min), 0) AS total_min
            FROM downtime GROUP BY 1)
 SELECT reason_key, events, total_min,
        CASE WHEN sum(total_min) OVER () = 0 THEN NULL ELSE 100.0 * total_min / sum(total_min) OVER () END AS share_pct,
@@ -72,7 +72,7 @@ def mtbf_mttr(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 MTBF_MTTR_SQL = f"""
-WITH b AS (SELECT * FROM downtime WHERE equipment_id IS NOT NULL AND {_REASON_KEY} = 'breakdown'),
+WITH b AS (SELECT * FROM downtime WHERE equipment_id IS NOT NULL AND {NORMALIZED_REASON} = 'breakdown'),
 s AS (SELECT equipment_id, start_ts, lag(start_ts) OVER (PARTITION BY equipment_id ORDER BY start_ts) AS prev
       FROM (SELECT DISTINCT equipment_id, start_ts FROM b)),
 g AS (SELECT equipment_id, count(*) AS failures,
@@ -115,7 +115,7 @@ def downtime_incident_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 DOWNTIME_INCIDENT_GROUPS_SQL = f"""
 WITH {_VALID}, {_chains(10)}
 SELECT equipment_id, min(start_ts) AS incident_start, max(end_ts) AS incident_end, count(*) AS reports,
-       count(DISTINCT {_REASON_KEY}) AS reasons
+       count(DISTINCT {NORMALIZED_REASON}) AS reasons
 FROM k GROUP BY equipment_id, chain
 """
 

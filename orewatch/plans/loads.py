@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orewatch.operators import kpis, quality
-from orewatch.plans import reports, warehouse
+from orewatch.plans import refresh, reports, warehouse
 from orewatch.schemas import TELEMETRY
 from orewatch.session import scratch_dir
 from orewatch.sources import feeds
@@ -44,6 +44,17 @@ def parse_price_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.parse_price_feed(_feed_lines(spark, tables_dir))
 
 
+def feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.feed_rejects(_feed_lines(spark, tables_dir))
+
+
+def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all landing batches in turn into a new, empty warehouse; its KPI table afterwards."""
+    wh = scratch_dir(spark, "refreshed")
+    refresh.load_new_batches(spark, _feed_lines(spark, tables_dir), wh)
+    return refresh.current_kpis(spark, wh)
+
+
 def load_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every landing feed into a new warehouse; row counts per table."""
     wh = scratch_dir(spark, "warehouse")

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from orewatch.functions import day_of
 from orewatch.operators import quality
 from orewatch.schemas import DATA_QUALITY, FEEDS, TELEMETRY, TELEMETRY_KEY
+from orewatch.session import path_exists
 from orewatch.sources import feeds
 
 AUDIT_TABLE = "data_quality"
@@ -35,13 +36,6 @@ def table_location(warehouse: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/{name}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def _stored_schema(name: str) -> T.StructType:
     schema = TABLE_SCHEMAS[name]
     if name in PARTITIONED:
@@ -52,7 +46,7 @@ def _stored_schema(name: str) -> T.StructType:
 def read_warehouse_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     """A warehouse table with its declared columns (partition column last)."""
     path = table_location(warehouse, name)
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], _stored_schema(name))
     return spark.read.schema(_stored_schema(name)).parquet(path)
 
@@ -61,7 +55,7 @@ def init_tables(spark: SparkSession, warehouse: str, names=None) -> None:
     """Create missing tables empty (all of them by default); existing tables are left alone."""
     for name in names or TABLE_SCHEMAS:
         path = table_location(warehouse, name)
-        if not _exists(spark, path):
+        if not path_exists(spark, path):
             spark.createDataFrame([], _stored_schema(name)).write.mode("ignore").parquet(path)
 
 
@@ -195,7 +189,7 @@ def merge_latest(spark: SparkSession, batch: DataFrame, warehouse: str, name: st
                                               T.StructField("day", T.DateType())])
     batch = batch.select(*UPSERT_COLUMNS).withColumn("day", day_of("timestamp"))
     days = [r["day"] for r in batch.select("day").distinct().collect()]
-    if _exists(spark, path):
+    if path_exists(spark, path):
         current = spark.read.schema(schema).parquet(path)
         known = [d for d in days if d is not None]
         current = current.where(F.col("day").isin(known) | (F.col("day").isNull() if None in days else F.lit(False)))

@@ -84,34 +84,65 @@ def feed_files(feed_lines: DataFrame, feed_name: str) -> DataFrame:
     return feed_lines.where(F.col("file_path").endswith("/" + feed_name))
 
 
+def bound_text(fields: Column, header: Column, name: str) -> Column:
+    """The text of column ``name`` in a line's ``fields``; NULL if it is missing."""
+    pos = F.array_position(header, name).cast("int")
+    return missing_to_null(F.when(pos > 0, F.try_element_at(fields, pos)))
+
+
 def bind_columns(fields: Column, header: Column, schema: T.StructType) -> list[Column]:
     """Typed columns of ``schema`` picked from a line's ``fields`` by the file's ``header`` names."""
-    columns = []
-    for field in schema.fields:
-        pos = F.array_position(header, field.name).cast("int")
-        raw = missing_to_null(F.when(pos > 0, F.try_element_at(fields, pos)))
-        columns.append(_typed(raw, field.dataType).cast(field.dataType).alias(field.name))
-    return columns
+    return [_typed(bound_text(fields, header, field.name), field.dataType).cast(field.dataType).alias(field.name)
+            for field in schema.fields]
 
 
 def header_names(fields: Column) -> Column:
     return F.transform(fields, lambda h: strip_ws(h))
 
 
-def parse_feed(feed_lines: DataFrame, feed_name: str, schema: T.StructType) -> DataFrame:
-    """Typed rows of every ``feed_name`` file: ``file_path, line_no`` and ``schema``'s columns.
+def split_lines(feed_lines: DataFrame) -> DataFrame:
+    """Every non-header line with its ``_fields`` and the ``_header`` names of its file.
 
-    One row per non-header line, repeated lines included.  Each file's header
-    row is joined back onto its lines by ``file_path``.
+    Each file's header row is joined back onto its lines by ``file_path``.
     """
-    lines = feed_files(feed_lines, feed_name).select("file_path", "line_no", clean_line(F.col("line")).alias("_line"))
+    lines = feed_lines.select("file_path", "line_no", clean_line(F.col("line")).alias("_line"))
     headers = lines.where(F.col("line_no") == 1).select(
         "file_path", header_names(split_fields(F.col("_line"))).alias("_header"))
-    data = (lines.where(F.col("line_no") > 1).join(headers, "file_path", "left")
+    return (lines.where(F.col("line_no") > 1).join(headers, "file_path", "left")
             .withColumn("_fields", split_fields(F.col("_line"))))
+
+
+def parse_feed(feed_lines: DataFrame, feed_name: str, schema: T.StructType) -> DataFrame:
+    """Typed rows of every ``feed_name`` file: ``file_path, line_no`` and ``schema``'s columns.
+
+    One row per non-header line, repeated lines included.
+    """
+    data = split_lines(feed_files(feed_lines, feed_name))
     return data.select("file_path", "line_no", *bind_columns(F.col("_fields"), F.col("_header"), schema))
 
 
+def feed_rejects(feed_lines: DataFrame) -> DataFrame:
+    """Every value that is present in a landing file but can't be read as its column's type.
+
+    One row per such field, for all feeds in one scan. With the missing-value texts and missing
+    fields, these rows account for every NULL in the typed columns of the parsed feeds.
+    """
+    fields, header = F.col("_fields"), F.col("_header")
+
+    def rejected(schema: T.StructType) -> Column:
+        cells = []
+        for field in schema.fields:
+            if not isinstance(field.dataType, T.StringType):
+                text = bound_text(fields, header, field.name)
+                unreadable = text.isNotNull() & _typed(text, field.dataType).cast(field.dataType).isNull()
+                cells.append(F.when(unreadable, F.struct(F.lit(field.name).alias("column_name"), text.alias("raw_value"))))
+        return F.filter(F.array(*cells), lambda cell: cell.isNotNull())
+
+    feed = F.substring_index("file_path", "/", -1)
+    cells = F.coalesce(*[F.when(feed == name, rejected(schema)) for name, (_, schema) in FEEDS.items()])
+    return split_lines(feed_lines.where(feed.isin(list(FEEDS)))).select("file_path", "line_no", F.inline(cells))
+
+
 def parse_whole_files(files: DataFrame, schema: T.StructType, path_col: str = "file_path",
                       text_col: str = "value") -> DataFrame:
     """Typed rows from whole-file rows (one row per file holding its full text).

@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orewatch.functions import day_of, hour_start, minutes_between, present, ratio
 from orewatch.operators import kpis, quality, sequences
 from orewatch.schemas import DATA_QUALITY, SAMPLE_HOURS, TELEMETRY, TELEMETRY_INGESTED, TELEMETRY_KEY
+from orewatch.session import path_exists
 from orewatch.sources import feeds
 
 TELEMETRY_COLUMNS = [f.name for f in TELEMETRY_INGESTED.fields]
@@ -122,14 +123,8 @@ def daily_kpi_updates(stream: DataFrame) -> DataFrame:
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    if _exists(spark, path):
+    if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
