@@ -9,6 +9,8 @@ listed writes its folders anew, and none of another batch's rows is ever at risk
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,19 +94,25 @@ def batch_of(path: str) -> Column:
 def load_batch(spark: SparkSession, feed_lines: DataFrame, warehouse: str, batch: str, load: int) -> None:
     """Load the files of one batch; doing it again changes nothing."""
     lines = feed_lines.where(F.col("file_path").startswith(batch) & (batch_of("file_path") == batch))
-    this_batch = F.lit(batch).alias("batch")
-    readings, targets = feeds.parse_telemetry_feed(lines), feeds.parse_targets_feed(lines)
-    keyed = F.col("timestamp").isNotNull() & F.col("equipment_id").isNotNull()
-    complete = readings.where(keyed)
-
-    _write(readings.where(~keyed).select("*", this_batch), warehouse, "quarantined_readings", "batch")
-    _write(targets.where("equipment_id IS NULL").select("*", this_batch), warehouse, "quarantined_targets", "batch")
-    _write(latest(complete.drop("file_path"), TELEMETRY_KEY, "line_no").select("*", day_of("timestamp").alias("day"), this_batch),
-           warehouse, "readings", "day", "batch")
-    _write(latest(targets.where("equipment_id IS NOT NULL").drop("file_path"), ["equipment_id"], "line_no")
-           .select("*", this_batch), warehouse, "targets", "batch")
+    # Each parsed feed serves several tables, whose writes don't depend on each other.
+    readings, targets = feeds.parse_telemetry_feed(lines).persist(), feeds.parse_targets_feed(lines).persist()
+    has_key = F.col("timestamp").isNotNull() & F.col("equipment_id").isNotNull()
+    complete = readings.where(has_key)
     duplicates, out_of_range = quality.telemetry_findings(complete)
-    _write(duplicates.unionByName(out_of_range).select("*", this_batch), warehouse, "findings", "batch")
+    merged = latest(complete.drop("file_path"), TELEMETRY_KEY, "line_no").withColumn("day", day_of("timestamp"))
+    merged_targets = latest(targets.where("equipment_id IS NOT NULL").drop("file_path"), ["equipment_id"], "line_no")
+    outputs = [(merged, "readings", "day", "batch"), (merged_targets, "targets", "batch"),
+               (duplicates.unionByName(out_of_range), "findings", "batch"),
+               (readings.where(~has_key), "quarantined_readings", "batch"),
+               (targets.where("equipment_id IS NULL"), "quarantined_targets", "batch")]
+    try:
+        with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+            for done in [pool.submit(_write, rows.withColumn("batch", F.lit(batch)), warehouse, *table)
+                         for rows, *table in outputs]:
+                done.result()
+    finally:
+        readings.unpersist()
+        targets.unpersist()
     _write(refreshed_kpis(spark, warehouse, batch).withColumn("load", F.lit(load).cast("long")), warehouse, "kpis", "load")
     spark.createDataFrame([(load, batch)], LOADS).write.mode("append").parquet(table_location(warehouse, "loads"))
 
