@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orewatch.functions import day_of, present, reason_key
 from orewatch.operators import kpis, quality
+from orewatch.session import written
 
 RISK_FEATURES = ["readings", "utilization_pct", "avg_tph", "avg_kw", "sd_kw", "avg_temp", "max_temp",
                  "avg_pressure", "out_of_range", "stoppages_today"]
@@ -21,12 +22,11 @@ def machine_day_features(telemetry: DataFrame, downtime: DataFrame) -> DataFrame
         F.avg("tph").alias("avg_tph"), F.avg("kw").alias("avg_kw"), F.stddev_samp("kw").alias("sd_kw"),
         F.avg(present("temperature_c")).alias("avg_temp"), F.max(present("temperature_c")).alias("max_temp"),
         F.avg(present("pressure_kpa")).alias("avg_pressure"),
+        F.sum(quality.broken_rules(m)).cast("double").alias("out_of_range"),
     )
-    bad = quality.range_violations(telemetry).groupBy(day_of("timestamp").alias("day"), "equipment_id").agg(
-        F.count(F.lit(1)).cast("double").alias("out_of_range"))
     stops = downtime.where(F.col("equipment_id").isNotNull()).groupBy(
         day_of("start_ts").alias("day"), "equipment_id").agg(F.count(F.lit(1)).cast("double").alias("stoppages_today"))
-    return g.join(bad, ["day", "equipment_id"], "left").join(stops, ["day", "equipment_id"], "left")
+    return g.join(stops, ["day", "equipment_id"], "left")
 
 
 def breakdown_labels(downtime: DataFrame, failure_reason: str = "breakdown") -> DataFrame:
@@ -53,6 +53,7 @@ def breakdown_risk(telemetry: DataFrame, downtime: DataFrame, train_fraction: fl
     from pyspark.ml.functions import vector_to_array
 
     feats = machine_day_features(telemetry, downtime).join(breakdown_labels(downtime), ["day", "equipment_id"], "left")
+    feats = written(feats, "machine-days")
     filled = []
     for c in RISK_FEATURES:
         feats = feats.withColumn(f"{c}_missing", F.col(c).isNull().cast("double")).withColumn(

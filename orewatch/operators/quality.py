@@ -34,6 +34,12 @@ def _breaks(df: DataFrame, column: str, lo: float, hi: float) -> Column:
     return (c < lo) | (c > hi)
 
 
+def broken_rules(df: DataFrame, rules: Mapping[str, tuple[float, float]] = DEFAULT_RANGE_RULES) -> Column:
+    """How many of the range rules a row breaks."""
+    return sum((F.coalesce(_breaks(df, c, float(lo), float(hi)).cast("int"), F.lit(0)) for c, (lo, hi) in rules.items()),
+               F.lit(0))
+
+
 def range_violations(df: DataFrame, rules: Mapping[str, tuple[float, float]] = DEFAULT_RANGE_RULES) -> DataFrame:
     """One row per (input row, broken rule): the row plus ``_col``, ``_lo`` and ``_hi``.
 

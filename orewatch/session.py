@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 # Settings for a large cluster: partitions sized by bytes rather than counts, skewed shuffle
@@ -82,3 +82,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever storage the path names."""
     location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location)
+
+
+def written(frame: DataFrame, label: str) -> DataFrame:
+    """The same rows, written to the shared scratch folder and read back.
+
+    They are computed once, survive the loss of executors, and have a size that Spark knows
+    when it plans joins: a small table is broadcast, a large one isn't.
+    """
+    folder = scratch_dir(frame.sparkSession, label)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
