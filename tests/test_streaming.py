@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from orewatch.operators import kpis, quality, sequences
@@ -112,3 +113,26 @@ def test_late_stop_removes_the_only_session(spark):
     glob = _arrive(spark, root, rows, parts=2)
     st.run_to_end(lambda: st.start_run_sessions(spark, _stream(spark, glob), f"{root}/store", f"{root}/sessions", f"{root}/c1"))
     assert st.read_sessions(spark, f"{root}/sessions").count() == 0
+
+
+def test_a_stream_stopped_between_batches_goes_on(spark, monkeypatch):
+    rows = _made_up_readings()
+    root = scratch_dir(spark, "test-stream")
+    glob = _arrive(spark, root, rows)
+    start = lambda: st.start_daily_kpis(spark, _stream(spark, glob), f"{root}/kpis", f"{root}/ckpt")
+    replace, calls = st.replace_keys, []
+
+    def stopping(*args):
+        replace(*args)
+        calls.append(1)
+        if len(calls) == 2:
+            raise RuntimeError("stopped after writing, before the batch was marked as done")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(st, "replace_keys", stopping)
+        with pytest.raises(Exception, match="stopped after writing"):
+            st.run_to_end(start)
+    st.run_to_end(start)
+    got = st.read_sink(spark, f"{root}/kpis", st.KPI_SCHEMA).select("day", "equipment_id", "readings")
+    whole = kpis.daily_machine_totals(spark.createDataFrame(rows, TELEMETRY_INGESTED))
+    _same(got, whole.select("day", "equipment_id", F.col("rows").alias("readings")))
