@@ -6,11 +6,13 @@ check digit, a date another date. The permutation has no collisions, so equal va
 equal and different ones different, in and across documents. E-mail addresses get a keyed name at
 ``example.com``, since their format has no bound to permute within.
 
-Everything is a column expression; texts are rewritten where they lie, without a shuffle.
+Everything is a column expression; texts are rewritten where they lie, without a shuffle. One
+pass finds values of all kinds, so none is taken for a part of another or replaced twice.
 
 Nulls and edge cases: a null text stays null with no replacements. Numbers that fail
 their check (a wrong check digit, an impossible date) are left as they are. Digits stick to the
-layout of the original, with its spaces, brackets and dashes.
+layout of the original, with its spaces, brackets and dashes. A column named ``replaced`` is overwritten;
+all others are kept.
 """
 
 from __future__ import annotations
@@ -23,12 +25,17 @@ from orewatch.llm.tables import read
 ROUNDS = 6
 FIRST_DAY, DAYS = "1900-01-01", (256, 285)  # dates from here on for 256 x 285 days are permuted
 
-EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-IP = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
-DATE = r"(?<!\d)(?:19|20)\d\d-\d\d-\d\d(?!\d)"
-CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
-PHONE = r"(?<![\d+])\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,3}(?!\d)"
-KINDS = {"email": EMAIL, "ip": IP, "date": DATE, "card": CARD, "phone": PHONE}
+NAME = "[A-Za-z0-9._%+-]"
+PATTERNS = {
+    "email": rf"(?<!{NAME}){NAME}++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
+    "date": r"(?<!\d)(?:19|20)\d\d-\d\d-\d\d(?!\d)",
+    "card": r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)",
+    # First numbers of country 1, which all have ten digits, then those of any other.
+    "phone": r"(?<![\d+])\+(?:1[ -]?(?:\(\d{3}\)|\d{3})[ -]?\d{3}[ -]?\d{4}"
+             r"|\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,3})(?!\.?\d)",
+}
+ANY = "|".join(PATTERNS.values())
 
 
 def permute(left: Column, right: Column, left_size: Column, right_size: Column, key: str) -> tuple[Column, Column]:
@@ -93,31 +100,38 @@ def pseudonym(kind: str, value: Column, key: str) -> Column:
         new = permute_digits(payload, key)
         changed = F.transform(F.array(new), lambda p: _lay_out(value, F.concat(p, check_digit(p))))[0]
         return F.when(check_digit(payload) == F.substring(digits, -1, 1), changed)
-    country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ (-])", 0)
+    country = F.regexp_extract(value, r"^\+(?:1|\d{1,3}(?=[ (-]))", 0)
     number = F.substring(value, F.length(country) + 1, F.length(value))
     new = permute_digits(F.regexp_replace(number, r"\D", ""), key)
     return F.concat(country, F.transform(F.array(new), lambda p: _lay_out(number, p))[0])
 
 
+def kind_of(value: Column) -> Column:
+    """Which of the patterns a match of ``ANY`` belongs to."""
+    return (F.when(value.contains("@"), "email").when(value.startswith("+"), "phone").when(value.contains("."), "ip")
+            .when(F.length(value) == 10, "date").otherwise("card"))
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """The documents with ``text`` rewritten, and ``replaced``: how many values of each kind were."""
-    def replaced(kind: str):
-        return lambda value: F.struct(value.alias("old"), pseudonym(kind, value, key).alias("new"))
-    result, counts = docs, []
-    for kind, pattern in KINDS.items():
-        found = F.transform(F.regexp_extract_all("text", F.lit(pattern), F.lit(0)), replaced(kind))
-        has = F.col("text").rlike(pattern)
-        result = result.withColumn("_found", F.when(has, found))
-        # Text between the values, each followed by its value's pseudonym; the last has none.
-        joined = F.array_join(F.zip_with(F.split("text", pattern), "_found", lambda gap, value: F.concat(
-            gap, F.coalesce(value.new, value.old, F.lit("")))), "")
-        result = (result.withColumn(f"_{kind}", F.coalesce(F.size(F.filter("_found", lambda v: v.new.isNotNull())), F.lit(0)))
-                  .withColumn("text", F.when(F.col("_found").isNotNull(), joined).otherwise(F.col("text"))).drop("_found"))
-        counts.append(F.greatest(F.col(f"_{kind}"), F.lit(0)).cast("long").alias(kind))
-    return result.withColumn("replaced", F.struct(*counts)).drop(*[f"_{kind}" for kind in KINDS])
+    def replacement(value: Column) -> Column:
+        kind, new = kind_of(value), F.lit(None).cast("string")
+        for name in PATTERNS:
+            new = F.when(kind == name, pseudonym(name, value, key)).otherwise(new)
+        return F.struct(kind.alias("kind"), value.alias("old"), new.alias("new"))
+
+    found = F.transform(F.regexp_extract_all("text", F.lit(ANY), F.lit(0)), replacement)
+    # Text between the values, each followed by its value's pseudonym; the last has none.
+    joined = F.array_join(F.zip_with(F.split("text", ANY), "replaced", lambda gap, value: F.concat(
+        gap, F.coalesce(value.new, value.old, F.lit("")))), "")
+    count = lambda kind: F.coalesce(F.array_size(F.filter(
+        "replaced", lambda v: (v.kind == kind) & v.new.isNotNull())), F.lit(0)).cast("long").alias(kind)
+    return (docs.withColumn("replaced", F.when(F.col("text").rlike(ANY), found))
+            .withColumn("text", F.when(F.col("replaced").isNotNull(), joined).otherwise(F.col("text")))
+            .withColumn("replaced", F.struct(*map(count, PATTERNS))))
 
 
 def pseudonymized_documents(spark: SparkSession, tables_dir: str, key: str = "orewatch") -> DataFrame:
     """Every document's text with pseudonyms, and the number of values replaced by kind. Pass a secret key in production."""
     found = replace_personal_data(read(spark, tables_dir, "documents").select("doc_id", "text"), key)
-    return found.select("doc_id", "text", *[F.col(f"replaced.{kind}").alias(f"n_{kind}") for kind in KINDS])
+    return found.select("doc_id", "text", *[F.col(f"replaced.{kind}").alias(f"n_{kind}") for kind in PATTERNS])

@@ -15,7 +15,8 @@ which bounds the share of ordinary strings among those reported.
 Everything is a column expression; a text is scanned where it lies, without a shuffle.
 
 Nulls and edge cases: a null text is empty and gives zero counts and empty lists.
-Positions are code points, the end exclusive. Repeated rows are scanned each.
+Positions are code points, the end exclusive. Repeated rows are scanned each. A column named
+``secrets`` is overwritten; all others are kept.
 """
 
 from __future__ import annotations
@@ -112,10 +113,10 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         F.transform(F.filter(matches(text, ASSIGN, 1), lambda m: F.length(m.group) >= 8), span(0)),
         F.transform(matches(text, ACCESS), span(1)), F.transform(matches(text, HEX), span(2)))
     random = F.when(text.rlike(CANDIDATE), F.transform(random_strings(text), span(3)))
-    scanned = docs.withColumn("_known", known).withColumn("_random", random)
-    apart = F.filter("_random", lambda r: ~F.exists("_known", lambda k: (k.start < r.stop) & (r.start < k.stop)))
-    return (scanned.withColumn("secrets", F.array_sort(F.concat("_known", F.coalesce(
-        apart, F.array().cast("array<struct<start:int,kind:int,stop:int>>"))))).drop("_known", "_random"))
+    scanned = docs.withColumn("secrets", F.struct(known.alias("known"), random.alias("random")))
+    apart = F.filter("secrets.random", lambda r: ~F.exists("secrets.known", lambda k: (k.start < r.stop) & (r.start < k.stop)))
+    return scanned.withColumn("secrets", F.array_sort(F.concat("secrets.known", F.coalesce(
+        apart, F.array().cast("array<struct<start:int,kind:int,stop:int>>")))))
 
 
 def mask_secrets(text: Column, secrets: Column) -> Column:

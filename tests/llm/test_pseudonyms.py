@@ -41,3 +41,16 @@ def test_values_keep_format_and_links(spark):
     assert "und.34" not in text and "300.1.1.1" in text and text.endswith("order 123456")
     other = replace_personal_data(docs, "other key").where("doc_id = 2").first().text
     assert other != got[2].text
+
+
+def test_neighbouring_values_stay_apart_and_linked(spark):
+    phone, ip, card = "+1 (826) 555-4081", "190.137.223.204", "4111111111111111"
+    texts = [phone, ip, card, "2020-05-01", "2020-06-01", f"{phone} {ip} {card} {card} 2020-05-01 2020-06-01 +1 826 555 4081 12",
+             "a" * 300_000, f"key = {'ab' * 10}4111111111111111"]
+    docs = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(texts)], "doc_id long, text string, _found string")
+    rows = replace_personal_data(docs, "key").orderBy("doc_id").collect()
+    new = [r.text for r in rows]
+    spaced = "+" + " ".join(re.findall(r"\d+", new[0]))  # the first number in the last one's layout
+    assert new[5] == " ".join([new[0], new[1], new[2], new[2], new[3], new[4], spaced, "12"])
+    assert rows[5].replaced.asDict() == {"email": 0, "ip": 1, "date": 2, "card": 2, "phone": 2}
+    assert new[6:] == texts[6:] and {r._found for r in rows} == {"kept"}
