@@ -15,6 +15,7 @@ Two sink styles keep results exact under restarts:
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -296,14 +297,10 @@ SESSION_SCHEMA = T.StructType([
     T.StructField("session_end", T.TimestampNTZType()),
     T.StructField("readings", T.LongType()),
     T.StructField("duration_min", T.DoubleType()),
-    T.StructField("machine_bucket", T.IntegerType()),
+    T.StructField("day", T.DateType()),
 ])
 
 
-def machine_bucket(col: str = "equipment_id", buckets: int = 64):
-    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
-
-
 def affected_ranges(batch: DataFrame, sessions: DataFrame, gap_minutes: float) -> DataFrame:
     """Per machine in ``batch``, the time range whose sessions the new readings can change.
 
@@ -323,38 +320,41 @@ def affected_ranges(batch: DataFrame, sessions: DataFrame, gap_minutes: float) -
 
 
 def start_run_sessions(spark: SparkSession, stream: DataFrame, store: str, sessions: str, checkpoint: str,
-                       gap_minutes: float = 15.0, buckets: int = 64,
-                       available_now: bool = True) -> StreamingQuery:
+                       gap_minutes: float = 15.0, available_now: bool = True) -> StreamingQuery:
     """Keep running sessions current as readings arrive out of order and late.
 
     Each micro-batch is stored idempotently, then only the affected time range
     of each touched machine is recomputed from the stored readings (pruned to
     the days of the ranges), and the sessions intersecting those ranges are
-    replaced.  The session table is laid out by machine hash bucket, and only
-    touched buckets are rewritten.
+    replaced.  The session table is laid out by the day a session starts, and only
+    days on which a session came, went or changed are rewritten.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         store_batch(batch, store, batch_id)
-        touched = [r[0] for r in batch.select(machine_bucket("equipment_id", buckets)).distinct().collect()]
-        current = _read_or_empty(spark, sessions, SESSION_SCHEMA).where(F.col("machine_bucket").isin(touched) & F.col("session_start").isNotNull())
-        ranges = affected_ranges(batch, current, gap_minutes).checkpoint(eager=True)
-        bounds = ranges.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
-        if bounds["lo"] is None:
+        span = batch.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
+        if span["lo"] is None:
             return
+        gap = dt.timedelta(minutes=gap_minutes)
+        current = read_sessions(spark, sessions)
+        near = current.where((F.col("session_end") >= F.lit(span["lo"] - gap).cast("timestamp_ntz"))
+                             & (F.col("day") <= F.lit((span["hi"] + gap).date())))
+        ranges = affected_ranges(batch, near, gap_minutes).checkpoint(eager=True)
+        bounds = ranges.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
         stored = _read_or_empty(spark, store, STORE_SCHEMA).where(
-            F.col("day").between(F.lit(bounds["lo"].date().isoformat()).cast("date"),
-                                 F.lit(bounds["hi"].date().isoformat()).cast("date")))
+            F.col("day").between(F.lit(bounds["lo"].date()), F.lit(bounds["hi"].date())))
         in_range = stored.drop("day", "batch_id").join(ranges, "equipment_id").where(
             F.col("timestamp").between(F.col("lo"), F.col("hi"))).drop("lo", "hi")
-        fresh = sequences.run_sessions(in_range, gap_minutes).withColumn(
-            "machine_bucket", machine_bucket("equipment_id", buckets))
-        keep = current.join(ranges, "equipment_id", "left").where(
-            F.col("lo").isNull() | (F.col("session_end") < F.col("lo")) | (F.col("session_start") > F.col("hi")))
-        # A row without a session in each touched bucket, so that one left without sessions is replaced too.
-        marks = spark.createDataFrame([(None, None, None, None, None, b) for b in touched], SESSION_SCHEMA)
+        fresh = (sequences.run_sessions(in_range, gap_minutes).withColumn("day", day_of("session_start"))
+                 .checkpoint(eager=True))
+        outside = F.col("lo").isNull() | (F.col("session_end") < F.col("lo")) | (F.col("session_start") > F.col("hi"))
+        replaced = near.join(ranges, "equipment_id").where(~outside)
+        days = [r["day"] for r in fresh.select("day").unionByName(replaced.select("day")).distinct().collect()]
+        keep = current.where(F.col("day").isin(days)).join(ranges, "equipment_id", "left").where(outside)
+        # A row without a session for each of these days, so that one left without sessions is replaced too.
+        marks = spark.createDataFrame([(None, None, None, None, None, day) for day in days], SESSION_SCHEMA)
         result = keep.select(*SESSION_SCHEMA.fieldNames()).unionByName(fresh).unionByName(marks).checkpoint(eager=True)
-        (result.repartition("machine_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("machine_bucket").parquet(sessions))
+        (result.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day").parquet(sessions))
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_held(write))
     return _trigger(writer, available_now).start()

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from orewatch.plans import downtime, kpis, quality, sequences, stats
 
 
@@ -35,9 +33,8 @@ def test_range_rules_scan_telemetry_once(spark, sf0001):
 
 def test_kpis_aggregate_before_joining_targets(spark, sf0001):
     plan = _plan(kpis.daily_kpis(spark, sf0001))
-    assert plan.index("HashAggregate") < len(plan)
-    assert "partial_count" in plan or "partial_sum" in plan
-    assert os.path.basename(sf0001) == "sf0.001"
+    depth = lambda word: next(len(line) - len(line.lstrip(" :+-")) for line in plan.splitlines() if word in line)
+    assert depth("Join") < depth("partial_")  # what is deeper in the tree runs first
 
 
 def test_day_filter_prunes_warehouse_partitions(spark, sf0001):

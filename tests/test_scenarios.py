@@ -195,13 +195,22 @@ def test_downtime_belongs_to_start_day_but_calendar_split_apportions(spark):
 
 def test_downtime_null_rules(spark):
     d = R.downtime(spark, [
-        ("CR-01", "2025-08-01T06:00:00", "2025-08-01T06:30:00", None, "Maintenance"),
-        (None, "2025-08-01T07:00:00", "2025-08-01T07:30:00", 30.0, "Breakdown"),
+        ("FL-11", "2026-03-04T14:20:00", "2026-03-04T15:00:00", None, "Blocked Chute"),
+        (None, "2026-03-04T02:00:00", "2026-03-04T02:12:00", 12.0, "Power Outage"),
+        (None, "2026-03-04T09:00:00", "2026-03-04T09:05:00", None, "Power Outage"),
     ])
     s = _one(dt_ops.daily_downtime_summary(d))
-    assert (s["equipment_id"], s["events"], s["total_downtime_min"]) == ("CR-01", 1, 0.0)
+    assert (s["equipment_id"], s["events"], s["total_downtime_min"]) == ("FL-11", 1, 0.0)
     roll = {r["equipment_id"]: r for r in dt_ops.downtime_rollup(d).collect()}
-    assert roll["CR-01"]["total_downtime_min"] is None and roll[None]["total_downtime_min"] == 30.0
+    assert roll["FL-11"]["total_downtime_min"] is None and roll[None]["total_downtime_min"] == 12.0
+
+
+def test_availability_counts_overlapping_reports_once_and_splits_at_midnight(spark):
+    d = R.downtime(spark, [("A", "2026-03-04T18:00:00", "2026-03-05T06:00:00", 720.0, "Breakdown"),
+                           ("A", "2026-03-04T21:00:00", "2026-03-05T12:00:00", 900.0, "Maintenance")])
+    tel = R.telemetry(spark, [("2026-03-04T10:00:00", "A", 1.0, 1.0, 1), ("2026-03-06T10:00:00", "A", 1.0, 1.0, 1)])
+    got = {r["day"].day: (r["outage_min"], r["availability_pct"]) for r in dt_ops.machine_availability(tel, d).collect()}
+    assert got == {4: (360.0, 75.0), 5: (720.0, 50.0), 6: (0.0, 100.0)}
 
 
 def test_interval_union_and_incidents(spark):

@@ -99,7 +99,7 @@ def test_hourly_windows_and_sessions(spark):
     batch = spark.createDataFrame(rows, TELEMETRY_INGESTED)
     st.run_to_end(lambda: st.start_run_sessions(spark, _stream(spark, glob), f"{root}/store", f"{root}/sessions",
                                                 f"{root}/c1"))
-    _same(st.read_sessions(spark, f"{root}/sessions").drop("machine_bucket"), sequences.run_sessions(batch))
+    _same(st.read_sessions(spark, f"{root}/sessions").drop("day"), sequences.run_sessions(batch))
     st.run_to_end(lambda: st.start_hourly_energy(spark, _stream(spark, glob), f"{root}/hourly", f"{root}/c2"))
     hourly = st.read_sink(spark, f"{root}/hourly", st.HOURLY_SCHEMA)
     on_time = batch.where(F.col("ingested_at") <= F.col("timestamp") + F.expr("INTERVAL 6 HOURS"))
