@@ -17,10 +17,9 @@ together through small per-segment summary tables:
   fixed-size row window run on bounded chunks with a small overlap.
 
 Each summary table holds one row per (machine, segment), so the only windows
-partitioned by machine alone run over those summaries.  Inputs are
-hash-partitioned once by (machine, segment); the per-timestamp aggregates,
-the segment windows and the segment summaries all reuse that partitioning,
-so the readings cross the network once.
+partitioned by machine alone run over those summaries.  The rolling results sum
+readings up for their summaries before these cross the network, so that only the
+segment windows shuffle whole readings.
 """
 
 from __future__ import annotations
@@ -188,8 +187,7 @@ def rolling_series(telemetry: DataFrame, rows: int = ROLLING_ROWS, chunk_rows: i
     Windows restart each day per machine; ties on timestamp are ordered by
     throughput, power and status, NULLs first.
     """
-    base = _series_input(telemetry).repartition("equipment_id", "day", "_seg")
-    numbered = ordinal(base, ["equipment_id", "day"], "_seg", series_order())
+    numbered = ordinal(_series_input(telemetry), ["equipment_id", "day"], "_seg", series_order())
     aggs = {
         "_kwh_sum": F.sum("kwh"), "_tons_sum": F.sum("tons"),
         "_kwh_n": F.count("kwh"), "_tons_n": F.count("tons"),
@@ -248,7 +246,7 @@ def rolling_24h_utilization(telemetry: DataFrame, hours: int = 24) -> DataFrame:
             F.struct(shifted.alias("pos"), F.lit(1).alias("kind"), F.lit(0).cast("long").alias("dn"),
                      F.lit(0).cast("long").alias("dr")),
         )),
-    ).withColumn("_seg", hour_start("pos")).repartition("equipment_id", "_seg")
+    ).withColumn("_seg", hour_start("pos"))
     c = running_totals(points, ["equipment_id"], "_seg", ["pos"], {"cn": F.col("dn"), "cr": F.col("dr")},
                        peers=True)
     per_key = c.groupBy("equipment_id", "key_ts").agg(
