@@ -3,9 +3,12 @@
 Words are counted over all training documents. The most frequent ones, dealt into classes by
 rank, are the model's vocabulary; a word is predicted as its class, then as a member of it. All
 other words share one entry, and are told apart by their counts, so every word has a
-probability. The network is trained in numpy by backpropagation through windows of a few words on
-at most ``SAMPLE`` documents; its state is carried from window to window, in training and in
-scoring, so a document is scored as one sequence, whatever its length.
+probability. The network is trained in numpy by backpropagation through windows of a few words; its
+state is carried from window to window, in training and in scoring, so a document is scored as one
+sequence, whatever its length.
+
+Every training document is learned from once. They are dealt into a few rounds of growing size; in each,
+all partitions train side by side from the same weights, and the mean of theirs starts the next.
 
 Scoring runs in Arrow batches, many documents at a time. Counts of frequent words travel with the
 model (at most ``FREQUENT`` of them); those of rarer words are joined by word.
@@ -16,23 +19,27 @@ each. Without training documents, the base score is 0 and the model gives every
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orewatch.llm.tables import ascii_lower, id_bucket, materialize, read
 
 END = ""  # no word is empty
-SAMPLE = 1500
+ROUNDS = [1, 4, 16]  # ends of the rounds, in sixteenths of the training documents
+PIECE = 1024  # weights averaged at once
 FREQUENT = 1 << 17
 UNITS = 16
 CLASSES = 32
 MEMBERS = 32  # of each class
 WINDOW = 16
-STREAMS = 64
+STREAMS = 512
+LENGTH = 1 << 12  # words of a stream, fewer in small chunks
 STEP = 1 << 15  # words scored at once
 
 
@@ -58,9 +65,19 @@ class GatedModel:
                   "member": 0 * small(CLASSES, units, MEMBERS), "member_bias": share.astype(np.float32)}
         self.units = units
 
+    def weights(self) -> np.ndarray:
+        return np.concatenate([value.ravel() for value in self.p.values()])
+
+    def with_weights(self, weights: np.ndarray) -> GatedModel:
+        """A model of the same shape with its own copy of the weights."""
+        model, parts = copy(self), np.split(weights.astype(np.float32), np.cumsum([value.size for value in self.p.values()])[:-1])
+        model.p = {name: part.reshape(value.shape) for (name, value), part in zip(self.p.items(), parts)}
+        return model
+
     def step(self, words: np.ndarray, state: np.ndarray) -> tuple:
-        """The next state, and what backpropagation needs."""
+        """The next state, and what backpropagation needs. An end token clears the state it meets."""
         h = self.units
+        state = state * (words > 0)[:, None]
         given = self.p["input"][words] + self.p["gates"]
         recurrent = state @ self.p["state"]
         gates = _sigmoid(given[:, :2 * h] + recurrent[:, :2 * h])
@@ -97,7 +114,7 @@ class GatedModel:
             state, kept = self.step(words, state)
             steps.append(kept)
             states.append(state)
-        slopes = {name: np.zeros_like(value) for name, value in self.p.items()}
+        slopes, inputs = {name: np.zeros_like(value) for name, value in self.p.items()}, []
         back = np.zeros((*live.shape, h), np.float32)
         back[live] = self.log_probability(np.stack(states)[live], wanted[live], slopes)[1]
         later = np.zeros_like(state)
@@ -108,36 +125,36 @@ class GatedModel:
             d_reset = d_fresh * recurrent * reset * (1 - reset)
             d_given = np.concatenate([d_keep, d_reset, d_fresh], 1)
             d_state = np.concatenate([d_keep, d_reset, d_fresh * reset], 1)
-            np.add.at(slopes["input"], words, d_given)
+            inputs.append(d_given)
             slopes["gates"] += d_given.sum(0)
             slopes["state"] += before.T @ d_state
-            later = later * keep + d_state @ self.p["state"].T
+            later = (later * keep + d_state @ self.p["state"].T) * (words > 0)[:, None]
+        words, inputs = given[::-1].ravel(), np.concatenate(inputs)
+        order = np.argsort(words, kind="stable")
+        firsts = np.flatnonzero(np.diff(words[order], prepend=-1))
+        slopes["input"][words[order][firsts]] = np.add.reduceat(inputs[order], firsts)
         return state, {name: value / max(live.sum(), 1) for name, value in slopes.items()}
 
-    def fit(self, documents: list[np.ndarray], passes: int = 2, rate: float = 0.01) -> GatedModel:
-        """Train on documents given as word numbers, each ended by the end token (number 0)."""
+    def fit(self, chunks: Iterable[np.ndarray], rate: float = 0.01) -> GatedModel:
+        """Train in one pass on chunks of documents given as word numbers, each document ended by the end token (number 0)."""
         mean = {name: np.zeros_like(value) for name, value in self.p.items()}
         square, count = {name: np.zeros_like(value) for name, value in self.p.items()}, 0
-        documents = sorted(documents, key=len)
-        for turn in range(passes):
-            for batch in np.random.default_rng(turn).permutation(range(0, len(documents), STREAMS)):
-                chosen = documents[batch:batch + STREAMS]
-                longest = max(map(len, chosen))
-                wanted = np.zeros((longest, len(chosen)), int)
-                live = np.zeros(wanted.shape, bool)
-                for i, words in enumerate(chosen):
-                    wanted[:len(words), i], live[:len(words), i] = words, True
-                given = np.concatenate([np.zeros((1, len(chosen)), int), wanted[:-1]])
-                state = np.zeros((len(chosen), self.units), np.float32)
-                for first in range(0, longest, WINDOW):
-                    part = slice(first, first + WINDOW)
-                    state, slopes = self._window(given[part], wanted[part], live[part], state)
-                    count += 1
-                    for name, slope in slopes.items():
-                        mean[name] += 0.1 * (slope - mean[name])
-                        square[name] += 0.01 * (slope ** 2 - square[name])
-                        self.p[name] -= rate / (1 + turn) * (mean[name] / (1 - 0.9 ** count)) / (
-                            np.sqrt(square[name] / (1 - 0.99 ** count)) + 1e-6)
+        for words in chunks:
+            # Equal parts of the chunk are read side by side.
+            streams = min(STREAMS, -(-len(words) // LENGTH))
+            steps = -(-len(words) // streams)
+            flat = np.pad(words.astype(int), (1, streams * steps - len(words)))
+            given, wanted = (part.reshape(streams, steps).T for part in (flat[:-1], flat[1:]))
+            live = (np.arange(streams * steps) < len(words)).reshape(streams, steps).T
+            state = np.zeros((streams, self.units), np.float32)
+            for first in range(0, steps, WINDOW):
+                part = slice(first, first + WINDOW)
+                state, slopes = self._window(given[part], wanted[part], live[part], state)
+                count += 1
+                for name, slope in slopes.items():
+                    mean[name] += 0.1 * (slope - mean[name])
+                    square[name] += 0.01 * (slope ** 2 - square[name])
+                    self.p[name] -= rate * (mean[name] / (1 - 0.9 ** count)) / (np.sqrt(square[name] / (1 - 0.99 ** count)) + 1e-6)
         return self
 
     def score(self, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -211,18 +228,47 @@ class Scorer:
         return np.where(places < self.inside, places, 1)
 
 
-def train(docs: DataFrame, counts: DataFrame, total: int, distinct: int) -> Scorer:
-    scorer = Scorer(*_frequent(counts), total, distinct)
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
-    shared = docs.sparkSession.sparkContext.broadcast(scorer)
+def _trained(docs: DataFrame, shared: Broadcast[Scorer], weights: np.ndarray) -> np.ndarray:
+    """The mean of the weights after training on each partition, by its number of words."""
+    start = docs.sparkSession.sparkContext.broadcast(weights)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer, sizes = shared.value, []
+
+        def chunks() -> Iterator[np.ndarray]:
+            for batch in batches:
+                if batch.num_rows:
+                    words = np.concatenate([scorer.inputs(scorer.numbers(text.as_py())[0]).astype(np.int16) for text in batch.column(0)])
+                    sizes.append(len(words))
+                    yield words
+        learned = scorer.model.with_weights(start.value).fit(chunks()).weights()
+        if sizes:
+            pieces = [learned[i:i + PIECE].tobytes() for i in range(0, len(learned), PIECE)]
+            yield pa.RecordBatch.from_pydict({"piece": pa.array(range(len(pieces)), pa.int32()), "words": [float(sum(sizes))] * len(pieces),
+                                              "weights": pieces})
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, list] = {}
         for batch in batches:
-            words = [shared.value.inputs(shared.value.numbers(t.as_py())[0]).astype(np.int16).tobytes() for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.binary())], names=["doc_id", "words"])
-    table = texts.mapInArrow(run, "doc_id long, words binary").toArrow().sort_by("doc_id")
-    scorer.model.fit([np.frombuffer(words, np.int16).astype(int) for words in table["words"].to_pylist()])
+            for piece, words, values in zip(*[column.to_pylist() for column in batch.columns]):
+                total = totals.setdefault(piece, [0.0, 0.0])
+                total[0] += words
+                total[1] = total[1] + words * np.frombuffer(values, np.float32).astype(float)
+        yield pa.RecordBatch.from_pydict({"piece": pa.array(totals, pa.int32()), "weights": pa.array(
+            [(values / words).astype(np.float32).tobytes() for words, values in totals.values()], pa.binary())})
+
+    parts = docs.select("text").mapInArrow(learn, "piece int, words double, weights binary")
+    means = parts.repartition(8, "piece").mapInArrow(average, "piece int, weights binary").toArrow().sort_by("piece")
+    return np.frombuffer(b"".join(means["weights"].to_pylist()), np.float32) if means.num_rows else weights
+
+
+def train(docs: DataFrame, counts: DataFrame, total: int, distinct: int) -> Scorer:
+    scorer = Scorer(*_frequent(counts), total, distinct)
+    shared, weights = docs.sparkSession.sparkContext.broadcast(scorer), scorer.model.weights()
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS[-1]))
+    for first, end in zip([0, *ROUNDS], ROUNDS):
+        weights = _trained(docs.where((place >= first) & (place < end)), shared, weights)
+    scorer.model = scorer.model.with_weights(weights)
     return scorer
 
 

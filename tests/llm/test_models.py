@@ -69,6 +69,15 @@ def test_likelihood_of_odd_rows(spark):
     assert gated_lm.score_documents(odd_rows(spark).limit(0), F.lit(True)).count() == 0
 
 
+def test_likelihood_learns_from_all_documents(spark):
+    """Made-up texts: the words alternate only in documents that come late in the order of their ids' hashes."""
+    order = [r.id for r in spark.range(4000).orderBy(F.xxhash64("id")).collect()]
+    rows = [(i, "go wait " * 20 if n >= 1500 else "go " * 20 + "wait " * 20) for n, i in enumerate(order)]
+    docs = spark.createDataFrame([*rows, (-1, "go wait " * 20)], "doc_id long, text string").repartition(4)
+    row = gated_lm.score_documents(docs, F.col("doc_id") >= 0).where("doc_id = -1").first()
+    assert row.score > 0.5 * row.base_score
+
+
 def test_slopes_match_differences():
     model = gated_lm.GatedModel(np.arange(1, 60), units=3)
     draw = np.random.default_rng(0)
