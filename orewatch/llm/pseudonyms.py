@@ -30,11 +30,14 @@ PATTERNS = {
     "email": rf"(?<!{NAME}){NAME}++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "date": r"(?<!\d)(?:19|20)\d\d-\d\d-\d\d(?!\d)",
-    "card": r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)",
+    "card": "",  # set below
     # First numbers of country 1, which all have ten digits, then those of any other.
     "phone": r"(?<![\d+])\+(?:1[ -]?(?:\(\d{3}\)|\d{3})[ -]?\d{3}[ -]?\d{4}"
              r"|\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,3})(?!\.?\d)",
 }
+# A whole run of digit groups, up to a date or address: the card may be next to other numbers, as its expiry date.
+PATTERNS["card"] = (r"(?<!\w)(?=\d(?:[ -]?\d){12})\d++(?!\w)"
+                    rf"(?:[ -](?!{PATTERNS['date']}|{PATTERNS['ip']})\d++(?!\w))*+")
 ANY = "|".join(PATTERNS.values())
 
 
@@ -106,26 +109,58 @@ def pseudonym(kind: str, value: Column, key: str) -> Column:
     return F.concat(country, F.transform(F.array(new), lambda p: _lay_out(number, p))[0])
 
 
+def replace_cards(run: Column, key: str) -> Column:
+    """Struct of a run of digit groups with its cards replaced, null if it has none, and their number.
+
+    From left to right, the longest groups in a row with a right check digit are a card. Part of a run must
+    start with four digits and have no single ones, so that few columns of plain numbers are taken for cards.
+    """
+    digits = lambda text: F.regexp_replace(text, r"\D", "")
+    valid = lambda text: (F.length(digits(text)).between(13, 19) & (text.rlike(r"^[ -]?\d{4,}([ -]\d{2,})*$") | (text == run))
+                          & (check_digit(F.substring(digits(text), F.lit(1), F.length(digits(text)) - 1))
+                             == F.substring(digits(text), -1, 1)))
+
+    def replaced(groups: Column) -> Column:
+        def longest(i: Column) -> Column:
+            return F.get(F.filter(F.transform(F.sequence(F.lit(19), F.lit(1), F.lit(-1)), lambda n: F.array_join(
+                F.slice(groups, i + 1, n), "")), valid), F.lit(0))
+
+        def following(done: Column, i: Column) -> Column:
+            group = F.get(groups, i)
+            fresh = F.transform(F.array(longest(i)), lambda card: F.struct(
+                (F.coalesce(F.length(card), F.length(group)) - F.length(group)).alias("covered"),
+                F.concat(done.text, F.coalesce(pseudonym("card", card, key), group)).alias("text"),
+                (done.cards + card.isNotNull().cast("int")).alias("cards")))[0]
+            return F.when(done.covered > 0, F.struct((done.covered - F.length(group)).alias("covered"), done.text.alias("text"),
+                                                     done.cards.alias("cards"))).otherwise(fresh)
+        return F.aggregate(F.sequence(F.lit(0), F.size(groups) - 1), F.struct(
+            F.lit(0).alias("covered"), F.lit("").alias("text"), F.lit(0).alias("cards")), following)
+    return F.transform(F.transform(F.array(F.regexp_extract_all(run, F.lit(r"[ -]?\d+"), F.lit(0))), replaced), lambda r: F.struct(
+        F.when(r.cards > 0, r.text).alias("new"), r.cards.alias("count")))[0]
+
+
 def kind_of(value: Column) -> Column:
     """Which of the patterns a match of ``ANY`` belongs to."""
     return (F.when(value.contains("@"), "email").when(value.startswith("+"), "phone").when(value.contains("."), "ip")
-            .when(F.length(value) == 10, "date").otherwise("card"))
+            .when(value.rlike(r"^\d{4}-\d\d-\d\d$"), "date").otherwise("card"))
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """The documents with ``text`` rewritten, and ``replaced``: how many values of each kind were."""
     def replacement(value: Column) -> Column:
         kind, new = kind_of(value), F.lit(None).cast("string")
-        for name in PATTERNS:
+        for name in [name for name in PATTERNS if name != "card"]:
             new = F.when(kind == name, pseudonym(name, value, key)).otherwise(new)
-        return F.struct(kind.alias("kind"), value.alias("old"), new.alias("new"))
+        single = F.transform(F.array(new), lambda n: F.struct(n.alias("new"), n.isNotNull().cast("int").alias("count")))[0]
+        return F.transform(F.array(F.when(kind == "card", replace_cards(value, key)).otherwise(single)), lambda r: F.struct(
+            kind.alias("kind"), value.alias("old"), r.new.alias("new"), r["count"].alias("count")))[0]
 
     found = F.transform(F.regexp_extract_all("text", F.lit(ANY), F.lit(0)), replacement)
     # Text between the values, each followed by its value's pseudonym; the last has none.
     joined = F.array_join(F.zip_with(F.split("text", ANY), "replaced", lambda gap, value: F.concat(
         gap, F.coalesce(value.new, value.old, F.lit("")))), "")
-    count = lambda kind: F.coalesce(F.array_size(F.filter(
-        "replaced", lambda v: (v.kind == kind) & v.new.isNotNull())), F.lit(0)).cast("long").alias(kind)
+    count = lambda kind: F.coalesce(F.aggregate("replaced", F.lit(0), lambda total, v: total + F.when(
+        v.kind == kind, v["count"]).otherwise(0)), F.lit(0)).cast("long").alias(kind)
     return (docs.withColumn("replaced", F.when(F.col("text").rlike(ANY), found))
             .withColumn("text", F.when(F.col("replaced").isNotNull(), joined).otherwise(F.col("text")))
             .withColumn("replaced", F.struct(*map(count, PATTERNS))))

@@ -54,3 +54,18 @@ def test_neighbouring_values_stay_apart_and_linked(spark):
     assert new[5] == " ".join([new[0], new[1], new[2], new[2], new[3], new[4], spaced, "12"])
     assert rows[5].replaced.asDict() == {"email": 0, "ip": 1, "date": 2, "card": 2, "phone": 2}
     assert new[6:] == texts[6:] and {r._found for r in rows} == {"kept"}
+
+
+def test_cards_next_to_other_numbers(spark):
+    spaced, solid = "4111 1111 1111 1111", "4111111111111111"
+    texts = [solid, f"{spaced} 12/26", f"{solid} 123", f"{spaced} 123", f"12 {spaced}", f"7 {solid} 12/26", f"{solid} 190.137.223.204",
+             f"{spaced} {solid} 12", "1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16 17", "1" * 100_000]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    rows = replace_personal_data(docs, "key").orderBy("doc_id").collect()
+    new = rows[0].text
+    groups = " ".join(re.findall("....", new))
+    assert new != solid and luhn(new)
+    assert [r.text for r in rows[1:6]] == [f"{groups} 12/26", f"{new} 123", f"{groups} 123", f"12 {groups}", f"7 {new} 12/26"]
+    assert rows[6].text.startswith(f"{new} ") and not rows[6].text.endswith("190.137.223.204")
+    assert rows[7].text == f"{groups} {new} 12" and [r.text for r in rows[8:]] == texts[8:]
+    assert [r.replaced.card for r in rows] == [1] * 7 + [2, 0, 0]
