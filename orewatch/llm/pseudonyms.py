@@ -35,10 +35,15 @@ PATTERNS = {
     "phone": r"(?<![\d+])\+(?:1[ -]?(?:\(\d{3}\)|\d{3})[ -]?\d{3}[ -]?\d{4}"
              r"|\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,3})(?!\.?\d)",
 }
-# A whole run of digit groups, up to a date or address: the card may be next to other numbers, as its expiry date.
+# Without a country code, phone numbers need brackets, dashes or dots, so that plain numbers are spared.
+NATIONAL = (r"(?<![\w+])(?:(?:\([2-9]\d\d\)[ -]?|[2-9]\d\d[.-])[2-9]\d\d[ .-]?\d{4}"
+            r"|\(0\d{1,4}\)[ -]?\d{2,4}(?:[ -]?\d{2,4}){1,2})(?![.-]?\w)")
+# Country codes have one or two digits if listed here, else three.
+COUNTRY = r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+# A whole run of digit groups, up to a date, address or phone number: the card may be next to other numbers, as its expiry date.
 PATTERNS["card"] = (r"(?<!\w)(?=\d(?:[ -]?\d){12})\d++(?!\w)"
-                    rf"(?:[ -](?!{PATTERNS['date']}|{PATTERNS['ip']})\d++(?!\w))*+")
-ANY = "|".join(PATTERNS.values())
+                    rf"(?:[ -](?!{PATTERNS['date']}|{PATTERNS['ip']}|{NATIONAL})\d++(?!\w))*+")
+ANY = "|".join([NATIONAL, *PATTERNS.values()])
 
 
 def permute(left: Column, right: Column, left_size: Column, right_size: Column, key: str) -> tuple[Column, Column]:
@@ -103,7 +108,8 @@ def pseudonym(kind: str, value: Column, key: str) -> Column:
         new = permute_digits(payload, key)
         changed = F.transform(F.array(new), lambda p: _lay_out(value, F.concat(p, check_digit(p))))[0]
         return F.when(check_digit(payload) == F.substring(digits, -1, 1), changed)
-    country = F.regexp_extract(value, r"^\+(?:1|\d{1,3}(?=[ (-]))", 0)
+    # The country code and the zero that stands for it stay, so a number has one pseudonym in all its layouts.
+    country = F.regexp_extract(value, rf"^(?:{COUNTRY}(?:[ -]?\(0\))?|\(0)", 0)
     number = F.substring(value, F.length(country) + 1, F.length(value))
     new = permute_digits(F.regexp_replace(number, r"\D", ""), key)
     return F.concat(country, F.transform(F.array(new), lambda p: _lay_out(number, p))[0])
@@ -141,7 +147,7 @@ def replace_cards(run: Column, key: str) -> Column:
 
 def kind_of(value: Column) -> Column:
     """Which of the patterns a match of ``ANY`` belongs to."""
-    return (F.when(value.contains("@"), "email").when(value.startswith("+"), "phone").when(value.contains("."), "ip")
+    return (F.when(value.contains("@"), "email").when(value.startswith("+") | value.rlike(f"^{NATIONAL}$"), "phone").when(value.contains("."), "ip")
             .when(value.rlike(r"^\d{4}-\d\d-\d\d$"), "date").otherwise("card"))
 
 

@@ -69,3 +69,18 @@ def test_cards_next_to_other_numbers(spark):
     assert rows[6].text.startswith(f"{new} ") and not rows[6].text.endswith("190.137.223.204")
     assert rows[7].text == f"{groups} {new} 12" and [r.text for r in rows[8:]] == texts[8:]
     assert [r.replaced.card for r in rows] == [1] * 7 + [2, 0, 0]
+
+
+def test_layouts_of_a_phone_number_map_alike(spark):
+    alike = [["+1 415 555 0132", "+14155550132", "(415) 555-0132", "415-555-0132", "415.555.0132"],
+             ["+49 151 2345 678", "+491512345678", "+49 (0)151 2345678", "(0151) 2345678"]]
+    left = ["4155550132", "200 300 4000", "1.415.555.0132.7", "415-555-01324"]
+    card = "4111111111111111 415-555-0132 4111111111111111"
+    texts = [*alike[0], *alike[1], *left, card]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    rows = replace_personal_data(docs, "key").orderBy("doc_id").collect()
+    for numbers, found, size in ((alike[0], rows[:5], 10), (alike[1], rows[5:9], 10)):
+        assert len({re.sub(r"\D", "", r.text)[-size:] for r in found}) == 1
+        assert all(r.text != n and re.sub(r"\d", "0", r.text) == re.sub(r"\d", "0", n) for r, n in zip(found, numbers))
+    assert [r.text for r in rows[9:13]] == left
+    assert rows[13].replaced.card == 2 and rows[13].text.split()[1] == rows[3].text
