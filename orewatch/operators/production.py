@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orewatch.functions import day_of, hour_start, minutes_between, present, ratio, reason_key
+from orewatch.functions import day_of, hour_start, minutes_between, present, ratio, reason_key, strip_ws
 from orewatch.operators import kpis
 from orewatch.operators.downtime import outage_periods, valid_intervals
 from orewatch.schemas import SAMPLE_HOURS, SAMPLE_MINUTES
@@ -133,3 +133,28 @@ def maintenance_effect(telemetry: DataFrame, downtime: DataFrame, hours: int = 2
     bare = stops.select(*stop, F.lit(None).cast("string").alias("side"),
                         *[F.lit(None).cast(parts.schema[m].dataType).alias(m) for m in measures])
     return parts.unionByName(bare).groupBy(*stop).agg(*counts, *means, *energy)
+
+
+def production_report(telemetry: DataFrame, equipment: DataFrame) -> DataFrame:
+    """Tonnes, energy and utilization by day and by month, each per machine, process area and whole plant.
+
+    Readings are summed per machine and day in one scan; grouping sets over these few rows make all six levels.
+    ``scope`` and ``period`` tell totals from groups whose area is unknown.
+    """
+    areas = equipment.select("equipment_id", F.lower(strip_ws("area")).alias("area"))
+    readings = kpis.reading_measures(telemetry)
+    days = readings.groupBy("day", "equipment_id").agg(
+        F.count(F.lit(1)).alias("readings"), F.count_if("running").alias("running"), F.sum("tph").alias("tph"), F.sum("kw").alias("kw"))
+    days = days.join(areas, "equipment_id", "left").withColumn("month", F.trunc("day", "month"))
+    levels = [[period, *scope] for period in ("day", "month") for scope in (["area", "equipment_id"], ["area"], [])]
+    # The count of machines needs their tags as a measure beside the grouping column.
+    sums = days.withColumn("tag", F.col("equipment_id")).groupingSets(levels, "day", "month", "area", "equipment_id").agg(
+        F.grouping("day").alias("by_month"), F.grouping("area").alias("all_areas"), F.grouping("equipment_id").alias("all_machines"),
+        F.count_distinct("tag").alias("machines"), *[F.sum(c).alias(c) for c in ("readings", "running", "tph", "kw")])
+    scope = F.when(F.col("all_machines") == 0, "machine").when(F.col("all_areas") == 0, "area").otherwise("plant")
+    total = lambda c: F.col(c) * SAMPLE_HOURS
+    return sums.select(
+        scope.alias("scope"), F.when(F.col("by_month") == 1, "month").otherwise("day").alias("period"),
+        F.when(F.col("by_month") == 1, F.col("month")).otherwise(F.col("day")).alias("period_start"), "area", "equipment_id", "machines", "readings",
+        (F.col("running") * 100.0 / F.col("readings")).alias("utilization_pct"), total("tph").alias("total_tons"), total("kw").alias("total_kwh"),
+        ratio("kw", "tph").alias("specific_energy_kwhpt"))

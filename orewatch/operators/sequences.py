@@ -385,3 +385,53 @@ def target_breach_streaks(compliance: DataFrame) -> DataFrame:
     runs = days.withColumn("_grp", grp).groupBy("equipment_id", "_grp").agg(
         F.min("day").alias("streak_start"), F.max("day").alias("streak_end"), F.count(F.lit(1)).alias("days"))
     return runs.select("equipment_id", "streak_start", "streak_end", F.col("days").cast("int").alias("days"))
+
+
+def latest_readings_at(samples: DataFrame, telemetry: DataFrame) -> DataFrame:
+    """Each product sample with its machine's latest reading at or before it, however old.
+
+    Samples and readings form one sequence, along which the last reading is carried; across hours by one
+    row per machine and hour, so no task holds a machine's history. Of rows sharing a timestamp the one
+    ingested last counts, and the mean of present values if several were ingested together.
+    """
+    measures = ["throughput_tph", "power_kw"]
+    versions = (telemetry.where(F.col("timestamp").isNotNull()).groupBy("equipment_id", "timestamp", "ingested_at")
+                .agg(*[F.avg(present(c)).alias(c) for c in measures]))
+    newest = F.max_by(F.struct(*measures), F.coalesce("ingested_at", F.lit("0001-01-01").cast("timestamp_ntz")))
+    readings = versions.groupBy("equipment_id", F.col("timestamp").alias("at")).agg(newest.alias("value"))
+    readings = readings.select("equipment_id", "at", F.struct(F.col("at").alias("reading_ts"), "value.*").alias("reading"),
+                               F.lit(None).cast(samples.schema).alias("sample"))
+    asked = samples.select("equipment_id", F.col("sampled_at").alias("at"), F.lit(None).cast(readings.schema["reading"].dataType).alias("reading"),
+                           F.struct(*samples.columns).alias("sample"))
+    sequence = readings.unionByName(asked).withColumn("_seg", hour_start("at"))
+    carried = running_total(sequence, ["equipment_id"], "_seg", ["at", F.col("sample").isNotNull()], F.col("reading"), "latest", "max")
+    return carried.where("sample IS NOT NULL").select(
+        "sample.sampled_at", "sample.equipment_id", "sample.sample_kg", "sample.on_spec_kg", "latest.reading_ts",
+        minutes_between("latest.reading_ts", "sample.sampled_at").alias("age_min"), *[f"latest.{c}" for c in measures])
+
+
+def fault_signatures(telemetry: DataFrame, rise: float = 2.0, drop: float = 5.0, minutes: int = 30) -> DataFrame:
+    """Stops that were announced: the temperature rose, then the pressure dropped, then the machine stopped within ``minutes``.
+
+    Each timestamp is compared with the machine's previous one, carried across hours. What is left are a few
+    events, and as ``minutes`` is at most an hour, those of two neighbouring hours decide about a stop.
+    """
+    if not 0 < minutes <= 60:
+        raise ValueError("minutes must be between 1 and 60")
+    instants = telemetry.where(F.col("timestamp").isNotNull()).groupBy("equipment_id", "timestamp").agg(
+        F.avg(present("temperature_c")).alias("temperature"), F.avg(present("pressure_kpa")).alias("pressure"),
+        *[F.bool_and(F.coalesce(F.col("status") == code, F.lit(False))).alias(name) for name, code in (("running", 1), ("stopped", 0))])
+    instants = instants.withColumn("_seg", hour_start("timestamp"))
+    row = F.struct("timestamp", "temperature", "pressure", "running")
+    compared = running_total(instants, ["equipment_id"], "_seg", ["timestamp"], row, "before", "max", inclusive=False)
+    events = compared.select(
+        "equipment_id", "timestamp", "_seg", (F.round(F.col("temperature") - F.col("before.temperature"), 3) >= rise).alias("rises"),
+        (F.round(F.col("before.pressure") - F.col("pressure"), 3) >= drop).alias("drops"), (F.col("stopped") & F.col("before.running")).alias("stops"))
+    hours = F.array("_seg", F.col("_seg") + F.make_dt_interval(hours=F.lit(1)))
+    events = events.where("rises OR drops OR stops").withColumn("_hour", F.explode(hours))
+    earlier = Window.partitionBy("equipment_id", "_hour").orderBy("timestamp").rowsBetween(Window.unboundedPreceding, -1)
+    last_rise = F.max(F.when(F.col("rises"), F.col("timestamp"))).over(earlier)
+    last_drop = F.max(F.when(F.col("drops"), F.struct(F.col("timestamp").alias("drop_ts"), "rise_ts"))).over(earlier)
+    found = events.withColumn("rise_ts", last_rise).withColumn("last", last_drop).where("stops AND _hour = _seg")
+    return found.where(minutes_between("last.rise_ts", "timestamp") <= minutes).select(
+        "equipment_id", F.col("timestamp").alias("stop_ts"), "last.rise_ts", "last.drop_ts")

@@ -116,3 +116,28 @@ SELECT b.equipment_id, b.start_ts, b.end_ts, b.readings AS before_readings, a.re
        b.avg_tph AS before_avg_tph, a.avg_tph AS after_avg_tph, b.kwhpt AS before_kwhpt, a.kwhpt AS after_kwhpt
 FROM b JOIN a ON a.equipment_id = b.equipment_id AND a.start_ts = b.start_ts AND a.end_ts = b.end_ts
 """
+
+
+def production_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return production.production_report(t.telemetry, t.equipment)
+
+
+PRODUCTION_REPORT_SQL = f"""
+WITH r AS (SELECT CAST("timestamp" AS DATE) AS day, CAST(date_trunc('month', "timestamp") AS DATE) AS month, t.equipment_id,
+                  lower(trim(e.area)) AS area, {_TPH} AS tph, {_KW} AS kw, coalesce(status = 1, false) AS running
+           FROM telemetry t LEFT JOIN equipment e ON t.equipment_id = e.equipment_id),
+g AS (SELECT grouping(day) AS by_month, grouping(area) AS no_area, grouping(equipment_id) AS no_machine, day, month, area, equipment_id,
+             count(*) AS readings, sum(CAST(running AS INTEGER)) AS running, sum(tph) * 5 / 60 AS tons, sum(kw) * 5 / 60 AS kwh
+      FROM r GROUP BY GROUPING SETS ((day, area, equipment_id), (day, area), (day), (month, area, equipment_id), (month, area), (month))),
+m AS (SELECT day AS start, false AS monthly, area, count(DISTINCT equipment_id) AS n, false AS plant FROM r GROUP BY day, area
+      UNION ALL SELECT day, false, NULL, count(DISTINCT equipment_id), true FROM r GROUP BY day
+      UNION ALL SELECT month, true, area, count(DISTINCT equipment_id), false FROM r GROUP BY month, area
+      UNION ALL SELECT month, true, NULL, count(DISTINCT equipment_id), true FROM r GROUP BY month)
+SELECT CASE WHEN no_machine = 0 THEN 'machine' WHEN no_area = 0 THEN 'area' ELSE 'plant' END AS scope,
+       CASE WHEN by_month = 1 THEN 'month' ELSE 'day' END AS period, coalesce(g.day, g.month) AS period_start, g.area, equipment_id,
+       CASE WHEN no_machine = 0 THEN 1 ELSE m.n END AS machines, readings, 100.0 * running / readings AS utilization_pct,
+       tons AS total_tons, kwh AS total_kwh, CASE WHEN tons <> 0 THEN kwh / tons END AS specific_energy_kwhpt
+FROM g LEFT JOIN m ON m.start = coalesce(g.day, g.month) AND m.monthly = (by_month = 1) AND m.plant = (no_area = 1)
+                  AND m.area IS NOT DISTINCT FROM g.area
+"""

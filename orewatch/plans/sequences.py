@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orewatch.operators import kpis, sequences
-from orewatch.sources.tables import Tables
+from orewatch.sources.tables import Tables, read_table
 
 _H = "(CAST(5 AS DOUBLE) / 60)"
 
@@ -178,3 +178,39 @@ g AS (SELECT equipment_id, day,
 SELECT equipment_id, min(day) AS streak_start, max(day) AS streak_end, CAST(count(*) AS INTEGER) AS days
 FROM g GROUP BY equipment_id, grp
 """
+
+
+def sample_operating_point(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sequences.latest_readings_at(read_table(spark, tables_dir, "product_samples"), Tables(spark, tables_dir).telemetry)
+
+
+SAMPLE_OPERATING_POINT_SQL = """
+WITH v AS (SELECT equipment_id, "timestamp" AS ts, avg(CASE WHEN NOT isnan(throughput_tph) THEN throughput_tph END) AS throughput_tph,
+                  avg(CASE WHEN NOT isnan(power_kw) THEN power_kw END) AS power_kw
+           FROM (SELECT *, rank() OVER (PARTITION BY equipment_id, "timestamp" ORDER BY ingested_at DESC) AS age FROM telemetry)
+           WHERE age = 1 GROUP BY 1, 2)
+SELECT s.sampled_at, s.equipment_id, s.sample_kg, s.on_spec_kg, v.ts AS reading_ts,
+       (epoch_us(s.sampled_at) - epoch_us(v.ts)) / 6e7 AS age_min, v.throughput_tph, v.power_kw
+FROM product_samples s ASOF LEFT JOIN v ON s.equipment_id = v.equipment_id AND s.sampled_at >= v.ts
+"""
+
+
+def fault_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sequences.fault_signatures(Tables(spark, tables_dir).telemetry)
+
+
+FAULT_SIGNATURES_SQL = """
+WITH i AS (SELECT equipment_id, "timestamp" AS ts, avg(CASE WHEN NOT isnan(temperature_c) THEN temperature_c END) AS t,
+                  avg(CASE WHEN NOT isnan(pressure_kpa) THEN pressure_kpa END) AS p,
+                  bool_and(coalesce(status = 1, false)) AS running, bool_and(coalesce(status = 0, false)) AS stopped
+           FROM telemetry GROUP BY 1, 2),
+f AS (SELECT equipment_id, ts, round(t - lag(t) OVER w, 3) >= 2 AS rises, round(lag(p) OVER w - p, 3) >= 5 AS drops,
+             stopped AND lag(running) OVER w AS stops
+      FROM i WINDOW w AS (PARTITION BY equipment_id ORDER BY ts)),
+r AS (SELECT *, max(CASE WHEN rises THEN ts END) OVER (PARTITION BY equipment_id ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS last_rise,
+             max(CASE WHEN drops THEN ts END) OVER (PARTITION BY equipment_id ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS last_drop
+      FROM f)
+SELECT s.equipment_id, s.ts AS stop_ts, d.last_rise AS rise_ts, s.last_drop AS drop_ts
+FROM r s JOIN r d ON s.equipment_id = d.equipment_id AND s.last_drop = d.ts
+WHERE s.stops AND d.last_rise >= s.ts - INTERVAL 30 MINUTE
+"""
