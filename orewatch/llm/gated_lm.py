@@ -190,7 +190,8 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def _frequent(counts: DataFrame) -> tuple[list[bytes], np.ndarray]:
-    """At most FREQUENT words with their counts, most frequent first: all above some count."""
+    """At most FREQUENT words with their counts, most frequent first: all above some count. The end token isn't among them."""
+    counts = counts.where(F.col("word") != END)
     level = F.floor(8 * F.log2("count"))
     room, lowest = FREQUENT, 1 << 30
     for row in counts.groupBy(level.alias("level")).agg(F.count("*").alias("n")).orderBy(F.desc("level")).collect():
@@ -204,10 +205,9 @@ def _frequent(counts: DataFrame) -> tuple[list[bytes], np.ndarray]:
 class Scorer:
     """The trained model with the counts of frequent words."""
 
-    def __init__(self, words: list[bytes], counts: np.ndarray, total: int, distinct: int):
+    def __init__(self, words: list[bytes], counts: np.ndarray, ends: int, total: int, distinct: int):
         """Word number 0 is the end token, 1 stands for all words outside the model's vocabulary."""
-        ranked = [(w, c) for w, c in zip(words, counts.tolist()) if w != END.encode()]
-        ends = total - sum(c for _, c in ranked) if len(words) == distinct else dict(zip(words, counts.tolist())).get(b"", 0)
+        ranked = list(zip(words, counts.tolist()))
         inside = ranked[:CLASSES * MEMBERS - 2]
         self.place = {word: i for i, (word, _) in enumerate([(b"", ends), (None, 0), *ranked])}
         rest = total - ends - sum(c for _, c in inside)
@@ -263,7 +263,8 @@ def _trained(docs: DataFrame, shared: Broadcast[Scorer], weights: np.ndarray) ->
 
 
 def train(docs: DataFrame, counts: DataFrame, total: int, distinct: int) -> Scorer:
-    scorer = Scorer(*_frequent(counts), total, distinct)
+    ends = counts.where(F.col("word") == END).agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    scorer = Scorer(*_frequent(counts), ends, total, distinct)
     shared, weights = docs.sparkSession.sparkContext.broadcast(scorer), scorer.model.weights()
     place = F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS[-1]))
     for first, end in zip([0, *ROUNDS], ROUNDS):

@@ -61,6 +61,16 @@ def test_likelihood(spark, sf001):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_few_frequent_words_keep_the_end_token(spark, monkeypatch):
+    """Made-up texts in which more words than the model may carry are as frequent as documents are."""
+    docs = spark.createDataFrame([(i, "a b c d e f " * 3) for i in range(5)] + [(9, "rare a")], "doc_id long, text string")
+    expected = gated_lm.score_documents(docs, F.lit(True)).orderBy("doc_id").collect()
+    monkeypatch.setattr(gated_lm, "FREQUENT", 4)
+    got = gated_lm.score_documents(docs, F.lit(True)).orderBy("doc_id").collect()
+    for a, b in zip(got, expected):
+        assert (a.n_tokens, a.n_known) == (b.n_tokens, b.n_tokens) and math.isclose(a.base_score, b.base_score, rel_tol=1e-9)
+
+
 def test_likelihood_of_odd_rows(spark):
     for training in (F.lit(True), F.lit(False)):
         got = gated_lm.score_documents(odd_rows(spark), training).collect()
