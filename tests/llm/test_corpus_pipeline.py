@@ -23,3 +23,22 @@ def test_stages_on_made_up_documents(spark, sf001, tmp_path):
             assert docs.schema.names == before.schema.names
         if number == 3:
             assert docs.where("doc_id = 6").first().text == f"{plain[1]} [SECRET]"
+
+
+def test_odd_rows_and_missing_labels(spark, sf001):
+    """Made-up rows: without labels clean documents stay, and a decision on a row doesn't touch others with its id."""
+    stored = spark.read.parquet(f"{sf001}/documents.parquet")
+    passage = spark.read.parquet(f"{sf001}/benchmark.parquet").first().text
+    copy, clean = " ".join(f"word{i}" for i in range(99)), " ".join(f"other{i}" for i in range(99))
+    rows = [(None, copy), (None, copy), (7, copy), (8, clean), (8, passage), (8, None), (9, " 12 ")]
+    docs = spark.createDataFrame([(i, t, None, None, 0) for i, t in rows], stored.schema)
+    texts = lambda frame: sorted((r.doc_id or 0, r.text) for r in frame.where("text IS NOT NULL").collect())
+    stages = dict(corpus_pipeline.STAGES)
+    docs = stages["language identification"](spark, docs, sf001)
+    assert texts(docs) == sorted([(0, copy), (0, copy), (7, copy), (8, clean), (8, passage)])
+    docs = stages["near duplicates"](spark, docs, sf001)
+    assert texts(docs) == sorted([(7, copy), (8, clean), (8, passage)])
+    docs = stages["benchmark decontamination"](spark, docs, sf001)
+    assert texts(docs) == [(7, copy), (8, clean)]
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, stored.limit(0), sf001).count() == 0
