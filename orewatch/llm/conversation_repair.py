@@ -4,7 +4,7 @@ A sound conversation may open with a system turn, and then user and assistant ta
 assistant last. Repair keeps, re-roles or deletes each turn and inserts empty ones. The
 choices form a lattice: a node is a place between turns and what must follow there, an arc is an
 edit with its cost. Shortest paths through it are found by auction. Each node has a price, at
-first 0. A path grows from a node along the arc that leads on most cheaply, if its last node's price
+first the lowest one turn further on. A path grows from a node along the arc that leads on most cheaply, if its last node's price
 admits that; if not, the price rises to what the cheapest arc asks, and the path gives up that node.
 Started from the last node to the first, each path ends as soon as it meets a node whose price
 is settled. Arcs whose cost equals the difference of their nodes' prices are tight, and exactly the
@@ -67,6 +67,8 @@ def auction(turns: str, after: list[int]) -> list[int]:
     settled = bytearray(4 * len(turns)) + b"\1" * 4
     for origin in range(4 * len(turns) - 1, -1, -1):
         path = [origin]
+        if origin & 3 == 3:  # no way on is cheaper, so long conversations don't raise prices from 0
+            prices[origin - 3:origin + 1] = [min(prices[origin + 1:origin + 5])] * 4
         while not settled[path[-1]]:
             node = path[-1]
             first = node & ~3

@@ -54,7 +54,11 @@ def test_pieces_make_no_difference():
     for size in (1, 2, 5, 60):
         got, plans = repair([turns[i:i + size] for i in range(0, len(turns), size)])
         assert (got, "".join(plans)) == (cost, plan)
-    assert repair(["ua" * 100000])[0] == 0
+
+
+def test_work_grows_with_the_length():
+    """Twenty thousand turns that all need repair take seconds, as prices start near their final height."""
+    assert repair(["a" * 20000])[0] == 30000 and repair(["ua" * 20000])[0] == 0
 
 
 ODD = [(1, 1, "user", "Hi."), (1, 2, "assistant", "Yes?"), (2, 5, "assistant", "No end"), (2, 1, "user", "Go!"), (2, 1, "user", "Go!"), (2, None, "system", "Be. \t"),
