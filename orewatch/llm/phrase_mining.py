@@ -24,16 +24,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orewatch.llm.tables import materialize, read
 
 LONGEST = 5
-FILTERED = 3  # phrases of up to this many words are counted by hash first
+FILTERED = 3  # phrases of up to this many words are counted by hash first; longer ones hardly shorten suffixes further
 BITS, PART = 27, 22  # hash values told apart, and those counted in one place, as powers of two
-BLOCK = 1 << 22  # bytes worked on at once
-HELD = 1 << 22  # hashes or phrases held before they are passed on
+BLOCK = 1 << 21  # bytes worked on at once
+HELD = 1 << 20  # hashes or phrases held before they are passed on
 BUDGET = 1 << 20  # leaves of one group
 BUCKETS = 1 << 16
 LONG_WORD = 256
@@ -111,12 +112,14 @@ class Block:
         return b" ".join([self.data[self.starts[i]:self.ends[i]] for i in range(first, first + size)])
 
 
-def _possible(texts: DataFrame, filters: list[np.ndarray], least: int) -> np.ndarray:
-    """One bit for each hash value: whether phrases one word longer than those filtered so far reach ``least``."""
-    shared = texts.sparkSession.sparkContext.broadcast(filters)
+def _unpacked(filters: list[Broadcast[bytes]]) -> list[np.ndarray]:
+    return [np.frombuffer(zlib.decompress(packed.value), np.uint8) for packed in filters]
 
+
+def _possible(texts: DataFrame, filters: list[Broadcast[bytes]], least: int) -> Broadcast[bytes]:
+    """One bit for each hash value: whether phrases one word longer than those filtered so far reach ``least``. Compressed."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
+        known, held = _unpacked(filters), []
 
         def flush() -> pa.RecordBatch:
             values, counts = np.unique(np.concatenate(held), return_counts=True)
@@ -129,7 +132,7 @@ def _possible(texts: DataFrame, filters: list[np.ndarray], least: int) -> np.nda
                 "counts": [counts[edges[p]:edges[p + 1]].astype("<u4").tobytes() for p in full]})
         for lang, data, own in _blocks(batches):
             block = Block(lang, data)
-            *_, (open_, codes) = block.phrases(shared.value, len(shared.value) + 1)
+            *_, (open_, codes) = block.phrases(known, len(known) + 1)
             held.append(codes[open_ & (block.starts[:len(open_)] < own), 0] >> np.uint64(64 - BITS))
             if sum(map(len, held)) > HELD:
                 yield flush()
@@ -151,14 +154,13 @@ def _possible(texts: DataFrame, filters: list[np.ndarray], least: int) -> np.nda
     bits = np.zeros((1 << (BITS - PART), 1 << (PART - 3)), np.uint8)
     for part, row in zip(found["part"].to_pylist(), found["bits"]):
         bits[part] = np.frombuffer(row.as_py(), np.uint8)
-    return bits.ravel()
+    return texts.sparkSession.sparkContext.broadcast(zlib.compress(bits.tobytes(), 1))
 
 
-def _leaves(texts: DataFrame, filters: list[np.ndarray]) -> DataFrame:
+def _leaves(texts: DataFrame, filters: list[Broadcast[bytes]]) -> DataFrame:
     """All suffixes, each as long as it may be frequent, with how often they occur: lang, words, count."""
-    shared = texts.sparkSession.sparkContext.broadcast(filters)
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _unpacked(filters)
         held: dict[tuple[str, bytes], int] = {}
 
         def flush() -> pa.RecordBatch:
@@ -169,7 +171,7 @@ def _leaves(texts: DataFrame, filters: list[np.ndarray]) -> DataFrame:
         for lang, data, own in _blocks(batches):
             block = Block(lang, data, 2)
             sizes, keys = np.zeros(len(block.starts), np.int8), np.zeros((len(block.starts), 2), np.uint64)
-            for open_, codes in block.phrases(shared.value, LONGEST):
+            for open_, codes in block.phrases(known, LONGEST):
                 sizes[:len(open_)] += open_
                 keys[:len(open_)][open_] = codes[open_]
             mine = np.flatnonzero(block.starts < own)
@@ -262,7 +264,7 @@ def count_nodes(grouped: DataFrame, least: int) -> DataFrame:
 def count_phrases(docs: DataFrame, least: int = 100, budget: int = BUDGET) -> DataFrame:
     """Per language, all phrases of up to LONGEST words that occur ``least`` times, and the number of all words as phrase ''."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
-    filters: list[np.ndarray] = []
+    filters: list[Broadcast[bytes]] = []
     for _ in range(FILTERED):
         filters.append(_possible(texts, filters, least))
     nodes = count_nodes(group_prefixes(_leaves(texts, filters), budget), least)
