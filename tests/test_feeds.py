@@ -100,15 +100,15 @@ def test_parser_matches_brute_force_on_landing_tables(spark, data_root, folder,
 # Made-up landing lines with the dirt the parser must handle.
 DIRTY = [
     ("landing/b1/telemetry.csv", 1, "﻿status,area,equipment_id,timestamp,throughput_tph,power_kw,temperature_c,pressure_kpa\r"),
-    ("landing/b1/telemetry.csv", 2, "1.0,Crusher,CR-01,2025-08-01T00:00:00Z,380,1600,40,200\r"),
-    ("landing/b1/telemetry.csv", 3, "1.5,Crusher,CR-01,2025-08-01 00:05:00-05:00,ERR,--,#VALUE!,NA"),
-    ("landing/b1/telemetry.csv", 4, "N/A,,CR-01,2025-02-30 00:00:00,NaN,null,1e2,-1"),
-    ("landing/b1/telemetry.csv", 5, "1,Crusher,CR-01,not a time,1.,.5,+3,7"),
-    ("landing/b1/telemetry.csv", 6, "1,Crusher,CR-01,not a time,1.,.5,+3,7"),
+    ("landing/b1/telemetry.csv", 2, "1.0,Pump,PU-31,2026-07-09T00:00:00Z,212,845,33,118\r"),
+    ("landing/b1/telemetry.csv", 3, "1.5,Pump,PU-31,2026-07-09 00:05:00-05:00,ERR,--,#VALUE!,NA"),
+    ("landing/b1/telemetry.csv", 4, "N/A,,PU-31,2025-02-30 00:00:00,NaN,null,1e2,-1"),
+    ("landing/b1/telemetry.csv", 5, "1,Pump,PU-31,not a time,1.,.5,+3,7"),
+    ("landing/b1/telemetry.csv", 6, "1,Pump,PU-31,not a time,1.,.5,+3,7"),
     ("landing/b1/downtime_events.csv", 1, "reason,equipment_id,start_ts,end_ts,duration_min"),
-    ("landing/b1/downtime_events.csv", 2, '"Breakdown - belt, ""torn""",CR-01,2025-08-01T06:00:00,2025-08-01T06:30:00+08:00,30'),
+    ("landing/b1/downtime_events.csv", 2, '"Breakdown - belt, ""torn""",PU-31,2026-07-09T06:00:00,2026-07-09T06:30:00+08:00,30'),
     ("landing/b1/equipment_metadata.csv", 1, "equipment_id,area,commissioned_date,nameplate_tph"),
-    ("landing/b1/equipment_metadata.csv", 2, " CR-01 ,Crusher ,2020-01-01,450.0"),
+    ("landing/b1/equipment_metadata.csv", 2, " PU-31 ,Pump ,2017-11-23,265.0"),
 ]
 
 
@@ -123,14 +123,14 @@ def test_dirty_values_become_null_and_rows_stay(spark):
     df = spark.createDataFrame(DIRTY, "file_path string, line_no int, line string")
     rows = {r["line_no"]: r for r in feeds.parse_telemetry_feed(df).collect()}
     assert len(rows) == 5
-    assert rows[2]["status"] == 1 and rows[2]["timestamp"] == dt.datetime(2025, 8, 1)
-    assert rows[3]["status"] is None and rows[3]["timestamp"] == dt.datetime(2025, 8, 1, 0, 5)
+    assert rows[2]["status"] == 1 and rows[2]["timestamp"] == dt.datetime(2026, 7, 9)
+    assert rows[3]["status"] is None and rows[3]["timestamp"] == dt.datetime(2026, 7, 9, 0, 5)
     assert rows[3]["throughput_tph"] is None and rows[3]["pressure_kpa"] is None
     assert rows[4]["timestamp"] is None and rows[4]["area"] is None and rows[4]["temperature_c"] == 100.0
     reason = feeds.parse_downtime_feed(df).first()["reason"]
     assert reason == 'Breakdown - belt, "torn"'
     eq = feeds.parse_equipment_feed(df).first()
-    assert eq["equipment_id"] == " CR-01 " and eq["nameplate_tph"] == 450
+    assert eq["equipment_id"] == " PU-31 " and eq["nameplate_tph"] == 265
 
 
 def test_whole_file_rows_parse_like_lines(spark):

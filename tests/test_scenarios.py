@@ -42,7 +42,7 @@ def test_range_rules_bounds_null_nan_and_absent_column(spark):
 
 
 def test_one_row_breaking_two_rules(spark):
-    tel = R.telemetry(spark, [("2025-08-01T00:05:00", "CR-01", -1.0, 6000.0, 1)])
+    tel = R.telemetry(spark, [("2026-02-11T13:35:00", "FL-07", -4.5, 5600.0, 1)])
     assert sorted(r["_col"] for r in quality.range_violations(tel).collect()) == ["power_kw", "throughput_tph"]
     assert quality.range_findings(tel).count() == 1
 
