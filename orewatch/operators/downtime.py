@@ -176,6 +176,28 @@ def machine_availability(telemetry: DataFrame, downtime: DataFrame) -> DataFrame
                     ((1440.0 - F.least(mins, F.lit(1440.0))) * 100.0 / 1440.0).alias("availability_pct"))
 
 
+def _hours_with_readings(stops: DataFrame, readings: DataFrame) -> DataFrame:
+    """``stops`` once per clock hour (``hour``) they cover, clipped to the hours in which their machine has ``readings``."""
+    span = readings.groupBy("equipment_id").agg(F.min("hour").alias("_lo"), F.max("hour").alias("_hi"))
+    first = F.greatest(hour_start("start_ts"), F.col("_lo"))
+    last = F.least(hour_start(F.col("end_ts") - F.make_dt_interval(secs=F.lit(0.000001))), F.col("_hi"))
+    covered = stops.join(span, "equipment_id").where(first <= last)
+    return covered.withColumn("hour", F.explode(F.sequence(first, last, F.make_dt_interval(hours=F.lit(1))))).drop("_lo", "_hi")
+
+
+def stoppage_verdicts(downtime: DataFrame, telemetry: DataFrame) -> DataFrame:
+    """Each distinct stoppage with the readings during it: unseen without any, contradicted if most say running, else confirmed."""
+    stop = ["equipment_id", "start_ts", "end_ts"]
+    stops = valid_intervals(downtime).select(*stop).distinct()
+    instants = telemetry.groupBy("equipment_id", "timestamp").agg(
+        F.bool_or(F.coalesce(F.col("status") == 1, F.lit(False))).alias("running")).withColumn("hour", hour_start("timestamp"))
+    during = _hours_with_readings(stops, instants).join(instants, ["equipment_id", "hour"]).where("start_ts <= timestamp AND timestamp < end_ts")
+    counts = during.groupBy(*stop).agg(F.count("*").alias("readings"), F.count_if(F.col("running")).alias("running_readings"))
+    judged = stops.join(counts, stop, "left").na.fill(0, ["readings", "running_readings"])
+    verdict = F.when(F.col("readings") == 0, "unseen").when(F.col("running_readings") * 2 > F.col("readings"), "contradicted").otherwise("confirmed")
+    return judged.withColumn("verdict", verdict)
+
+
 def telemetry_during_downtime(telemetry: DataFrame, downtime: DataFrame) -> DataFrame:
     """Running readings taken while their machine had a stoppage in progress.
 

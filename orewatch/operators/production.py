@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from orewatch.functions import day_of, hour_start, minutes_between, present, ratio, reason_key, strip_ws
 from orewatch.operators import kpis
-from orewatch.operators.downtime import outage_periods, valid_intervals
-from orewatch.schemas import SAMPLE_HOURS, SAMPLE_MINUTES
+from orewatch.operators.downtime import minutes_per_calendar_day, outage_periods, valid_intervals
+from orewatch.schemas import DEFAULT_RANGE_RULES, SAMPLE_HOURS, SAMPLE_MINUTES, TELEMETRY_VALUES
 
 PLANNED_WORK = ["maintenance", "liner change"]
+NUMBERS = ["throughput_tph", "power_kw", "temperature_c", "pressure_kpa"]
 
 
 def time_weighted_production(telemetry: DataFrame, longest_minutes: int = SAMPLE_MINUTES) -> DataFrame:
@@ -158,3 +159,77 @@ def production_report(telemetry: DataFrame, equipment: DataFrame) -> DataFrame:
         F.when(F.col("by_month") == 1, F.col("month")).otherwise(F.col("day")).alias("period_start"), "area", "equipment_id", "machines", "readings",
         (F.col("running") * 100.0 / F.col("readings")).alias("utilization_pct"), total("tph").alias("total_tons"), total("kw").alias("total_kwh"),
         ratio("kw", "tph").alias("specific_energy_kwhpt"))
+
+
+def metal_production_daily(telemetry: DataFrame, equipment: DataFrame, lab_assays: DataFrame) -> DataFrame:
+    """Per process area and day: dry tonnes, contained metal and energy per tonne of metal, by the day's mean assays.
+
+    ``moisture_pct`` holds a fraction, ``ore_grade_pct`` a percentage. Days without assays keep their rows.
+    """
+    assays = lab_assays.groupBy(F.col("date").alias("day")).agg(
+        F.avg(present("moisture_pct")).alias("moisture"), F.avg(present("ore_grade_pct")).alias("grade"))
+    dry = F.col("total_tons") * (1 - F.col("moisture"))
+    metal = dry * F.col("grade") / 100
+    return kpis.area_daily_kpis(telemetry, equipment).join(assays, "day", "left").select(
+        "day", "area", "total_kwh", dry.alias("dry_tons"), metal.alias("metal_tons"), ratio("total_kwh", metal).alias("kwh_per_metal_ton"))
+
+
+def peak_demand(telemetry: DataFrame, equipment: DataFrame, minutes: int = 15) -> DataFrame:
+    """Per day, the interval in which registered machines together drew the most power, and what each drew then.
+
+    Readings outside the default range of power are left out, since a single false one would make the peak.
+    """
+    valid = telemetry.where(F.col("power_kw").between(*DEFAULT_RANGE_RULES["power_kw"])).join(
+        equipment.select("equipment_id"), "equipment_id", "left_semi")
+    start = hour_start("timestamp") + F.make_dt_interval(mins=F.floor(F.minute("timestamp") / minutes).cast("int") * minutes)
+    demand = valid.groupBy(start.alias("interval_start"), "equipment_id").agg(F.avg("power_kw").alias("machine_kw"))
+    plant = demand.groupBy("interval_start").agg(F.sum("machine_kw").alias("plant_kw"))
+    # Rounded, so that sums that differ by the order of their terms only still tie.
+    earliest_highest = F.struct(-F.round("plant_kw", 6), "interval_start")
+    peaks = plant.groupBy(day_of("interval_start").alias("day")).agg(F.min_by(F.struct("interval_start", "plant_kw"), earliest_highest).alias("peak"))
+    return demand.join(peaks.select("day", "peak.*"), "interval_start").select(
+        "day", "equipment_id", "interval_start", "plant_kw", "machine_kw", ratio(F.col("machine_kw") * 100, "plant_kw").alias("share_pct"))
+
+
+def machine_day_mart(telemetry: DataFrame, equipment: DataFrame, downtime: DataFrame, power_prices: DataFrame,
+                     lab_assays: DataFrame) -> DataFrame:
+    """One row per registered machine and calendar day of the telemetry's span, also for days without readings."""
+    span = telemetry.agg(day_of(F.min("timestamp")).alias("first"), day_of(F.max("timestamp")).alias("last")).first()
+    first, last = F.lit(span["first"]).cast("date"), F.lit(span["last"]).cast("date")
+    machines = equipment.select("equipment_id", F.lower(strip_ws("area")).alias("area"))
+    rows = machines.withColumn("day", F.explode(F.sequence(first, last)))
+    totals = kpis.daily_machine_totals(telemetry)
+    utilization = (F.col("running_rows") * 100.0 / F.col("rows")).alias("utilization_pct")
+    kwh, tons = F.col("kw_sum") * SAMPLE_HOURS, F.col("tph_sum") * SAMPLE_HOURS
+    made = totals.join(kpis.daily_price(power_prices), "day", "left").select(
+        "day", "equipment_id", F.col("rows").alias("readings"), utilization, tons.alias("total_tons"), kwh.alias("total_kwh"),
+        ratio(kwh, tons).alias("specific_energy_kwhpt"), (kwh / 1000 * F.col("usd_per_mwh")).alias("energy_cost_usd"))
+    # Outages are clipped to the span first, so one left open for years isn't cut into all its days.
+    periods = outage_periods(downtime, ["equipment_id"]).select(
+        "equipment_id", F.greatest("period_start", first.cast("timestamp_ntz")).alias("period_start"),
+        F.least("period_end", F.date_add(last, 1).cast("timestamp_ntz")).alias("period_end")).where("period_start < period_end")
+    outages = minutes_per_calendar_day(periods, "period_start", "period_end")
+    assays = lab_assays.groupBy(F.col("date").alias("day")).agg(
+        *[F.avg(present(c)).alias(c) for c in ("bond_work_index_kwhpt", "ore_grade_pct")])
+    return rows.join(made, ["day", "equipment_id"], "left").join(outages, ["day", "equipment_id"], "left").join(assays, "day", "left").select(
+        "day", "equipment_id", "area", F.coalesce("readings", F.lit(0)).alias("readings"), "utilization_pct", "total_tons", "total_kwh",
+        "specific_energy_kwhpt", "energy_cost_usd", F.coalesce("minutes", F.lit(0.0)).alias("outage_min"), "bond_work_index_kwhpt", "ore_grade_pct")
+
+
+def load_changes(telemetry: DataFrame) -> DataFrame:
+    """Per load date and machine-day, how many readings a load added, changed or sent again unchanged.
+
+    A reading's content is the set of distinct values that arrived last. All steps need a reading's versions
+    together, so one shuffle by reading serves them all.
+    """
+    number = lambda c: present(c) + F.lit(0.0)  # one zero instead of two
+    values = [F.struct(number(c).alias("value"), F.isnan(c).alias("nan")).alias(c) if c in NUMBERS else F.col(c) for c in TELEMETRY_VALUES]
+    versions = telemetry.repartition("equipment_id", "timestamp").groupBy("equipment_id", "timestamp", "ingested_at").agg(
+        F.sort_array(F.collect_set(F.struct(*values))).alias("content"))
+    loads = versions.groupBy("equipment_id", "timestamp", day_of("ingested_at").alias("load_date")).agg(
+        F.max_by("content", "ingested_at").alias("content"))
+    before = F.lag("content").over(Window.partitionBy("equipment_id", "timestamp").orderBy("load_date"))
+    kinds = loads.select("load_date", day_of("timestamp").alias("day"), "equipment_id", before.isNull().alias("new"),
+                         (before == F.col("content")).alias("same"))
+    return kinds.groupBy("load_date", "day", "equipment_id").agg(
+        F.count_if(F.col("new")).alias("added"), F.count_if(F.expr("NOT new AND NOT same")).alias("changed"), F.count_if(F.expr("NOT new AND same")).alias("unchanged"))

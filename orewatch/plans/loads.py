@@ -48,6 +48,14 @@ def feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.feed_rejects(_feed_lines(spark, tables_dir))
 
 
+def feed_column_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the values of all feed columns, unknown ones under their own names too, and describe each file's columns."""
+    lines = _feed_lines(spark, tables_dir)
+    table = scratch_dir(spark, "feed-cells")
+    feeds.feed_cells(lines).write.partitionBy("declared").parquet(table)
+    return feeds.feed_column_drift(lines, spark.read.schema("file_path string, column_name string").parquet(table))
+
+
 def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load all landing batches in turn into a new, empty warehouse; its KPI table afterwards."""
     wh = scratch_dir(spark, "refreshed")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orewatch.operators import production
-from orewatch.plans.downtime import NORMALIZED_REASON
-from orewatch.plans.kpis import DAILY_SUMMARY_SQL
+from orewatch.plans.downtime import DOWNTIME_INTERVAL_UNION_SQL, NORMALIZED_REASON
+from orewatch.plans.kpis import AREA_DAILY_KPIS_SQL, DAILY_ENERGY_COST_SQL, DAILY_SUMMARY_SQL
+from orewatch.session import scratch_dir
 from orewatch.sources.tables import Tables
 
 _VALID = "equipment_id IS NOT NULL AND end_ts IS NOT NULL AND end_ts > start_ts"
@@ -141,3 +142,84 @@ SELECT CASE WHEN no_machine = 0 THEN 'machine' WHEN no_area = 0 THEN 'area' ELSE
 FROM g LEFT JOIN m ON m.start = coalesce(g.day, g.month) AND m.monthly = (by_month = 1) AND m.plant = (no_area = 1)
                   AND m.area IS NOT DISTINCT FROM g.area
 """
+
+
+def metal_production_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return production.metal_production_daily(t.telemetry, t.equipment, t.lab_assays)
+
+
+METAL_PRODUCTION_DAILY_SQL = f"""
+WITH a AS (SELECT date AS day, avg(CASE WHEN NOT isnan(moisture_pct) THEN moisture_pct END) AS moisture,
+                  avg(CASE WHEN NOT isnan(ore_grade_pct) THEN ore_grade_pct END) AS grade FROM lab_assays GROUP BY 1),
+m AS (SELECT k.day, area, total_kwh, total_tons * (1 - moisture) AS dry_tons, total_tons * (1 - moisture) * grade / 100 AS metal_tons
+      FROM ({AREA_DAILY_KPIS_SQL}) k LEFT JOIN a ON a.day = k.day)
+SELECT *, CASE WHEN metal_tons <> 0 THEN total_kwh / metal_tons END AS kwh_per_metal_ton FROM m
+"""
+
+
+def peak_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return production.peak_demand(t.telemetry, t.equipment)
+
+
+PEAK_DEMAND_SQL = """
+WITH m AS (SELECT time_bucket(INTERVAL 15 MINUTE, "timestamp") AS interval_start, equipment_id, avg(power_kw) AS machine_kw
+           FROM telemetry WHERE power_kw BETWEEN 0 AND 5000 AND equipment_id IN (SELECT equipment_id FROM equipment) GROUP BY 1, 2),
+p AS (SELECT *, sum(machine_kw) OVER (PARTITION BY interval_start) AS plant_kw FROM m),
+r AS (SELECT *, rank() OVER (PARTITION BY CAST(interval_start AS DATE) ORDER BY round(plant_kw, 6) DESC, interval_start) AS place FROM p)
+SELECT CAST(interval_start AS DATE) AS day, equipment_id, interval_start, plant_kw, machine_kw,
+       CASE WHEN plant_kw <> 0 THEN 100 * machine_kw / plant_kw END AS share_pct
+FROM r WHERE place = 1
+"""
+
+
+def write_machine_day_mart(spark: SparkSession, tables_dir: str, table: str) -> None:
+    """Write the dashboards' fact table, laid out by day, in place of an earlier one."""
+    t = Tables(spark, tables_dir)
+    mart = production.machine_day_mart(t.telemetry, t.equipment, t.downtime, t.power_prices, t.lab_assays)
+    (mart.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("day").parquet(table))
+
+
+def machine_day_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table = scratch_dir(spark, "machine-day-mart")
+    write_machine_day_mart(spark, tables_dir, table)
+    stored = spark.read.parquet(table)
+    return stored.select("day", *[c for c in stored.columns if c != "day"])
+
+
+MACHINE_DAY_MART_SQL = f"""
+WITH d AS (SELECT CAST(unnest(generate_series(CAST(min("timestamp") AS DATE), CAST(max("timestamp") AS DATE), INTERVAL 1 DAY)) AS DATE) AS day
+           FROM telemetry),
+r AS (SELECT CAST("timestamp" AS DATE) AS day, equipment_id, count(*) AS readings, 100.0 * count(*) FILTER (WHERE status = 1) / count(*) AS util
+      FROM telemetry GROUP BY 1, 2),
+o AS (SELECT d.day, u.equipment_id,
+             sum(epoch_us(least(period_end, d.day + INTERVAL 1 DAY)) - epoch_us(greatest(period_start, CAST(d.day AS TIMESTAMP)))) / 6e7 AS minutes
+      FROM d JOIN ({DOWNTIME_INTERVAL_UNION_SQL}) u ON u.period_start < d.day + INTERVAL 1 DAY AND u.period_end > d.day GROUP BY 1, 2),
+a AS (SELECT date AS day, avg(CASE WHEN NOT isnan(bond_work_index_kwhpt) THEN bond_work_index_kwhpt END) AS bond,
+             avg(CASE WHEN NOT isnan(ore_grade_pct) THEN ore_grade_pct END) AS grade FROM lab_assays GROUP BY 1)
+SELECT d.day, e.equipment_id, lower(trim(e.area)) AS area, coalesce(readings, 0) AS readings, util AS utilization_pct, s.total_tons, s.total_kwh,
+       s.specific_energy_kwhpt, c.energy_cost_usd, coalesce(minutes, 0) AS outage_min, bond AS bond_work_index_kwhpt, grade AS ore_grade_pct
+FROM equipment e CROSS JOIN d
+LEFT JOIN r ON r.day = d.day AND r.equipment_id = e.equipment_id
+LEFT JOIN ({DAILY_SUMMARY_SQL}) s ON s.day = d.day AND s.equipment_id = e.equipment_id
+LEFT JOIN ({DAILY_ENERGY_COST_SQL}) c ON c.day = d.day AND c.equipment_id = e.equipment_id
+LEFT JOIN o ON o.day = d.day AND o.equipment_id = e.equipment_id LEFT JOIN a ON a.day = d.day
+"""
+
+
+def load_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return production.load_changes(Tables(spark, tables_dir).telemetry)
+
+
+LOAD_CHANGES_SQL = """
+WITH v AS (SELECT equipment_id, "timestamp" AS ts, ingested_at,
+                  list_sort(list(DISTINCT (area, throughput_tph, power_kw, temperature_c, pressure_kpa, status)::VARCHAR)) AS content
+           FROM telemetry GROUP BY 1, 2, 3),
+l AS (SELECT equipment_id, ts, CAST(ingested_at AS DATE) AS load_date, arg_max(content, ingested_at) AS content FROM v GROUP BY 1, 2, 3),
+b AS (SELECT *, lag(content) OVER (PARTITION BY equipment_id, ts ORDER BY load_date) AS before FROM l)
+SELECT load_date, CAST(ts AS DATE) AS day, equipment_id, count(*) FILTER (WHERE before IS NULL) AS added,
+       count(*) FILTER (WHERE before <> content) AS changed, count(*) FILTER (WHERE before = content) AS unchanged
+FROM b GROUP BY 1, 2, 3
+"""

@@ -143,6 +143,45 @@ def feed_rejects(feed_lines: DataFrame) -> DataFrame:
     return split_lines(feed_lines.where(feed.isin(list(FEEDS)))).select("file_path", "line_no", F.inline(cells))
 
 
+def feed_cells(feed_lines: DataFrame) -> DataFrame:
+    """Every present value of every known feed by file, line and column name as the header writes it.
+
+    ``declared`` tells whether the feed's schema has the column; values of others are kept here and nowhere else.
+    Of columns with the same name the first counts.
+    """
+    cells = _named_headers(feed_lines).select("file_path", F.posexplode("names").alias("_i", "column_name"), "names", "expected").where(
+        F.array_position("names", F.col("column_name")) == F.col("_i") + 1)
+    columns = cells.groupBy("file_path").agg(F.collect_list(F.struct(
+        "_i", "column_name", F.array_contains("expected", F.col("column_name")).alias("declared"))).alias("columns"))
+    lines = feed_lines.where("line_no > 1").select("file_path", "line_no", split_fields(clean_line(F.col("line"))).alias("_fields"))
+    values = F.transform("columns", lambda c: F.struct(
+        c.column_name.alias("column_name"), c.declared.alias("declared"), missing_to_null(F.get("_fields", c["_i"])).alias("value")))
+    return lines.join(columns, "file_path").select("file_path", "line_no", F.inline(values)).where("value IS NOT NULL")
+
+
+def _named_headers(feed_lines: DataFrame) -> DataFrame:
+    """Per file of a known feed, the ``names`` in its header (none without one) and the ``expected`` ones."""
+    feed = F.substring_index("file_path", "/", -1)
+    expected = F.coalesce(*[F.when(feed == name, F.array(*[F.lit(f.name) for f in schema.fields])) for name, (_, schema) in FEEDS.items()])
+    header = F.max(F.when(F.col("line_no") == 1, F.col("line")))
+    files = feed_lines.where(feed.isin(list(FEEDS))).groupBy("file_path").agg(header.alias("header"))
+    return files.select("file_path", F.coalesce(split_fields(clean_line(F.col("header"))), F.array().cast("array<string>")).alias("names"),
+                        expected.alias("expected"))
+
+
+def feed_column_drift(feed_lines: DataFrame, cells: DataFrame) -> DataFrame:
+    """Per file and column that its header names or its feed declares: its place, and how many lines fill it.
+
+    ``cells`` are the stored ``feed_cells``.
+    """
+    columns = _named_headers(feed_lines).select("file_path", "names", "expected", F.explode(F.array_union("names", "expected")).alias("column_name"))
+    place = F.array_position("names", F.col("column_name")).cast("int")
+    filled = cells.groupBy("file_path", "column_name").agg(F.count("*").alias("filled"))
+    return columns.join(filled, ["file_path", "column_name"], "left").select(
+        "file_path", "column_name", F.when(place > 0, place).alias("position"),
+        F.array_contains("expected", F.col("column_name")).alias("declared"), F.coalesce("filled", F.lit(0)).alias("filled"))
+
+
 def parse_whole_files(files: DataFrame, schema: T.StructType, path_col: str = "file_path",
                       text_col: str = "value") -> DataFrame:
     """Typed rows from whole-file rows (one row per file holding its full text).

@@ -141,6 +141,15 @@ def _held(write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int],
     return run
 
 
+def without_keys(rows: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` whose ``keys`` don't occur in ``others``; NULL equals NULL."""
+    others = others.select(*[F.col(k).alias(f"_other_{k}") for k in keys])
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_other_{k}"))
+    return rows.join(others, same, "left_anti")
+
+
 def replace_keys(spark: SparkSession, updates: DataFrame, table: str, keys: list[str], schema: T.StructType,
                  partition: str = "day") -> None:
     """Upsert ``updates`` into a Parquet table laid out by ``partition``, replacing rows by ``keys``.
@@ -151,7 +160,7 @@ def replace_keys(spark: SparkSession, updates: DataFrame, table: str, keys: list
     parts = [r[0] for r in updates.select(partition).distinct().collect()]
     current = _read_or_empty(spark, table, schema)
     current = current.where(F.col(partition).isin(parts))
-    merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates.select(*schema.fieldNames()))
+    merged = without_keys(current, updates, keys).unionByName(updates.select(*schema.fieldNames()))
     merged = merged.checkpoint(eager=True)
     (merged.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(table))
@@ -224,7 +233,7 @@ def first_arrivals(spark: SparkSession, batch: DataFrame, sink: str) -> DataFram
     days = [r[0] for r in best.select("day").distinct().collect()]
     schema = T.StructType(TELEMETRY_INGESTED.fields + [T.StructField("day", T.DateType())])
     held = _read_or_empty(spark, sink, schema).where(F.col("day").isin(days)).select(*TELEMETRY_KEY, "day")
-    return best.join(held, [*TELEMETRY_KEY, "day"], "left_anti")
+    return without_keys(best, held, [*TELEMETRY_KEY, "day"])
 
 
 def start_dedup(spark: SparkSession, stream: DataFrame, sink: str, checkpoint: str,
