@@ -1,7 +1,8 @@
 """Chat records of any layout as training text with a loss mask.
 
-Records arrive as JSON. The paths of their nested fields are hashed into a fingerprint
-of the layout, which selects a declared mapping to canonical turns (role, text). The turns are
+Records arrive as JSON. The paths of those nested fields that some mapping uses are hashed into a
+fingerprint of the layout, which selects a declared mapping to canonical turns (role, text); further
+fields, such as ids and names, don't matter. Callers may declare layouts of their own. The turns are
 written in one template, and the mask marks the texts of the assistant.
 
 Control strings inside a text, such as ``</s>`` or ``<|end|>``, get a backslash after their first
@@ -9,8 +10,8 @@ character (one more if they have some already), so they can't be taken for the t
 ``read_turns`` gets back exactly what went in.
 
 Nulls and edge cases: a null text or role is empty. Turns are sorted by turn, then role, then text,
-nulls first, and repeated rows are kept. A record whose layout has no mapping, or that isn't
-JSON, gets no turns and no text, only its fingerprint.
+nulls first, and repeated rows are kept. Texts that aren't strings are written as JSON. A record whose
+layout has no mapping, or that isn't JSON, gets no turns and no text, only the fingerprint of all its fields.
 """
 
 from __future__ import annotations
@@ -47,34 +48,55 @@ def field_paths(value, path: str = "") -> set[str]:
     return {path}
 
 
-def fingerprint(record) -> str:
-    return sha256("\n".join(sorted(field_paths(record))).encode()).hexdigest()[:16]
+def fingerprint(paths: set[str]) -> str:
+    return sha256("\n".join(sorted(paths)).encode()).hexdigest()[:16]
 
 
-# Layouts: an example of each with the mapping, which is either the list's field with its role
-# and text fields, or the role of each text field in order. Fields joined by "+" make one text.
+# Layouts: an example of each with the mapping, which is either the list's field with its role and
+# text fields and other names of roles, or the role of each text field in order. Fields joined by "+" make one text.
 LAYOUTS = [
-    ({"turns": [{"turn": 0, "role": "", "text": ""}]}, ("turns", "role", "text")),
-    ({"messages": [{"role": "", "content": ""}]}, ("messages", "role", "content")),
-    ({"conversations": [{"from": "", "value": ""}]}, ("conversations", "from", "value")),
+    ({"turns": [{"turn": 0, "role": "", "text": ""}]}, ("turns", "role", "text", {})),
+    ({"messages": [{"role": "", "content": ""}]}, ("messages", "role", "content", ROLES)),
+    ({"conversations": [{"from": "", "value": ""}]}, ("conversations", "from", "value", ROLES)),
     ({"prompt": "", "response": ""}, {"prompt": "user", "response": "assistant"}),
     ({"prompt": "", "completion": ""}, {"prompt": "user", "completion": "assistant"}),
     ({"system": "", "prompt": "", "response": ""}, {"system": "system", "prompt": "user", "response": "assistant"}),
     ({"instruction": "", "output": ""}, {"instruction": "user", "output": "assistant"}),
     ({"instruction": "", "input": "", "output": ""}, {"instruction+input": "user", "output": "assistant"}),
 ]
-MAPPINGS = {fingerprint(example): mapping for example, mapping in LAYOUTS}
 
 
-def canonical_turns(record, mappings: dict = MAPPINGS) -> list[tuple[str, str]] | None:
+class Mappings:
+    """Layouts by fingerprint. Later ones replace earlier ones with the same fields."""
+
+    def __init__(self, layouts: list[tuple]):
+        self.used = set().union(*(field_paths(example) for example, _ in layouts))
+        self.by_layout = {fingerprint(field_paths(example)): mapping for example, mapping in layouts}
+
+    def layout(self, record) -> str:
+        paths = field_paths(record)
+        known = fingerprint(paths & self.used)
+        return known if known in self.by_layout else fingerprint(paths)
+
+
+KNOWN = Mappings(LAYOUTS)
+
+
+def as_text(value) -> str:
+    return value if isinstance(value, str) else "" if value is None else json.dumps(value, ensure_ascii=False)
+
+
+def canonical_turns(record, mappings: Mappings = KNOWN) -> list[tuple[str, str]] | None:
     """The record's (role, text) turns, or None if its layout has no mapping."""
-    mapping = mappings.get(fingerprint(record))
+    mapping = mappings.by_layout.get(mappings.layout(record))
     if mapping is None:
         return None
-    if isinstance(mapping, tuple):
-        turns, role, text = mapping
-        return [(ROLES.get(t[role], t[role] or ""), t[text] or "") for t in record[turns]]
-    return [(role, "\n".join(record[f] for f in fields.split("+") if record[f])) for fields, role in mapping.items()]
+    if isinstance(mapping, dict):
+        return [(role, "\n".join(as_text(record[f]) for f in fields.split("+") if record[f])) for fields, role in mapping.items()]
+    turns, role, text, names = mapping
+    if not all(isinstance(t, dict) for t in record[turns]):
+        return None
+    return [(names.get(as_text(t.get(role)), as_text(t.get(role))), as_text(t.get(text))) for t in record[turns]]
 
 
 def format_turns(turns: list[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
@@ -93,8 +115,13 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     return [(unquote(role), unescape(text)) for role, text in TURN.findall(formatted)]
 
 
-def format_records(records: DataFrame, key: str) -> DataFrame:
-    """Format the JSON column ``record``: key, layout, formatted text and loss_mask (start, stop)."""
+def format_records(records: DataFrame, key: str, layouts: list[tuple] = ()) -> DataFrame:
+    """Format the JSON column ``record``: key, layout, formatted text and loss_mask (start, stop).
+
+    ``layouts`` are declared like ``LAYOUTS`` and add to these.
+    """
+    mappings = Mappings([*LAYOUTS, *layouts])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
@@ -103,9 +130,9 @@ def format_records(records: DataFrame, key: str) -> DataFrame:
                     record = json.loads(text.as_py() or "null")
                 except ValueError:
                     record = None
-                turns = canonical_turns(record)
+                turns = canonical_turns(record, mappings)
                 formatted, mask = (None, None) if turns is None else format_turns(turns)
-                rows.append({"layout": fingerprint(record), "formatted": formatted,
+                rows.append({"layout": mappings.layout(record), "formatted": formatted,
                              "loss_mask": mask and [{"start": a, "stop": b} for a, b in mask]})
             kind = pa.struct([("layout", pa.string()), ("formatted", pa.string()), ("loss_mask", pa.list_(
                 pa.struct([("start", pa.int32()), ("stop", pa.int32())])))])

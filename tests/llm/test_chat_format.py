@@ -26,7 +26,10 @@ def test_round_trip_and_mask():
     ({"instruction": "a", "input": "c", "output": "b"}, [("user", "a\nc"), ("assistant", "b")]),
     ({"messages": [{"role": "user", "content": "a"}, {"role": "assistant", "content": None}]}, [("user", "a"), ("assistant", "")]),
     ({"conversations": [{"from": "human", "value": "a"}, {"from": "gpt", "value": "b"}]}, [("user", "a"), ("assistant", "b")]),
-    ({"messages": "a"}, None), ({}, None), (None, None)])
+    ({"id": 7, "messages": [{"role": "user", "name": "x", "content": "a"}, {"role": "model", "content": 5}]}, [("user", "a"), ("assistant", "5")]),
+    ({"turns": [{"turn": 1, "role": "model", "text": "a"}], "meta": {"source": "x"}}, [("model", "a")]),
+    ({"messages": [{"role": "user", "content": "a"}, {"role": "tool"}]}, [("user", "a"), ("tool", "")]),
+    ({"messages": [{"role": "user", "content": "a"}, "b"]}, None), ({"messages": "a"}, None), ({}, None), (None, None)])
 def test_layouts(record, turns):
     assert canonical_turns(record) == turns
 
@@ -37,6 +40,25 @@ def test_unknown_layouts_keep_their_row(spark):
     assert got[1].formatted and [got[i].formatted for i in (2, 3, 4)] == [None] * 3 and got[4].layout
 
 
+def test_layouts_of_the_caller(spark):
+    rows = [(1, json.dumps({"q": "a", "a": "b", "id": 1})), (2, json.dumps({"log": [{"who": "bot", "said": "c"}]}))]
+    layouts = [({"q": "", "a": ""}, {"q": "user", "a": "assistant"}), ({"log": [{"who": "", "said": ""}]}, ("log", "who", "said", {"bot": "assistant"}))]
+    got = {r.id: read_turns(r.formatted) for r in format_records(spark.createDataFrame(rows, "id long, record string"), "id", layouts).collect()}
+    assert got == {1: [("user", "a"), ("assistant", "b")], 2: [("assistant", "c")]}
+
+
+def test_stored_conversations(spark, sf001):
+    stored = spark.read.parquet(f"{sf001}/conversations.parquet")
+    expected = {}
+    for r in sorted(stored.collect(), key=lambda r: (r.conv_id, r.turn)):
+        expected.setdefault(r.conv_id, []).append((r.role, r.text or ""))
+    for row in conversation_digests(stored).collect():
+        turns = expected.pop(row.conv_id)
+        assert row.turns_sha256 == sha256("".join(f"{role}\n{text}\n" for role, text in turns).encode()).hexdigest()
+        assert row.loss_sha256 == sha256("".join(text for role, text in turns if role == "assistant").encode()).hexdigest()
+    assert not expected
+
+
 def test_conversations(spark):
     rows = [(1, 2, "assistant", "b", 0), (1, 1, "user", None, 0), (1, 3, None, "<s>", 0), (1, 3, None, "<s>", 0), (2, None, "assistant", "x", 0),
             (1, 10, "assistant", "c", 0), (None, 1, "user", "y", 0)]
