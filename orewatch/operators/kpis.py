@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orewatch.functions import day_of, hour_start, on_day, parse_day, present, ratio, strip_ws
-from orewatch.schemas import SAMPLE_HOURS
+from orewatch.schemas import SAMPLE_HOURS, TELEMETRY_INGESTED
 
 H = SAMPLE_HOURS
 
@@ -111,19 +111,19 @@ def target_thresholds(targets: DataFrame) -> DataFrame:
     )
 
 
-def telemetry_with_targets(telemetry: DataFrame, targets: DataFrame) -> DataFrame:
-    """Every reading with its day and its machine's min throughput and max specific energy.
+def telemetry_with_targets(telemetry: DataFrame, targets: DataFrame, day=None) -> DataFrame:
+    """Every reading, or those of one ``day``, with its machine's min throughput and max specific energy.
 
     A reading appears once per exactly matching target row and once with NULL
     thresholds when nothing matches.
     """
     tg = targets.select("equipment_id", "min_throughput_tph", "max_specific_energy_kwhpt")
     return (
-        telemetry.join(tg, "equipment_id", "left")
+        one_day(telemetry, day).drop("day").join(tg, "equipment_id", "left")
         .select(
             day_of("timestamp").alias("day"),
-            "timestamp", "equipment_id", "area", "throughput_tph", "power_kw", "temperature_c",
-            "pressure_kpa", "status", "ingested_at", "min_throughput_tph", "max_specific_energy_kwhpt",
+            *[c for c in TELEMETRY_INGESTED.fieldNames() if c in telemetry.columns],
+            "min_throughput_tph", "max_specific_energy_kwhpt",
         )
     )
 

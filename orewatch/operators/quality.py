@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orewatch.functions import day_of, minutes_between, on_day, record_key, strip_ws
+from orewatch.functions import day_of, minutes_between, record_key, strip_ws
+from orewatch.operators.kpis import one_day
 from orewatch.schemas import DEFAULT_RANGE_RULES, FINDING_COLUMNS, TELEMETRY_KEY, TELEMETRY_VALUES
 
 TELEMETRY_TABLE = "fact_telemetry"
@@ -293,9 +294,7 @@ def equipment_list(equipment: DataFrame) -> DataFrame:
 
 def equipment_timeseries(telemetry: DataFrame, day=None, equipment_id: str | None = None) -> DataFrame:
     """Readings with day, throughput, power and status; optionally one day or machine."""
-    if day is not None:
-        telemetry = telemetry.where(on_day("timestamp", day))
-    out = telemetry.select(day_of("timestamp").alias("day"), "timestamp", "equipment_id", "throughput_tph",
+    out = one_day(telemetry, day).select(day_of("timestamp").alias("day"), "timestamp", "equipment_id", "throughput_tph",
                            "power_kw", "status")
     if equipment_id is not None:
         out = out.where(F.col("equipment_id") == equipment_id)

@@ -39,6 +39,7 @@ def test_kpis_aggregate_before_joining_targets(spark, sf0001):
 
 def test_day_filter_prunes_warehouse_partitions(spark, sf0001):
     from orewatch.operators import kpis as kpi_ops
+    from orewatch.operators import quality as quality_ops
     from orewatch.plans import warehouse
     from orewatch.session import scratch_dir
     from orewatch.sources.tables import read_table
@@ -46,7 +47,8 @@ def test_day_filter_prunes_warehouse_partitions(spark, sf0001):
     wh = scratch_dir(spark, "test-prune")
     warehouse.overwrite_table(read_table(spark, sf0001, "telemetry").drop("ingested_at"), wh, "fact_telemetry")
     stored = warehouse.read_warehouse_table(spark, wh, "fact_telemetry")
-    plan = _plan(kpi_ops.daily_summary(stored, day="2026-05-02"))
-    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
-    assert "PartitionFilters: [isnotnull(day" in scan and "2026-05-02" in scan
-    assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp" in scan
+    targets = read_table(spark, sf0001, "equipment_targets")
+    for result in (kpi_ops.daily_summary(stored, day="2026-05-02"), quality_ops.equipment_timeseries(stored, day="2026-05-02"),
+                   kpi_ops.telemetry_with_targets(stored, targets, day="2026-05-02")):
+        scan = [line for line in _plan(result).splitlines() if "FileScan parquet" in line and "PartitionFilters: [isnotnull(day" in line][0]
+        assert "2026-05-02" in scan and "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp" in scan
