@@ -35,14 +35,23 @@ def test_codewords_differ_in_many_bits():
         assert apart.min() >= codes.shape[1] // 4
 
 
+def test_quality_cut_comes_from_all_labels(spark, sf001):
+    docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
+    scores = quality_ranking.score_documents(docs, quality_ranking.train(docs, labels, sample=20), labels)
+    rows = scores.join(labels.where("quality IN (0, 1)"), "doc_id").select("score", "quality").collect()
+    below = sum(r.score < quality_ranking.THRESHOLD for r in rows)
+    assert abs(below - sum(r.quality == 0 for r in rows)) <= 2
+    assert quality_ranking.score_documents(docs.limit(0), quality_ranking.train(docs.limit(0), labels), labels).count() == 0
+
+
 def test_quality(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     rows = quality_ranking.document_quality(spark, sf001).join(labels, "doc_id").where("held_out").collect()
     good, bad = [r.score for r in rows if r.quality == 1], [r.score for r in rows if r.quality == 0]
     assert np.mean([g > b for g in good for b in bad]) > 0.9
     docs = odd_rows(spark)
-    for model in (quality_ranking.train(docs, labels), quality_ranking.train(docs, labels.limit(0))):
-        got = quality_ranking.score_documents(docs, model).collect()
+    for known in (labels, labels.limit(0)):
+        got = quality_ranking.score_documents(docs, quality_ranking.train(docs, known), known).collect()
         assert len(got) == len(ODD) and all(0 <= r.score <= 1 for r in got)
 
 
