@@ -44,8 +44,9 @@ STEP = 1 << 15  # words scored at once
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(-1, keepdims=True))
-    return x / x.sum(-1, keepdims=True)
+    x = np.exp(x - x.max(0))
+    x /= x.sum(0)
+    return x
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -53,16 +54,19 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 class GatedModel:
-    """A gated recurrent unit over word numbers below CLASSES * MEMBERS, with a class-factored softmax."""
+    """A gated recurrent unit over word numbers below CLASSES * MEMBERS, with a class-factored softmax.
+
+    Arrays have a row for each unit or symbol and a column for each word, so numpy works along many words at once.
+    """
 
     def __init__(self, counts: np.ndarray, units: int = UNITS):
         draw = np.random.default_rng(0)
         small = lambda *shape: (0.1 * draw.standard_normal(shape)).astype(np.float32)
-        share = np.log(np.pad(counts, (0, CLASSES * MEMBERS - len(counts))) + 0.5).reshape(CLASSES, MEMBERS)
+        share = np.log(np.pad(counts, (0, CLASSES * MEMBERS - len(counts))) + 0.5).reshape(CLASSES, MEMBERS, 1)
         # Biases start at the words' frequencies, so the untrained model is a unigram model.
-        self.p = {"input": small(CLASSES * MEMBERS, 3 * units), "state": small(units, 3 * units), "gates": small(3 * units),
-                  "class": 0 * small(units, CLASSES), "class_bias": np.log(np.exp(share).sum(1)).astype(np.float32),
-                  "member": 0 * small(CLASSES, units, MEMBERS), "member_bias": share.astype(np.float32)}
+        self.p = {"input": small(3 * units, CLASSES * MEMBERS), "state": small(3 * units, units), "gates": small(3 * units, 1),
+                  "class": 0 * small(CLASSES, units), "class_bias": np.log(np.exp(share).sum(1)).astype(np.float32),
+                  "member": 0 * small(CLASSES, MEMBERS, units), "member_bias": share.astype(np.float32)}
         self.units = units
 
     def weights(self) -> np.ndarray:
@@ -77,63 +81,65 @@ class GatedModel:
     def step(self, words: np.ndarray, state: np.ndarray) -> tuple:
         """The next state, and what backpropagation needs. An end token clears the state it meets."""
         h = self.units
-        state = state * (words > 0)[:, None]
-        given = self.p["input"][words] + self.p["gates"]
-        recurrent = state @ self.p["state"]
-        gates = _sigmoid(given[:, :2 * h] + recurrent[:, :2 * h])
-        keep, reset = gates[:, :h], gates[:, h:]
-        fresh = np.tanh(given[:, 2 * h:] + reset * recurrent[:, 2 * h:])
-        return keep * state + (1 - keep) * fresh, (words, state, keep, reset, fresh, recurrent[:, 2 * h:])
+        state = state * (words > 0)
+        given = np.take(self.p["input"], words, 1)
+        given += self.p["gates"]
+        recurrent = self.p["state"] @ state
+        gates = _sigmoid(given[:2 * h] + recurrent[:2 * h])
+        keep, reset = gates[:h], gates[h:]
+        fresh = np.tanh(given[2 * h:] + reset * recurrent[2 * h:])
+        return fresh + keep * (state - fresh), (words, state, keep, reset, fresh, recurrent[2 * h:])
 
     def log_probability(self, states: np.ndarray, words: np.ndarray, slopes: dict | None = None):
         """Natural log-probability of each word after its state; fills ``slopes`` of the loss and returns the states' ones."""
-        group, member = np.divmod(words, MEMBERS)
-        chance = _softmax(states @ self.p["class"] + self.p["class_bias"])
-        result = np.log(chance[np.arange(len(words)), group])
-        back = None
+        # Words of a class lie side by side, which the 16-bit sort does fast.
+        order = np.argsort((words // MEMBERS).astype(np.int16), kind="stable")
+        (group, member), states, at = np.divmod(words[order], MEMBERS), np.take(states, order, 1), np.arange(len(words))
+        edges = np.searchsorted(group, np.arange(CLASSES + 1))
+        chance = _softmax(self.p["class"] @ states + self.p["class_bias"])
+        logs, back = np.log(chance[group, at]), None
         if slopes is not None:
-            chance[np.arange(len(words)), group] -= 1
-            slopes["class"], slopes["class_bias"] = states.T @ chance, chance.sum(0)
-            back = chance @ self.p["class"].T
-        order = np.argsort(group, kind="stable")
-        edges = np.searchsorted(group[order], np.arange(CLASSES + 1))
+            chance[group, at] -= 1
+            slopes["class"], slopes["class_bias"] = chance @ states.T, chance.sum(1, keepdims=True)
+            back = self.p["class"].T @ chance
         for c in np.flatnonzero(np.diff(edges)):
-            rows = order[edges[c]:edges[c + 1]]
-            chance = _softmax(states[rows] @ self.p["member"][c] + self.p["member_bias"][c])
-            result[rows] += np.log(chance[np.arange(len(rows)), member[rows]])
+            part = slice(edges[c], edges[c + 1])
+            chance, own = _softmax(self.p["member"][c] @ states[:, part] + self.p["member_bias"][c]), (member[part], at[:edges[c + 1] - edges[c]])
+            logs[part] += np.log(chance[own])
             if slopes is not None:
-                chance[np.arange(len(rows)), member[rows]] -= 1
-                slopes["member"][c], slopes["member_bias"][c] = states[rows].T @ chance, chance.sum(0)
-                back[rows] += chance @ self.p["member"][c].T
-        return result, back
+                chance[own] -= 1
+                slopes["member"][c], slopes["member_bias"][c] = chance @ states[:, part].T, chance.sum(1, keepdims=True)
+                back[:, part] += self.p["member"][c].T @ chance
+        places = np.empty_like(order)
+        places[order] = at
+        return logs[places], None if back is None else np.take(back, places, 1)
 
     def _window(self, given: np.ndarray, wanted: np.ndarray, live: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, dict]:
         """State after a window and the slopes of its mean loss, by truncated backpropagation through time."""
-        h, steps, states = self.units, [], []
+        steps, states = [], []
         for words in given:
             state, kept = self.step(words, state)
             steps.append(kept)
             states.append(state)
-        slopes, inputs = {name: np.zeros_like(value) for name, value in self.p.items()}, []
-        back = np.zeros((*live.shape, h), np.float32)
-        back[live] = self.log_probability(np.stack(states)[live], wanted[live], slopes)[1]
-        later = np.zeros_like(state)
-        for (words, before, keep, reset, fresh, recurrent), own in zip(steps[::-1], back[::-1]):
+        slopes = {name: np.zeros_like(value) for name, value in self.p.items()}
+        back, live = np.zeros((self.units, live.size), np.float32), np.flatnonzero(live)
+        back[:, live] = self.log_probability(np.concatenate(states, 1)[:, live], wanted.ravel()[live], slopes)[1]
+        later, inputs, turned = np.zeros_like(state), [], []
+        for (words, before, keep, reset, fresh, recurrent), own in zip(steps[::-1], np.split(back, len(steps), 1)[::-1]):
             later = later + own
-            d_fresh = later * (1 - keep) * (1 - fresh ** 2)
+            d_fresh = later * (1 - keep) * (1 - fresh * fresh)
             d_keep = later * (before - fresh) * keep * (1 - keep)
             d_reset = d_fresh * recurrent * reset * (1 - reset)
-            d_given = np.concatenate([d_keep, d_reset, d_fresh], 1)
-            d_state = np.concatenate([d_keep, d_reset, d_fresh * reset], 1)
-            inputs.append(d_given)
-            slopes["gates"] += d_given.sum(0)
-            slopes["state"] += before.T @ d_state
-            later = (later * keep + d_state @ self.p["state"].T) * (words > 0)[:, None]
-        words, inputs = given[::-1].ravel(), np.concatenate(inputs)
-        order = np.argsort(words, kind="stable")
+            inputs.append(np.concatenate([d_keep, d_reset, d_fresh]))
+            turned.append(np.concatenate([d_keep, d_reset, d_fresh * reset]))
+            later = (later * keep + self.p["state"].T @ turned[-1]) * (words > 0)
+        slopes["state"] += np.concatenate(turned, 1) @ np.concatenate([kept[1] for kept in steps[::-1]], 1).T
+        words, inputs = given[::-1].ravel(), np.concatenate(inputs, 1)
+        slopes["gates"] += inputs.sum(1, keepdims=True)
+        order = np.argsort(words.astype(np.int16), kind="stable")
         firsts = np.flatnonzero(np.diff(words[order], prepend=-1))
-        slopes["input"][words[order][firsts]] = np.add.reduceat(inputs[order], firsts)
-        return state, {name: value / max(live.sum(), 1) for name, value in slopes.items()}
+        slopes["input"][:, words[order][firsts]] = np.add.reduceat(np.take(inputs, order, 1), firsts, 1)
+        return state, {name: value / max(len(live), 1) for name, value in slopes.items()}
 
     def fit(self, chunks: Iterable[np.ndarray], rate: float = 0.01) -> GatedModel:
         """Train in one pass on chunks of documents given as word numbers, each document ended by the end token (number 0)."""
@@ -146,7 +152,7 @@ class GatedModel:
             flat = np.pad(words.astype(int), (1, streams * steps - len(words)))
             given, wanted = (part.reshape(streams, steps).T for part in (flat[:-1], flat[1:]))
             live = (np.arange(streams * steps) < len(words)).reshape(streams, steps).T
-            state = np.zeros((streams, self.units), np.float32)
+            state = np.zeros((self.units, streams), np.float32)
             for first in range(0, steps, WINDOW):
                 part = slice(first, first + WINDOW)
                 state, slopes = self._window(given[part], wanted[part], live[part], state)
@@ -162,18 +168,18 @@ class GatedModel:
         order = np.argsort(-lengths, kind="stable")
         starts, sizes = (np.cumsum(lengths) - lengths)[order], lengths[order]
         totals = np.zeros(len(lengths))
-        state = np.zeros((len(lengths), self.units), np.float32)
+        state = np.zeros((self.units, len(lengths)), np.float32)
         given, at, count, held, wanted, owner = np.zeros(len(lengths), int), 0, 0, [], [], []
         while len(sizes) and at < sizes[0]:
             live = int(np.searchsorted(-sizes, -at))  # longest first, so those not yet at their end lead
-            state, _ = self.step(given[:live], state[:live])
+            state, _ = self.step(given[:live], state[:, :live])
             given = words[starts[:live] + at]
             held.append(state)
             wanted.append(given)
             owner.append(order[:live])
             at, count = at + 1, count + live
             if count >= STEP or at == sizes[0]:
-                chance, _ = self.log_probability(np.concatenate(held), np.concatenate(wanted))
+                chance, _ = self.log_probability(np.concatenate(held, 1), np.concatenate(wanted))
                 totals += np.bincount(np.concatenate(owner), chance, len(totals))
                 count, held, wanted, owner = 0, [], [], []
         return totals

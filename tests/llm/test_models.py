@@ -101,7 +101,7 @@ def test_slopes_match_differences():
     model = gated_lm.GatedModel(np.arange(1, 60), units=3)
     draw = np.random.default_rng(0)
     model.p = {name: draw.standard_normal(value.shape) * 0.5 for name, value in model.p.items()}
-    given, wanted, state = draw.integers(0, 60, (4, 2)), draw.integers(0, 60, (4, 2)), draw.standard_normal((2, 3))
+    given, wanted, state = draw.integers(0, 60, (4, 2)), draw.integers(0, 60, (4, 2)), draw.standard_normal((3, 2))
     live = np.ones((4, 2), bool)
 
     def loss():
