@@ -2,13 +2,13 @@
 
 Known shapes are assignments to names like ``password``, access keys and long
 hexadecimal strings. For the rest, every long run of key characters is a
-candidate. Its encoding (hexadecimal, letters in one case with digits, or base64) is
-inferred from the characters in it, and three tests ask whether it could be
+candidate. Its encoding is inferred from the characters in it, and three tests ask whether it could be
 a uniform draw from that alphabet: chi-squared on the symbol counts, the number of runs of
-character classes (digit, lower, upper, other), and the lag-1 serial correlation
-of the symbols. Short strings pass such tests too easily, so a candidate
-must also be unlike ordinary text: its count of runs is compared with what text of the same
-length has, which gives short strings large p-values. Within each document these
+character kinds (digit, lower, upper, sign), and the lag-1 serial correlation of the symbols.
+
+Short strings pass such tests too easily, so the same three properties are also weighed against ordinary text: how often
+its symbols, changes of kind and neighbouring vowels and consonants occur there. The likelihood of the string as a uniform draw, divided by
+that as text, exceeds 1/p for at most a share p of ordinary strings, which gives its p-value. Within each document these
 p-values, weighted by length, go through the Benjamini-Hochberg procedure,
 which bounds the share of ordinary strings among those reported.
 
@@ -21,6 +21,9 @@ Positions are code points, the end exclusive. Repeated rows are scanned each. A
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from math import log
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +38,33 @@ KINDS = ["assign", "access", "hex", "random"]
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 FALSE_DISCOVERIES = 0.001  # expected share of ordinary strings among those reported
 UNIFORM_LIMIT = 3.3  # standard deviations from uniform draws at which a test fails
-TEXT_CHANGES = 0.15  # share of neighbouring characters of different class in ordinary names and words
+
+# Encodings in the order in which they are tried: pattern, and how many digits, lower, upper and signs a uniform draw takes from.
+ENCODINGS = [
+    ("^([0-9a-f]+|[0-9A-F]+)$", (10, 6, 0, 0)),
+    ("^([a-z]+|[A-Z]+)$", (0, 26, 0, 0)),
+    ("^([2-7a-z]+|[2-7A-Z]+)$", (6, 26, 0, 0)),
+    ("^([0-9a-z]+|[0-9A-Z]+)$", (10, 26, 0, 0)),
+    ("^[a-zA-Z]+$", (0, 26, 26, 0)),
+    ("^[0-9a-zA-Z]+$", (10, 26, 26, 0)),
+    ("", (10, 26, 26, 2)),
+]
+TEXT_CHANGES = 0.15  # share of neighbouring characters of different kind in ordinary names and words
+# Letters among a thousand of English, French, German and Spanish text, rounded.
+LETTERS = {"a": 87, "b": 14, "c": 33, "d": 46, "e": 145, "f": 13, "g": 17, "h": 32, "i": 68, "j": 4, "k": 6, "l": 45, "m": 28,
+           "n": 75, "o": 63, "p": 22, "q": 6, "r": 66, "s": 72, "t": 70, "u": 43, "v": 13, "w": 11, "x": 3, "y": 8, "z": 5}
+VOWELS = "aeiou"
+VOWEL_AFTER = [0.35, 0.15, 0.55]  # share of vowels among letters after no letter, a vowel and a consonant
+
+
+def _letter_costs() -> list[float]:
+    """Negative log-probability in text of each ASCII character after no letter, a vowel and a consonant; 0 if it is no letter."""
+    def cost(c: str, vowels: float) -> float:
+        if c not in LETTERS:
+            return 0.0
+        group = [x for x in LETTERS if (x in VOWELS) == (c in VOWELS)]
+        return -log((vowels if c in VOWELS else 1 - vowels) * LETTERS[c] / sum(LETTERS[x] for x in group))
+    return [cost(chr(i).lower(), vowels) for vowels in VOWEL_AFTER for i in range(128)]
 
 
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
@@ -56,37 +85,49 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
     return F.when(text.rlike(pattern), placed).otherwise(F.array().cast(kind))
 
 
-def _normal_tail(z: Column) -> Column:
-    """Probability that a standard normal value exceeds z, to about 0.0001."""
-    z = F.greatest(F.least(z, F.lit(12.0)), F.lit(-12.0))
-    return 1 / (1 + F.exp(0.07056 * z * z * z + 1.5976 * z))
-
-
 def _battery(text: Column) -> Column:
-    """Struct of ``uniform`` (no test rejects a uniform draw) and ``p_text`` (an ordinary string has as many runs)."""
-    chars = F.split(text, "")
-    n = F.length(text).cast("double")
-    # Inferred encoding: number of symbols, and how often neighbours in a uniform draw differ in class.
-    is_hex, one_case = text.rlike("^([0-9a-f]+|[0-9A-F]+)$"), text.rlike("^([0-9a-z]+|[0-9A-Z]+)$")
-    symbols = F.when(is_hex, 16.0).when(one_case, 36.0).otherwise(64.0)
-    change = F.when(is_hex, 0.469).when(one_case, 0.401).otherwise(0.645)
-    counts = F.transform(F.array_distinct(chars), lambda c: F.length(text) - F.length(F.replace(text, c, F.lit(""))))
-    squares = F.aggregate(counts, F.lit(0.0), lambda total, c: total + c * c)
-    chi_squared = (squares * symbols / n - n - (symbols - 1)) / F.sqrt(2 * (symbols - 1))
-    kinds = F.translate(text, "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_-",
-                        "0" * 10 + "a" * 26 + "A" * 26 + "+" * 4)
-    runs = F.length(F.regexp_replace(kinds, r"(.)\1+", "$1")) - 1
-    runs_off = (runs - (n - 1) * change) / F.sqrt((n - 1) * change * (1 - change))
-    codes = F.transform(chars, lambda c: F.ascii(c).cast("double"))
-    mean = F.aggregate(codes, F.lit(0.0), lambda total, c: total + c) / n
-    centered = F.transform(codes, lambda c: c - mean)
-    spread = F.aggregate(centered, F.lit(0.0), lambda total, c: total + c * c)
-    lagged = F.aggregate(F.zip_with(centered, F.slice(centered, 2, F.size(centered)),
-                                    lambda a, b: a * F.coalesce(b, F.lit(0.0))), F.lit(0.0), lambda total, c: total + c)
-    serial = F.sqrt(n) * lagged / F.greatest(spread, F.lit(1e-9))
-    uniform = (chi_squared < UNIFORM_LIMIT) & (F.abs(runs_off) < UNIFORM_LIMIT) & (F.abs(serial) < UNIFORM_LIMIT)
-    text_off = (runs - (n - 1) * TEXT_CHANGES) / F.sqrt((n - 1) * TEXT_CHANGES * (1 - TEXT_CHANGES))
-    return F.struct(uniform.alias("uniform"), _normal_tail(text_off).alias("p_text"))
+    """Struct of ``uniform`` (no test rejects a uniform draw) and ``p_text`` (bound on the share of ordinary strings as unlike text)."""
+    def by_encoding(value: Callable[[tuple[int, ...]], float]) -> Column:
+        chosen = F.lit(float(value(ENCODINGS[-1][1])))
+        for pattern, sizes in ENCODINGS[-2::-1]:
+            chosen = F.when(text.rlike(pattern), float(value(sizes))).otherwise(chosen)
+        return chosen
+
+    def tested(e: Column) -> Column:
+        chars, n = F.split(text, ""), F.length(text).cast("double")
+        counts = F.transform(F.array_distinct(chars), lambda c: F.length(text) - F.length(F.replace(text, c, F.lit(""))))
+        squares = F.aggregate(counts, F.lit(0.0), lambda total, c: total + c * c)
+        chi_squared = (squares * e.symbols / n - n - (e.symbols - 1)) / F.sqrt(2 * (e.symbols - 1))
+        kinds = F.translate(text, "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_-",
+                            "0" * 10 + "a" * 26 + "A" * 26 + "+" * 4)
+        runs = F.length(F.regexp_replace(kinds, r"(.)\1+", "$1")) - 1
+        runs_off = (runs - (n - 1) * e.change) / F.sqrt(F.greatest((n - 1) * e.change * (1 - e.change), F.lit(1e-9)))
+        codes = F.transform(chars, F.ascii)
+        mean = F.aggregate(codes, F.lit(0.0), lambda total, c: total + c) / n
+        centered = F.transform(codes, lambda c: c - mean)
+        spread = F.aggregate(centered, F.lit(0.0), lambda total, c: total + c * c)
+        lagged = F.aggregate(F.zip_with(centered, F.slice(centered, 2, F.size(centered)),
+                                        lambda a, b: a * F.coalesce(b, F.lit(0.0))), F.lit(0.0), lambda total, c: total + c)
+        serial = F.sqrt(n) * lagged / F.greatest(spread, F.lit(1e-9))
+        uniform = (chi_squared < UNIFORM_LIMIT) & (F.abs(runs_off) < UNIFORM_LIMIT) & (F.abs(serial) < UNIFORM_LIMIT)
+
+        # Log-likelihood ratio of a uniform draw to text: changes of kind, then digits and letters within their kind.
+        letter = F.translate(F.lower(text), "abcdefghijklmnopqrstuvwxyz0123456789+/_-",
+                             "".join("1" if c in VOWELS else "2" for c in LETTERS) + "0" * 14)
+        costs = F.array(*map(F.lit, _letter_costs()))
+        as_text = F.aggregate(F.zip_with(codes, F.split(F.concat(F.lit("0"), F.substring(letter, F.lit(1), F.length(text) - 1)), ""),
+                                         lambda c, before: F.get(costs, 128 * before.cast("int") + c)),
+                              F.lit(0.0), lambda total, c: total + c)
+        digits = F.length(F.regexp_replace(text, "[^0-9]", ""))
+        letters = F.length(F.regexp_replace(text, "[^a-zA-Z]", ""))
+        changes = F.when(e.change > 0, runs * F.log(e.change / TEXT_CHANGES) + (n - 1 - runs) * F.log((1 - e.change) / (1 - TEXT_CHANGES)))
+        evidence = F.coalesce(changes, F.lit(0.0)) + digits * e.digit + letters * e.letter + as_text
+        return F.struct(uniform.alias("uniform"), F.exp(-F.greatest(evidence, F.lit(0.0))).alias("p_text"))
+
+    encoding = F.struct(
+        by_encoding(sum).alias("symbols"), by_encoding(lambda sizes: 1 - sum(x * x for x in sizes) / sum(sizes) ** 2).alias("change"),
+        by_encoding(lambda sizes: log(10 / (sizes[0] or 10))).alias("digit"), by_encoding(lambda sizes: -log(sizes[1])).alias("letter"))
+    return F.transform(F.array(encoding), tested)[0]
 
 
 def random_strings(text: Column) -> Column:

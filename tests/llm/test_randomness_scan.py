@@ -43,6 +43,28 @@ def test_random_strings_are_found_and_ordinary_ones_left(spark):
     assert [ordinary[i - 200] for i in found if i >= 200 and found[i]] == []
 
 
+def test_share_of_random_keys_found_by_encoding_and_length(spark):
+    draw, lower, upper, digits = np.random.default_rng(1), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    # Per encoding, the least share found among keys of 20, 32 and 40 characters.
+    expected = {digits + lower[:6]: (0.85, 0.97, 0.97), lower: (0.7, 0.88, 0.94), upper + digits[2:8]: (0.75, 0.9, 0.94),
+                lower + digits: (0.75, 0.93, 0.95), lower + upper: (0.88, 0.95, 0.95), lower + upper + digits + "+/": (0.93, 0.95, 0.97)}
+    rows = [(signs, size, f"see {''.join(draw.choice(list(signs), size))} there") for signs in expected for size in (20, 32, 40) for _ in range(200)]
+    docs = spark.createDataFrame(rows, "signs string, size int, text string")
+    found = find_secrets(docs).groupBy("signs", "size").agg(F.avg((F.size("secrets") > 0).cast("int")).alias("share"))
+    shares = {(r.signs, r["size"]): r.share for r in found.collect()}
+    for signs, least in expected.items():
+        for size, share in zip((20, 32, 40), least):
+            assert shares[signs, size] >= share, (signs, size, shares[signs, size])
+
+
+def test_ordinary_long_names_are_left(spark):
+    names = ["donaudampfschifffahrtskapitaen", "anticonstitutionnellement", "electroencefalografistas", "configuration_manager_factory",
+             "AbstractSingletonProxyFactoryBean", "MAXIMUM_CONNECTION_TIMEOUT_SECONDS", "usr/share/doc/packages/readme", "2027-01-10T21-47-00_backup_03",
+             "550e8400-e29b-41d4-a716-446655440000", "order-number-20270110-000123", "12345678901234567890123", "xxxxxxxxxxxxxxxxxxxxxxxxx"]
+    docs = spark.createDataFrame([(" ".join(names),), *[(f"see {n} there",) for n in names]], "text string")
+    assert [r.text for r in find_secrets(docs).where(F.size("secrets") > 0).collect()] == []
+
+
 def test_masking(spark):
     text = "é password=" + "0a" * 20 + " end token: abcdefgh"
     docs = find_secrets(spark.createDataFrame([(text,), ("clean",), (None,)], "text string"))
