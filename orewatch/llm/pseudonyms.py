@@ -1,7 +1,7 @@
 """Replace personal data by format-preserving pseudonyms, keyed by a secret.
 
 Phone numbers, payment cards, IP addresses and dates are validated, then permuted within
-their own format by a keyed Feistel network: a card number becomes another one with a right
+their own format by a keyed Feistel network: a card number becomes another one of its card network with a right
 check digit, a date another date. The permutation has no collisions, so equal values stay
 equal and different ones different, in and across documents. E-mail addresses get a keyed name at
 ``example.com``, since their format has no bound to permute within.
@@ -9,8 +9,11 @@ equal and different ones different, in and across documents. E-mail addresses ge
 Everything is a column expression; texts are rewritten where they lie, without a shuffle. One
 pass finds values of all kinds, so none is taken for a part of another or replaced twice.
 
+Not replaced: dates written otherwise than ``YYYY-MM-DD``, IPv6 addresses, bank account and social security numbers, names
+and street addresses.
+
 Nulls and edge cases: a null text stays null with no replacements. Numbers that fail
-their check (a wrong check digit, an impossible date) are left as they are. Digits stick to the
+their check (a wrong check digit, no card network's first digits and length, an impossible date) are left as they are. Digits stick to the
 layout of the original, with its spaces, brackets and dashes. A column named ``replaced`` is overwritten;
 all others are kept.
 """
@@ -35,6 +38,18 @@ PATTERNS = {
     "phone": r"(?<![\d+])\+(?:1[ -]?(?:\(\d{3}\)|\d{3})[ -]?\d{3}[ -]?\d{4}"
              r"|\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,3})(?!\.?\d)",
 }
+# First digits and lengths of the card networks.
+CARDS = "|".join([
+    r"4(?:\d{12}|\d{15}|\d{18})",  # Visa
+    r"(?:5[1-5]\d\d|222[1-9]|22[3-9]\d|2[3-6]\d\d|27[01]\d|2720)\d{12}",  # Mastercard
+    r"3[47]\d{13}",  # American Express
+    r"3(?:0[0-5]|[689]\d)\d{11,16}",  # Diners Club
+    r"6(?:011|4[4-9]\d|5\d\d)\d{12,15}",  # Discover
+    r"35(?:2[89]|[3-8]\d)\d{12,15}",  # JCB
+    r"62\d{14,17}",  # UnionPay
+    r"(?:5018|5020|5038|5893|6304|6759|676[1-3])\d{9,15}",  # Maestro
+])
+NETWORK = 4  # first digits of a card that stay, as they name its network
 # Without a country code, phone numbers need brackets, dashes or dots, so that plain numbers are spared.
 NATIONAL = (r"(?<![\w+])(?:(?:\([2-9]\d\d\)[ -]?|[2-9]\d\d[.-])[2-9]\d\d[ .-]?\d{4}"
             r"|\(0\d{1,4}\)[ -]?\d{2,4}(?:[ -]?\d{2,4}){1,2})(?![.-]?\w)")
@@ -105,7 +120,8 @@ def pseudonym(kind: str, value: Column, key: str) -> Column:
         return F.when(day.between(0, DAYS[0] * DAYS[1] - 1), F.date_add(F.lit(FIRST_DAY).cast("date"), (a * DAYS[1] + b).cast("int")).cast("string"))
     if kind == "card":
         payload = F.substring(digits, F.lit(1), F.length(digits) - 1)
-        new = permute_digits(payload, key)
+        network = F.substring(digits, 1, NETWORK)
+        new = F.concat(network, permute_digits(F.substring(payload, F.lit(NETWORK + 1), F.length(payload)), key))
         changed = F.transform(F.array(new), lambda p: _lay_out(value, F.concat(p, check_digit(p))))[0]
         return F.when(check_digit(payload) == F.substring(digits, -1, 1), changed)
     # The country code and the zero that stands for it stay, so a number has one pseudonym in all its layouts.
@@ -118,11 +134,11 @@ def pseudonym(kind: str, value: Column, key: str) -> Column:
 def replace_cards(run: Column, key: str) -> Column:
     """Struct of a run of digit groups with its cards replaced, null if it has none, and their number.
 
-    From left to right, the longest groups in a row with a right check digit are a card. Part of a run must
+    From left to right, the longest groups in a row with a network's first digits and a right check digit are a card. Part of a run must
     start with four digits and have no single ones, so that few columns of plain numbers are taken for cards.
     """
     digits = lambda text: F.regexp_replace(text, r"\D", "")
-    valid = lambda text: (F.length(digits(text)).between(13, 19) & (text.rlike(r"^[ -]?\d{4,}([ -]\d{2,})*$") | (text == run))
+    valid = lambda text: (digits(text).rlike(f"^(?:{CARDS})$") & (text.rlike(r"^[ -]?\d{4,}([ -]\d{2,})*$") | (text == run))
                           & (check_digit(F.substring(digits(text), F.lit(1), F.length(digits(text)) - 1))
                              == F.substring(digits(text), -1, 1)))
 

@@ -84,3 +84,17 @@ def test_layouts_of_a_phone_number_map_alike(spark):
         assert all(r.text != n and re.sub(r"\d", "0", r.text) == re.sub(r"\d", "0", n) for r, n in zip(found, numbers))
     assert [r.text for r in rows[9:13]] == left
     assert rows[13].replaced.card == 2 and rows[13].text.split()[1] == rows[3].text
+
+
+def test_only_numbers_of_card_networks_are_cards(spark):
+    def completed(payload):
+        return next(payload + d for d in "0123456789" if luhn(payload + d))
+    cards = [completed(p) for p in ["411111111111", "510510510510510", "222300004841001", "37144963539843", "3056930902590", "601111111111111",
+                                    "353011133330000", "620000000000000"]]
+    # Made-up numbers with a right check digit: times in milliseconds, order numbers, and a network's digits at a wrong length.
+    others = [completed(str(t)) for t in range(176800000000, 176800000040)] + [completed("900000000012345"), completed("41111111111111")]
+    docs = spark.createDataFrame([(i, f"no {n} there") for i, n in enumerate(cards + others)], "doc_id long, text string")
+    new = [r.text.split()[1] for r in replace_personal_data(docs, "key").orderBy("doc_id").collect()]
+    assert new[len(cards):] == others
+    for card, other in zip(cards, new):
+        assert other != card and other[:4] == card[:4] and len(other) == len(card) and luhn(other)
