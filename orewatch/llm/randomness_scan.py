@@ -67,22 +67,37 @@ def _letter_costs() -> list[float]:
     return [cost(chr(i).lower(), vowels) for vowels in VOWEL_AFTER for i in range(128)]
 
 
+BLOCK = 256  # spans in a block; work on a text's spans goes block by block, so it stays near linear in their number
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once. A column that a lambda names is otherwise computed again for every element."""
+    return F.transform(F.array(value), use)[0]
+
+
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
     """Leftmost non-overlapping matches as structs of start, stop, text and group, positions in code points."""
     gaps = F.split(text, pattern)
     found = F.arrays_zip(gaps.alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("text"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("group"))
     kind = "array<struct<start:int,stop:int,text:string,group:string>>"
+    none = F.array().cast(kind)
+
+    def add(done: Column, m: Column) -> Column:
+        start = done.edge + F.length(m.gap)
+        stop = start + F.coalesce(F.length(m.text), F.lit(0))
+        span = F.struct(start.alias("start"), stop.alias("stop"), m.text.alias("text"), m.group.alias("group"))
+        full = F.size(done.spans) >= BLOCK
+        return F.struct(
+            stop.alias("edge"),
+            F.when(full, F.array_append(done.blocks, done.spans)).otherwise(done.blocks).cast(f"array<{kind}>").alias("blocks"),
+            F.when(m.text.isNull(), F.when(full, none).otherwise(done.spans)).otherwise(
+                F.array_append(F.when(full, none).otherwise(done.spans), span)).cast(kind).alias("spans"))
+
     placed = F.aggregate(
-        found, F.struct(F.lit(0).alias("edge"), F.array().cast(kind).alias("spans")),
-        lambda done, m: F.struct(
-            (done.edge + F.length(m.gap) + F.coalesce(F.length(m.text), F.lit(0))).alias("edge"),
-            F.when(m.text.isNull(), done.spans).otherwise(F.array_append(done.spans, F.struct(
-                (done.edge + F.length(m.gap)).alias("start"),
-                (done.edge + F.length(m.gap) + F.length(m.text)).alias("stop"), m.text.alias("text"),
-                m.group.alias("group")))).cast(kind).alias("spans")),
-        lambda done: done.spans)
-    return F.when(text.rlike(pattern), placed).otherwise(F.array().cast(kind))
+        found, F.struct(F.lit(0).alias("edge"), F.array().cast(f"array<{kind}>").alias("blocks"), none.alias("spans")), add,
+        lambda done: F.flatten(F.array_append(done.blocks, done.spans)))
+    return F.when(text.rlike(pattern), placed).otherwise(none)
 
 
 def _battery(text: Column) -> Column:
@@ -93,22 +108,21 @@ def _battery(text: Column) -> Column:
             chosen = F.when(text.rlike(pattern), float(value(sizes))).otherwise(chosen)
         return chosen
 
-    def tested(e: Column) -> Column:
-        chars, n = F.split(text, ""), F.length(text).cast("double")
-        counts = F.transform(F.array_distinct(chars), lambda c: F.length(text) - F.length(F.replace(text, c, F.lit(""))))
+    def tested(e: Column, codes: Column) -> Column:
+        n = F.length(text).cast("double")
+        counts = F.transform(F.array_distinct(F.split(text, "")), lambda c: F.length(text) - F.length(F.replace(text, c, F.lit(""))))
         squares = F.aggregate(counts, F.lit(0.0), lambda total, c: total + c * c)
         chi_squared = (squares * e.symbols / n - n - (e.symbols - 1)) / F.sqrt(2 * (e.symbols - 1))
         kinds = F.translate(text, "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_-",
                             "0" * 10 + "a" * 26 + "A" * 26 + "+" * 4)
         runs = F.length(F.regexp_replace(kinds, r"(.)\1+", "$1")) - 1
         runs_off = (runs - (n - 1) * e.change) / F.sqrt(F.greatest((n - 1) * e.change * (1 - e.change), F.lit(1e-9)))
-        codes = F.transform(chars, F.ascii)
         mean = F.aggregate(codes, F.lit(0.0), lambda total, c: total + c) / n
-        centered = F.transform(codes, lambda c: c - mean)
-        spread = F.aggregate(centered, F.lit(0.0), lambda total, c: total + c * c)
-        lagged = F.aggregate(F.zip_with(centered, F.slice(centered, 2, F.size(centered)),
-                                        lambda a, b: a * F.coalesce(b, F.lit(0.0))), F.lit(0.0), lambda total, c: total + c)
-        serial = F.sqrt(n) * lagged / F.greatest(spread, F.lit(1e-9))
+        moments = once(once(mean, lambda mean: F.transform(codes, lambda c: c - mean)), lambda centered: F.struct(
+            F.aggregate(centered, F.lit(0.0), lambda total, c: total + c * c).alias("spread"),
+            F.aggregate(F.zip_with(centered, F.slice(centered, 2, F.size(centered)), lambda a, b: a * F.coalesce(b, F.lit(0.0))),
+                        F.lit(0.0), lambda total, c: total + c).alias("lagged")))
+        serial = once(moments, lambda m: F.sqrt(n) * m.lagged / F.greatest(m.spread, F.lit(1e-9)))
         uniform = (chi_squared < UNIFORM_LIMIT) & (F.abs(runs_off) < UNIFORM_LIMIT) & (F.abs(serial) < UNIFORM_LIMIT)
 
         # Log-likelihood ratio of a uniform draw to text: changes of kind, then digits and letters within their kind.
@@ -127,23 +141,40 @@ def _battery(text: Column) -> Column:
     encoding = F.struct(
         by_encoding(sum).alias("symbols"), by_encoding(lambda sizes: 1 - sum(x * x for x in sizes) / sum(sizes) ** 2).alias("change"),
         by_encoding(lambda sizes: log(10 / (sizes[0] or 10))).alias("digit"), by_encoding(lambda sizes: -log(sizes[1])).alias("letter"))
-    return F.transform(F.array(encoding), tested)[0]
+    codes = F.transform(F.split(text, ""), F.ascii)
+    return once(encoding, lambda e: once(codes, lambda codes: tested(e, codes)))
 
 
 def random_strings(text: Column) -> Column:
     """Spans of candidates that look drawn at random, after false-discovery control over the text's candidates."""
+    def ranked(tested: Column) -> Column:
+        total = F.aggregate(tested, F.lit(0.0), lambda length, m: length + m.stop - m.start)
+        # Weights average one over the candidates, so the procedure's bound holds.
+        return F.array_sort(once(total, lambda total: F.transform(tested, lambda m: F.struct(
+            (m.test.p_text * total / (F.size(tested) * (m.stop - m.start))).alias("p"), m.start.alias("start"),
+            m.stop.alias("stop"), m.test.uniform.alias("uniform")))))
+
+    def reported(ranked: Column) -> Column:
+        within = F.filter(ranked, lambda m, i: m.p <= FALSE_DISCOVERIES * (i + 1) / F.size(ranked))
+        limit = F.array_max(F.transform(within, lambda m: m.p))
+        return once(limit, lambda limit: F.filter(ranked, lambda m: m.uniform & (m.p <= limit)))
+
     tested = F.transform(matches(text, CANDIDATE), lambda m: F.struct(
         m.start.alias("start"), m.stop.alias("stop"), _battery(m.text).alias("test")))
-    total = F.aggregate(tested, F.lit(0.0), lambda length, m: length + m.stop - m.start)
-    # Weights average one over the candidates, so the procedure's bound holds.
-    weighted = F.transform(tested, lambda m: F.struct(
-        (m.test.p_text * total / (F.size(tested) * (m.stop - m.start))).alias("p"), m.start.alias("start"),
-        m.stop.alias("stop"), m.test.uniform.alias("uniform")))
-    ranked = F.transform(F.array_sort(weighted), lambda m, i: F.struct(
-        m.start.alias("start"), m.stop.alias("stop"), m.uniform.alias("uniform"), m.p.alias("p"),
-        (m.p <= FALSE_DISCOVERIES * (i + 1) / F.size(tested)).alias("within")))
-    limit = F.array_max(F.transform(F.filter(ranked, lambda m: m.within), lambda m: m.p))
-    return F.filter(ranked, lambda m: m.uniform & (m.p <= limit))
+    return once(once(tested, ranked), reported)
+
+
+def _apart(spans: Column, others: Column) -> Column:
+    """The spans that overlap none of the others."""
+    def block(i: Column) -> Column:
+        return once(F.slice(others, i * BLOCK + 1, F.lit(BLOCK)), lambda part: F.struct(
+            F.array_min(F.transform(part, lambda k: k.start)).alias("start"),
+            F.array_max(F.transform(part, lambda k: k.stop)).alias("stop"), part.alias("spans")))
+
+    overlap = lambda a, b: (a.start < b.stop) & (b.start < a.stop)
+    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(others) / BLOCK).cast("int")), block)
+    return once(blocks, lambda blocks: F.filter(spans, lambda s: ~F.exists(
+        blocks, lambda b: F.coalesce(overlap(b, s), F.lit(False)) & F.exists(b.spans, lambda k: overlap(k, s)))))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -153,11 +184,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     known = F.concat(
         F.transform(F.filter(matches(text, ASSIGN, 1), lambda m: F.length(m.group) >= 8), span(0)),
         F.transform(matches(text, ACCESS), span(1)), F.transform(matches(text, HEX), span(2)))
-    random = F.when(text.rlike(CANDIDATE), F.transform(random_strings(text), span(3)))
-    scanned = docs.withColumn("secrets", F.struct(known.alias("known"), random.alias("random")))
-    apart = F.filter("secrets.random", lambda r: ~F.exists("secrets.known", lambda k: (k.start < r.stop) & (r.start < k.stop)))
-    return scanned.withColumn("secrets", F.array_sort(F.concat("secrets.known", F.coalesce(
-        apart, F.array().cast("array<struct<start:int,kind:int,stop:int>>")))))
+    random = F.transform(random_strings(text), span(3))
+    return docs.withColumn("secrets", once(known, lambda known: F.array_sort(
+        F.when(text.rlike(CANDIDATE), F.concat(known, _apart(random, known))).otherwise(known))))
 
 
 def mask_secrets(text: Column, secrets: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import re
 from hashlib import sha256
+from threading import Timer
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -79,3 +80,17 @@ def test_stored_documents(spark, sf001):
         listed = ",".join(f"{KINDS[k]}:{a}:{b}" for a, k, b in spans)
         assert (row.n_assign, row.n_access, row.n_hex) == tuple(sum(k == kind for _, k, _ in spans) for kind in range(3))
         assert row.base_sha256 == sha256(listed.encode()).hexdigest()
+
+
+def test_text_of_many_keys_is_scanned_in_little_time(spark):
+    draw, signs = np.random.default_rng(7), list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789")
+    keys = ["".join(draw.choice(signs, 32)) for _ in range(1500)]
+    text = " ".join(("token=" if i % 2 else "see ") + key for i, key in enumerate(keys))
+    late = Timer(60, spark.sparkContext.cancelAllJobs)
+    late.start()
+    try:
+        found = find_secrets(spark.createDataFrame([(text,)], "text string")).first().secrets
+    finally:
+        late.cancel()
+    assert [tuple(s) for s in found if s.kind < 3] == known_spans(text)
+    assert sum(s.kind == 3 for s in found) > 700
