@@ -68,8 +68,9 @@ def range_violations(df: DataFrame, rules: Mapping[str, tuple[float, float]] = D
     return df.where(any_broken).select("*", F.inline(rules_broken))
 
 
-def _finding(keys_df: DataFrame, check: str, severity: str, table: str = TELEMETRY_TABLE) -> DataFrame:
+def _finding(keys_df: DataFrame, check: str, severity: str, table: str = TELEMETRY_TABLE, by: Sequence[str] = ()) -> DataFrame:
     return keys_df.select(
+        *by,
         F.lit(table).alias("table_name"),
         record_key(*TELEMETRY_KEY).alias("record_key"),
         F.lit(check).alias("check_name"),
@@ -78,21 +79,21 @@ def _finding(keys_df: DataFrame, check: str, severity: str, table: str = TELEMET
     )
 
 
-def duplicate_findings(telemetry: DataFrame) -> DataFrame:
-    """Repeated telemetry keys as findings ``duplicate_key`` / ``HIGH``."""
-    return _finding(duplicate_keys(telemetry, TELEMETRY_KEY), "duplicate_key", "HIGH")
+def duplicate_findings(telemetry: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Repeated telemetry keys as findings ``duplicate_key`` / ``HIGH``, looked for within each value of ``by``."""
+    return _finding(duplicate_keys(telemetry, [*TELEMETRY_KEY, *by]), "duplicate_key", "HIGH", by=by)
 
 
-def range_findings(telemetry: DataFrame, rules=DEFAULT_RANGE_RULES) -> DataFrame:
-    """One ``out_of_range`` / ``MEDIUM`` finding per distinct key with a broken rule."""
+def range_findings(telemetry: DataFrame, rules=DEFAULT_RANGE_RULES, by: Sequence[str] = ()) -> DataFrame:
+    """One ``out_of_range`` / ``MEDIUM`` finding per distinct key, and value of ``by``, with a broken rule."""
     checked = [c for c in rules if c in telemetry.columns]
-    keys = range_violations(telemetry.select(*TELEMETRY_KEY, *checked), rules)
-    return _finding(keys.select(*TELEMETRY_KEY).distinct(), "out_of_range", "MEDIUM")
+    keys = range_violations(telemetry.select(*TELEMETRY_KEY, *by, *checked), rules)
+    return _finding(keys.select(*TELEMETRY_KEY, *by).distinct(), "out_of_range", "MEDIUM", by=by)
 
 
-def telemetry_findings(telemetry: DataFrame) -> list[DataFrame]:
+def telemetry_findings(telemetry: DataFrame, by: Sequence[str] = ()) -> list[DataFrame]:
     """The telemetry audit findings in logging order: duplicates, then ranges."""
-    return [duplicate_findings(telemetry), range_findings(telemetry)]
+    return [duplicate_findings(telemetry, by), range_findings(telemetry, by=by)]
 
 
 def number_findings(findings: Sequence[DataFrame], start_after: int = 0, buckets: int = 64) -> DataFrame:

@@ -5,6 +5,9 @@ quarantined rows, its findings, and the KPIs it changed. The current tables are
 these folders in which the latest row of a key counts. A batch is done once it is listed in
 ``loads``, the last thing written. A stopped run can therefore start again anywhere: a batch that isn't
 listed writes its folders anew, and none of another batch's rows is ever at risk.
+
+Waiting batches are loaded in passes, in order. The first pass takes one batch and each further one twice as
+many, so even thousands of batches need few passes, and a stop loses about half of the work at most.
 """
 
 from __future__ import annotations
@@ -72,13 +75,13 @@ def current_kpis(spark: SparkSession, warehouse: str) -> DataFrame:
     return latest(rows, ["day", "equipment_id"], "load").select(*KPI_COLUMNS)
 
 
-def refreshed_kpis(spark: SparkSession, warehouse: str, batch: str) -> DataFrame:
-    """KPIs of the machine-days that have readings in the batch, or whose machine has a target in it."""
+def refreshed_kpis(spark: SparkSession, warehouse: str, batches: list[str]) -> DataFrame:
+    """KPIs of the machine-days that have readings in the batches, or whose machine has a target in them."""
     machine_days = ["day", "equipment_id"]
-    touched = _stored(spark, warehouse, "readings", READINGS).where(F.col("batch") == batch).select(*machine_days).distinct()
+    touched = _stored(spark, warehouse, "readings", READINGS).where(F.col("batch").isin(batches)).select(*machine_days).distinct()
     days = [row["day"] for row in touched.select("day").distinct().collect()]
     readings = current_readings(spark, warehouse, days).join(touched, machine_days, "left_semi")
-    retargeted = _stored(spark, warehouse, "targets", BATCH_TARGETS).where(F.col("batch") == batch).select("equipment_id")
+    retargeted = _stored(spark, warehouse, "targets", BATCH_TARGETS).where(F.col("batch").isin(batches)).select("equipment_id")
     unread = (current_kpis(spark, warehouse).join(retargeted, "equipment_id", "left_semi")
               .join(touched, machine_days, "left_anti"))
     measures = kpis.machine_day_kpis(readings).unionByName(unread.select(*machine_days, *MEASURES))
@@ -91,30 +94,35 @@ def batch_of(path: str) -> Column:
     return F.regexp_extract(path, "^(.*)/", 1)
 
 
-def load_batch(spark: SparkSession, feed_lines: DataFrame, warehouse: str, batch: str, load: int) -> None:
-    """Load the files of one batch; doing it again changes nothing."""
-    lines = feed_lines.where(F.col("file_path").startswith(batch) & (batch_of("file_path") == batch))
+def load_batches(spark: SparkSession, feed_lines: DataFrame, warehouse: str, batches: list[str], load: int) -> None:
+    """Load the files of some batches in one pass; doing it again changes nothing.
+
+    Rows are merged and checked within their batch, and stored under it, as if the batches came one by one.
+    """
+    lines = feed_lines.where(batch_of("file_path").isin(batches))
     # Each parsed feed serves several tables, whose writes don't depend on each other.
-    readings, targets = feeds.parse_telemetry_feed(lines).persist(), feeds.parse_targets_feed(lines).persist()
+    readings, targets = [parse(lines).withColumn("batch", batch_of("file_path")).persist()
+                         for parse in (feeds.parse_telemetry_feed, feeds.parse_targets_feed)]
     has_key = F.col("timestamp").isNotNull() & F.col("equipment_id").isNotNull()
     complete = readings.where(has_key)
-    duplicates, out_of_range = quality.telemetry_findings(complete)
-    merged = latest(complete.drop("file_path"), TELEMETRY_KEY, "line_no").withColumn("day", day_of("timestamp"))
-    merged_targets = latest(targets.where("equipment_id IS NOT NULL").drop("file_path"), ["equipment_id"], "line_no")
+    duplicates, out_of_range = quality.telemetry_findings(complete, ["batch"])
+    merged = latest(complete.drop("file_path"), [*TELEMETRY_KEY, "batch"], "line_no").withColumn("day", day_of("timestamp"))
+    merged_targets = latest(targets.where("equipment_id IS NOT NULL").drop("file_path"), ["equipment_id", "batch"], "line_no")
     outputs = [(merged, "readings", "day", "batch"), (merged_targets, "targets", "batch"),
                (duplicates.unionByName(out_of_range), "findings", "batch"),
                (readings.where(~has_key), "quarantined_readings", "batch"),
                (targets.where("equipment_id IS NULL"), "quarantined_targets", "batch")]
     try:
         with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-            for done in [pool.submit(_write, rows.withColumn("batch", F.lit(batch)), warehouse, *table)
-                         for rows, *table in outputs]:
+            for done in [pool.submit(_write, rows.hint("rebalance", *table[1:]), warehouse, *table) for rows, *table in outputs]:
                 done.result()
     finally:
         readings.unpersist()
         targets.unpersist()
-    _write(refreshed_kpis(spark, warehouse, batch).withColumn("load", F.lit(load).cast("long")), warehouse, "kpis", "load")
-    spark.createDataFrame([(load, batch)], LOADS).write.mode("append").parquet(table_location(warehouse, "loads"))
+    _write(refreshed_kpis(spark, warehouse, batches).withColumn("load", F.lit(load).cast("long")), warehouse, "kpis", "load")
+    # One file, so that the batches of a pass are listed together or not at all.
+    (spark.createDataFrame([(load, batch) for batch in batches], LOADS).coalesce(1)
+     .write.mode("append").parquet(table_location(warehouse, "loads")))
 
 
 def load_new_batches(spark: SparkSession, feed_lines: DataFrame, warehouse: str) -> list[str]:
@@ -124,6 +132,11 @@ def load_new_batches(spark: SparkSession, feed_lines: DataFrame, warehouse: str)
     """
     done = {row["batch"]: row["load"] for row in _stored(spark, warehouse, "loads", LOADS).collect()}
     pending = sorted({row["batch"] for row in feed_lines.select(batch_of("file_path").alias("batch")).distinct().collect()} - set(done))
-    for load, batch in enumerate(pending, max(done.values(), default=0) + 1):
-        load_batch(spark, feed_lines, warehouse, batch, load)
+    load, start, size = max(done.values(), default=0), 0, 1
+    while start < len(pending):
+        batches = pending[start:start + size]
+        # A load's number counts the batches so far, so another division into passes never mixes up KPIs.
+        load += len(batches)
+        load_batches(spark, feed_lines, warehouse, batches, load)
+        start, size = start + size, 2 * size
     return pending

@@ -76,6 +76,23 @@ def test_a_stopped_load_starts_again(spark, warehouse, monkeypatch, stop_at):
         assert table(spark.read.parquet(f"{stopped}/{name}")) == table(spark.read.parquet(f"{warehouse}/{name}"))
 
 
+def test_many_waiting_batches_need_few_passes(spark, monkeypatch):
+    # Made-up batches that correct one reading and repeat it within themselves.
+    folder, load, passes = scratch_dir(spark, "refresh-test"), refresh.load_batches, []
+    files = {f"in/{i:02}/telemetry.csv": [HEADER, f"2026-02-01 08:00:00,M1,{i},50,1", f"2026-02-01 08:00:00,M1,{100 + i},50,1"]
+             for i in range(20)}
+
+    def counted(*args):
+        passes.append(args[3])
+        load(*args)
+
+    monkeypatch.setattr(refresh, "load_batches", counted)
+    assert len(refresh.load_new_batches(spark, landing(spark, files), folder)) == 20
+    assert len(passes) == 5 and sum(passes, []) == [f"in/{i:02}" for i in range(20)]
+    assert [r.avg_throughput_tph for r in refresh.current_kpis(spark, folder).collect()] == [119.0]
+    assert spark.read.parquet(f"{folder}/findings").groupBy("batch").count().where("count = 1").count() == 20
+
+
 def test_refreshed_kpis_equal_those_of_the_merged_tables(spark, warehouse):
     complete = refresh.current_kpis(spark, warehouse).where("min_throughput_tph + max_specific_energy_kwhpt IS NOT NULL")
     assert table(complete) == table(kpis.daily_kpis(refresh.current_readings(spark, warehouse),
