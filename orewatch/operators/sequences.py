@@ -34,6 +34,7 @@ from orewatch.schemas import SAMPLE_HOURS
 
 ROLLING_ROWS = 12
 CHUNK_ROWS = 50_000
+TASK_READINGS = 500_000  # readings a task takes at a time, so that its memory stays the same however many there are
 
 
 def running_totals(df: DataFrame, partition: Sequence[str], segment: str, order: Sequence[Column | str],
@@ -266,9 +267,20 @@ def rolling_24h_utilization(telemetry: DataFrame, hours: int = 24) -> DataFrame:
     return out.drop("_copy")
 
 
+def spread(rows: DataFrame, readings: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` hash-partitioned by ``keys``, into more tasks the more ``readings`` there are.
+
+    Stored readings are counted from their files' footers.
+    """
+    tasks = readings.count() // TASK_READINGS
+    if tasks <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows.repartition(*keys)
+    return rows.repartition(tasks, *keys)
+
+
 def by_machine_hour(telemetry: DataFrame) -> DataFrame:
     """Readings with their hour segment, hash-partitioned by (machine, hour)."""
-    return telemetry.withColumn("_seg", hour_start("timestamp")).repartition("equipment_id", "_seg")
+    return spread(telemetry.withColumn("_seg", hour_start("timestamp")), telemetry, "equipment_id", "_seg")
 
 
 def distinct_timestamps(telemetry: DataFrame) -> DataFrame:
