@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from orewatch.operators import kpis, sequences
+from orewatch.session import path_exists, written
 
 EXPORT_COLUMNS = ["equipment_id", "avg_tph", "total_tons", "total_kwh", "specific_energy_kwhpt"]
 EXPORT_SCHEMA = T.StructType([
@@ -38,21 +39,36 @@ def read_daily_summary_export(spark: SparkSession, out_dir: str) -> DataFrame:
     return df.select("day", *EXPORT_COLUMNS)
 
 
+def write_series(series: DataFrame, series_dir: str) -> None:
+    """Write a series per machine and day, replacing those already there for the same machine and day.
+
+    Each day is a folder.  In it, the readings of a machine lie together and in time order, so that reading
+    one machine skips the others, without a folder for each machine and day.
+    """
+    spark = series.sparkSession
+    if path_exists(spark, series_dir):
+        series = written(series, "series")
+        stored = read_series(spark, series_dir).join(series.select("day").distinct(), "day", "left_semi")
+        others = stored.join(series.select("day", "equipment_id").distinct(), ["day", "equipment_id"], "left_anti")
+        # Written apart first, since these rows come from the files that are replaced.
+        series = series.unionByName(written(others, "series"))
+    (series.hint("rebalance", "day", "equipment_id").sortWithinPartitions("day", "equipment_id", "timestamp")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(series_dir))
+
+
 def daily_report(telemetry: DataFrame, equipment: DataFrame, series_dir: str, export_dir: str,
                  equipment_ids: list[str] | None = None, day=None) -> None:
     """Batch report: the rolling-energy series of registered (or chosen) machines, plus the export.
 
     The series is computed for all selected machines and days in one window
-    pass and written laid out by day and machine; the summary export covers every machine
-    with readings.  With ``day``, only that day's folders are written.
+    pass; the summary export covers every machine with readings.  With ``day``, only that day's
+    folders are written.
     """
     selected = equipment.select("equipment_id")
     if equipment_ids is not None:
         selected = selected.where(selected["equipment_id"].isin(list(equipment_ids)))
     series = sequences.rolling_specific_energy(telemetry.join(selected, "equipment_id", "left_semi"), day=day)
-    (series.hint("rebalance", "day", "equipment_id").sortWithinPartitions("day", "equipment_id", "timestamp")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "equipment_id")
-     .parquet(series_dir))
+    write_series(series, series_dir)
     export_daily_summary(kpis.daily_summary(telemetry, day=day), export_dir)
 
 

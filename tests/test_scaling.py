@@ -1,8 +1,14 @@
 """Work on readings is spread over more tasks as there are more of them, with the same results. All readings are made up."""
 
+from datetime import date
+
 import pytest
+from pyspark.sql import functions as F
 
 from orewatch.operators import production, sequences
+from orewatch.plans import reports
+from orewatch.session import scratch_dir
+from orewatch.streaming import telemetry as streams
 
 
 @pytest.fixture(scope="module")
@@ -26,3 +32,14 @@ def spread_alike(monkeypatch, telemetry, operator):
 
 def test_reading_gaps(monkeypatch, telemetry):
     assert len(spread_alike(monkeypatch, telemetry, sequences.reading_gaps)) == 8
+
+
+def test_series_have_a_folder_for_each_day_only(spark, telemetry, tmp_path):
+    series, folder = sequences.rolling_specific_energy(telemetry), str(tmp_path / "series")
+    reports.write_series(series, folder)
+    assert {path.parent.name for path in tmp_path.rglob("*.parquet")} == {"day=2026-02-01", "day=2026-02-02"}
+    # Writing one machine and day again leaves the others.
+    reports.write_series(series.where("equipment_id = 'M1' AND day = '2026-02-01'").withColumn("kwh", F.lit(-1.0)), folder)
+    stored = reports.read_series(spark, folder)
+    assert stored.count() == series.count()
+    assert [tuple(r) for r in stored.where("kwh = -1").select("day", "equipment_id").distinct().collect()] == [(date(2026, 2, 1), "M1")]
