@@ -43,3 +43,7 @@ def test_series_have_a_folder_for_each_day_only(spark, telemetry, tmp_path):
     stored = reports.read_series(spark, folder)
     assert stored.count() == series.count()
     assert [tuple(r) for r in stored.where("kwh = -1").select("day", "equipment_id").distinct().collect()] == [(date(2026, 2, 1), "M1")]
+
+
+def test_reading_cadence_profile(monkeypatch, telemetry):
+    assert [row[3] for row in spread_alike(monkeypatch, telemetry, sequences.reading_cadence_profile)] == [300.0, 300.0]
