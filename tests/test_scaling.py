@@ -47,3 +47,7 @@ def test_series_have_a_folder_for_each_day_only(spark, telemetry, tmp_path):
 
 def test_reading_cadence_profile(monkeypatch, telemetry):
     assert [row[3] for row in spread_alike(monkeypatch, telemetry, sequences.reading_cadence_profile)] == [300.0, 300.0]
+
+
+def test_run_sessions(monkeypatch, telemetry):
+    assert len(spread_alike(monkeypatch, telemetry, sequences.run_sessions)) > 8
