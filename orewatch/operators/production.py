@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orewatch.functions import day_of, hour_start, minutes_between, present, ratio, reason_key, strip_ws
 from orewatch.operators import kpis
 from orewatch.operators.downtime import minutes_per_calendar_day, outage_periods, valid_intervals
+from orewatch.operators.sequences import spread
 from orewatch.schemas import DEFAULT_RANGE_RULES, SAMPLE_HOURS, SAMPLE_MINUTES, TELEMETRY_VALUES
 
 PLANNED_WORK = ["maintenance", "liner change"]
@@ -28,10 +29,12 @@ def time_weighted_production(telemetry: DataFrame, longest_minutes: int = SAMPLE
     readings = telemetry.where(F.col("timestamp").isNotNull()).select(
         "equipment_id", "timestamp", present("throughput_tph").alias("tph"), present("power_kw").alias("kw"),
         F.coalesce(F.col("status") == 1, F.lit(False)).alias("running"), F.explode(hours).alias("_hour"))
-    # Distinct values, so that a reading sent twice changes nothing.
-    mean = lambda c: ratio(F.sum_distinct(F.col(c)), F.count_distinct(c))
-    instants = readings.groupBy("equipment_id", "_hour", "timestamp").agg(
-        mean("tph").alias("tph"), mean("kw").alias("kw"), F.bool_and("running").alias("running"))
+    # Distinct values, so that a reading sent twice changes nothing. Adding 0 makes one value of 0 and -0.
+    values = lambda c: F.collect_set(F.col(c) + 0.0)
+    mean = lambda c: ratio(F.aggregate(c, F.lit(0.0), lambda total, value: total + value), F.size(c)).alias(c)
+    instants = spread(readings, telemetry, "equipment_id", "_hour").groupBy("equipment_id", "_hour", "timestamp").agg(
+        values("tph").alias("tph"), values("kw").alias("kw"), F.bool_and("running").alias("running"))
+    instants = instants.select("equipment_id", "_hour", "timestamp", mean("tph"), mean("kw"), "running")
     following = F.lead("timestamp").over(Window.partitionBy("equipment_id", "_hour").orderBy("timestamp"))
     minutes = F.least(F.coalesce(minutes_between("timestamp", following), F.lit(float(longest_minutes))),
                       F.lit(float(longest_minutes)))

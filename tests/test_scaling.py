@@ -51,3 +51,10 @@ def test_reading_cadence_profile(monkeypatch, telemetry):
 
 def test_run_sessions(monkeypatch, telemetry):
     assert len(spread_alike(monkeypatch, telemetry, sequences.run_sessions)) > 8
+
+
+def test_time_weighted_production(monkeypatch, telemetry):
+    rounded = lambda readings: production.time_weighted_production(readings).select("day", "equipment_id", F.round("covered_hours", 6), F.round("tons", 6))
+    assert len(spread_alike(monkeypatch, telemetry, rounded)) == 4
+    plan = production.time_weighted_production(telemetry)._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan
