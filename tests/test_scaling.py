@@ -58,3 +58,7 @@ def test_time_weighted_production(monkeypatch, telemetry):
     assert len(spread_alike(monkeypatch, telemetry, rounded)) == 4
     plan = production.time_weighted_production(telemetry)._jdf.queryExecution().executedPlan().toString()
     assert "Expand" not in plan
+
+
+def test_stale_sensor_runs(monkeypatch, telemetry):
+    assert [row[3] for row in spread_alike(monkeypatch, telemetry, sequences.stale_sensor_runs)] == [55, 55]
