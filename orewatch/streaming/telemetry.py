@@ -225,15 +225,19 @@ def store_batch(batch: DataFrame, store: str, batch_id: int) -> None:
 
 
 def first_arrivals(spark: SparkSession, batch: DataFrame, sink: str) -> DataFrame:
-    """Rows of ``batch`` whose key the sink does not hold yet, earliest ``ingested_at`` per key."""
+    """Rows of ``batch`` whose key the sink does not hold yet, earliest ``ingested_at`` per key.
+
+    The keys held join the batch in one grouping, so its readings cross the network once.
+    """
     others = [c for c in TELEMETRY_COLUMNS if c not in TELEMETRY_KEY and c != "ingested_at"]
-    best = batch.groupBy(*TELEMETRY_KEY).agg(F.min(F.struct("ingested_at", *others)).alias("_b"))
-    best = best.select(*TELEMETRY_KEY, *[F.col("_b")[c].alias(c) for c in others], F.col("_b.ingested_at"))
-    best = best.withColumn("day", day_of("timestamp"))
-    days = [r[0] for r in best.select("day").distinct().collect()]
+    arrived = batch.select(*TELEMETRY_KEY, F.struct("ingested_at", *others).alias("_b"), F.lit(False).alias("_held"))
+    days = [r[0] for r in batch.select(day_of("timestamp").alias("day")).distinct().collect()]
     schema = T.StructType(TELEMETRY_INGESTED.fields + [T.StructField("day", T.DateType())])
-    held = _read_or_empty(spark, sink, schema).where(F.col("day").isin(days)).select(*TELEMETRY_KEY, "day")
-    return without_keys(best, held, [*TELEMETRY_KEY, "day"])
+    held = _read_or_empty(spark, sink, schema).where(F.col("day").isin(days)).select(
+        *TELEMETRY_KEY, F.lit(None).cast(arrived.schema["_b"].dataType).alias("_b"), F.lit(True).alias("_held"))
+    best = arrived.unionByName(held).groupBy(*TELEMETRY_KEY).agg(F.min("_b").alias("_b"), F.max("_held").alias("_held"))
+    return best.where("NOT _held").select(*TELEMETRY_KEY, *[F.col("_b")[c].alias(c) for c in others], F.col("_b.ingested_at"),
+                                          day_of("timestamp").alias("day"))
 
 
 def start_dedup(spark: SparkSession, stream: DataFrame, sink: str, checkpoint: str,

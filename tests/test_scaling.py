@@ -62,3 +62,12 @@ def test_time_weighted_production(monkeypatch, telemetry):
 
 def test_stale_sensor_runs(monkeypatch, telemetry):
     assert [row[3] for row in spread_alike(monkeypatch, telemetry, sequences.stale_sensor_runs)] == [55, 55]
+
+
+def test_first_arrivals_shuffle_readings_once(spark, telemetry):
+    sink = scratch_dir(spark, "dedup-test")
+    batch = telemetry.selectExpr("*", "'Crusher' AS area", "timestamp AS ingested_at").select(*streams.TELEMETRY_COLUMNS)
+    streams.first_arrivals(spark, batch.where("equipment_id = 'M0'"), sink).write.partitionBy("day").parquet(sink)
+    fresh = streams.first_arrivals(spark, batch.unionByName(batch), sink)
+    assert sorted(fresh.select(*batch.columns).collect()) == sorted(batch.where("equipment_id = 'M1'").collect())
+    assert "Join" not in fresh._jdf.queryExecution().executedPlan().toString()
