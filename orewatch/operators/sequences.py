@@ -270,12 +270,13 @@ def rolling_24h_utilization(telemetry: DataFrame, hours: int = 24) -> DataFrame:
 def spread(rows: DataFrame, readings: DataFrame, *keys: str) -> DataFrame:
     """``rows`` hash-partitioned by ``keys``, into more tasks the more ``readings`` there are.
 
-    Stored readings are counted from their files' footers.
+    Stored readings are counted from their files' footers. The number of tasks is a fixed one, as Spark would
+    otherwise merge them by compressed size, and a few MB of readings hold millions of rows.
     """
     tasks = readings.count() // TASK_READINGS
-    if tasks <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+    if tasks < 2:
         return rows.repartition(*keys)
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
 
 
 def by_machine_hour(telemetry: DataFrame) -> DataFrame:

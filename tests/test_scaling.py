@@ -30,6 +30,16 @@ def spread_alike(monkeypatch, telemetry, operator):
     return expected
 
 
+def test_tasks_are_not_merged_with_many_shuffle_partitions(spark, monkeypatch, telemetry):
+    monkeypatch.setattr(sequences, "TASK_READINGS", 20)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        assert sequences.by_machine_hour(telemetry).rdd.getNumPartitions() == telemetry.count() // 20
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def test_reading_gaps(monkeypatch, telemetry):
     assert len(spread_alike(monkeypatch, telemetry, sequences.reading_gaps)) == 8
 
