@@ -75,29 +75,31 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def running_totals(values: Column) -> Column:
+    """The sum of the integers up to each one. An aggregate copies its result at every step, so totals are taken block by block."""
+    def totals(values: Column, start: Column) -> Column:
+        return F.aggregate(values, F.array(start), lambda sums, v: F.array_append(sums, F.element_at(sums, -1) + v))
+
+    none = F.lit(0)
+    blocks = F.transform(F.sequence(none, F.floor(F.size(values) / BLOCK).cast("int")), lambda i: F.slice(values, i * BLOCK + 1, F.lit(BLOCK)))
+    sums = lambda blocks: F.transform(blocks, lambda block: F.aggregate(block, none, lambda total, v: total + v))
+    return once(blocks, lambda blocks: once(totals(sums(blocks), none), lambda starts: F.flatten(
+        F.transform(blocks, lambda block, i: F.slice(totals(block, F.get(starts, i)), 2, BLOCK)))))
+
+
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
     """Leftmost non-overlapping matches as structs of start, stop, text and group, positions in code points."""
-    gaps = F.split(text, pattern)
-    found = F.arrays_zip(gaps.alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("text"),
+    found = F.arrays_zip(F.split(text, pattern).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("text"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("group"))
-    kind = "array<struct<start:int,stop:int,text:string,group:string>>"
-    none = F.array().cast(kind)
-
-    def add(done: Column, m: Column) -> Column:
-        start = done.edge + F.length(m.gap)
-        stop = start + F.coalesce(F.length(m.text), F.lit(0))
-        span = F.struct(start.alias("start"), stop.alias("stop"), m.text.alias("text"), m.group.alias("group"))
-        full = F.size(done.spans) >= BLOCK
-        return F.struct(
-            stop.alias("edge"),
-            F.when(full, F.array_append(done.blocks, done.spans)).otherwise(done.blocks).cast(f"array<{kind}>").alias("blocks"),
-            F.when(m.text.isNull(), F.when(full, none).otherwise(done.spans)).otherwise(
-                F.array_append(F.when(full, none).otherwise(done.spans), span)).cast(kind).alias("spans"))
-
-    placed = F.aggregate(
-        found, F.struct(F.lit(0).alias("edge"), F.array().cast(f"array<{kind}>").alias("blocks"), none.alias("spans")), add,
-        lambda done: F.flatten(F.array_append(done.blocks, done.spans)))
-    return F.when(text.rlike(pattern), placed).otherwise(none)
+
+    def placed(found: Column) -> Column:
+        lengths = F.transform(found, lambda m: F.length(m.gap) + F.coalesce(F.length(m.text), F.lit(0)))
+        return once(once(lengths, running_totals), lambda stops: F.filter(F.transform(found, lambda m, i: F.struct(
+            (F.get(stops, i) - F.length(m.text)).alias("start"), F.get(stops, i).alias("stop"), m.text.alias("text"),
+            m.group.alias("group"))), lambda m: m.text.isNotNull()))
+
+    none = F.array().cast("array<struct<start:int,stop:int,text:string,group:string>>")
+    return F.when(text.rlike(pattern), once(found, placed)).otherwise(none)
 
 
 def _battery(text: Column) -> Column:
@@ -191,13 +193,21 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 def mask_secrets(text: Column, secrets: Column) -> Column:
     """The text with each secret, or group of overlapping ones, replaced by ``[SECRET]``."""
-    masked = F.aggregate(
-        secrets, F.struct(F.lit(0).alias("edge"), F.lit("").alias("text")),
-        lambda done, s: F.struct(
-            F.greatest(done.edge, s.stop).alias("edge"),
-            F.when(s.start < done.edge, done.text).otherwise(F.concat(
-                done.text, F.substring(text, done.edge + 1, s.start - done.edge), F.lit("[SECRET]"))).alias("text")),
-        lambda done: F.concat(done.text, F.substring(text, done.edge + 1, F.length(text))))
+    def add(done: Column, block: Column) -> Column:
+        stop = F.greatest(done.edge, F.array_max(F.transform(block, lambda s: s.stop)))
+        masked = once(F.substring(text, done.edge + 1, stop - done.edge), lambda part: F.aggregate(
+            block, F.struct(done.edge.alias("edge"), F.lit("").alias("text")),
+            lambda at, s: F.struct(
+                F.greatest(at.edge, s.stop).alias("edge"),
+                F.when(s.start < at.edge, at.text).otherwise(F.concat(
+                    at.text, F.substring(part, at.edge - done.edge + 1, s.start - at.edge), F.lit("[SECRET]"))).alias("text")),
+            lambda at: at.text))
+        return F.struct(stop.alias("edge"), F.concat(done.text, masked).alias("text"))
+
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(secrets) - 1) / BLOCK).cast("int")),
+                         lambda i: F.slice(secrets, i * BLOCK + 1, F.lit(BLOCK)))
+    masked = F.aggregate(blocks, F.struct(F.lit(0).alias("edge"), F.lit("").alias("text")), add,
+                         lambda done: F.concat(done.text, F.substring(text, done.edge + 1, F.length(text))))
     return F.when(F.size(secrets) > 0, masked).otherwise(text)
 
 

@@ -94,3 +94,17 @@ def test_text_of_many_keys_is_scanned_in_little_time(spark):
         late.cancel()
     assert [tuple(s) for s in found if s.kind < 3] == known_spans(text)
     assert sum(s.kind == 3 for s in found) > 700
+
+
+def test_many_keys_are_masked_in_little_time(spark):
+    # Made-up keys.
+    draw, signs = np.random.default_rng(8), list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789")
+    keys = ["".join(row) for row in draw.choice(signs, (16_000, 32))]
+    docs = spark.createDataFrame([(" é ".join("token=" + key for key in keys),)], "text string")
+    late = Timer(30, spark.sparkContext.cancelAllJobs)
+    late.start()
+    try:
+        masked = find_secrets(docs).select(mask_secrets(F.col("text"), F.col("secrets"))).first()[0]
+    finally:
+        late.cancel()
+    assert masked == " é ".join(["[SECRET]"] * len(keys))
