@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orewatch.functions import day_of, hour_start, minutes_between, present
 from orewatch.operators.downtime import downtime_interval_union
-from orewatch.operators.sequences import numbered_runs, ordinal
+from orewatch.operators.sequences import by_machine_hour, consecutive_runs, ordinal
 from orewatch.operators.stats import line_fit, running_power_points
 from orewatch.schemas import DEFAULT_RANGE_RULES, SAMPLE_MINUTES
 from orewatch.session import written
@@ -20,20 +20,18 @@ def observed_stops(telemetry: DataFrame, gap_minutes: float = 15.0) -> DataFrame
     """Stretches of consecutive timestamps at which all of a machine's readings have status 0.
 
     A stop lasts until the machine's next reading, but at most one sample beyond its last one. Running
-    stretches are numbered along with the stops, so the next reading is the start of the next stretch.
+    stretches are found along with the stops, so the next reading is the start of the next stretch.
     """
-    instants = telemetry.groupBy("equipment_id", "timestamp").agg(
+    count = telemetry.count()
+    instants = by_machine_hour(telemetry, count).groupBy("equipment_id", "_seg", "timestamp").agg(
         F.bool_and(F.coalesce(F.col("status") == 0, F.lit(False))).alias("stopped"))
-    starts = lambda before, now: F.coalesce(
-        (before["stopped"] != now["stopped"])
-        | (now["stopped"] & (minutes_between(before["timestamp"], now["timestamp"]) > gap_minutes)), F.lit(True))
-    numbered = numbered_runs(instants.withColumn("_seg", hour_start("timestamp")), ["equipment_id"], "_seg", "timestamp", ["stopped"],
-                             starts, "stretch")
-    stretches = numbered.groupBy("equipment_id", "stretch").agg(
-        F.min("timestamp").alias("stop_start"), F.max("timestamp").alias("last"), F.first("stopped").alias("stopped"), F.count("*").alias("readings"))
-    following = F.lead("stop_start").over(Window.partitionBy("equipment_id").orderBy("stretch"))
-    end = F.least(following, F.col("last") + F.make_dt_interval(mins=F.lit(SAMPLE_MINUTES)))
-    return stretches.withColumn("stop_end", end).where("stopped").select("equipment_id", "stop_start", "stop_end", "readings")
+    continues = lambda before, now: (before["stopped"] == now["stopped"]) & (
+        ~now["stopped"] | (minutes_between(before["timestamp"], now["timestamp"]) <= gap_minutes))
+    stretches = consecutive_runs(instants, ["equipment_id"], "_seg", "timestamp", ["stopped"], continues, F.lit(True), count)
+    following = F.lead("run_start").over(Window.partitionBy("equipment_id").orderBy("run_start"))
+    end = F.least(following, F.col("run_end") + F.make_dt_interval(mins=F.lit(SAMPLE_MINUTES)))
+    return stretches.withColumn("stop_end", end).where("stopped").select(
+        "equipment_id", F.col("run_start").alias("stop_start"), "stop_end", "readings")
 
 
 def stop_reconciliation(telemetry: DataFrame, downtime: DataFrame) -> DataFrame:

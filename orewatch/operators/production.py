@@ -32,7 +32,7 @@ def time_weighted_production(telemetry: DataFrame, longest_minutes: int = SAMPLE
     # Distinct values, so that a reading sent twice changes nothing. Adding 0 makes one value of 0 and -0.
     values = lambda c: F.collect_set(F.col(c) + 0.0)
     mean = lambda c: ratio(F.aggregate(c, F.lit(0.0), lambda total, value: total + value), F.size(c)).alias(c)
-    instants = spread(readings, telemetry, "equipment_id", "_hour").groupBy("equipment_id", "_hour", "timestamp").agg(
+    instants = spread(readings, telemetry.count(), "equipment_id", "_hour").groupBy("equipment_id", "_hour", "timestamp").agg(
         values("tph").alias("tph"), values("kw").alias("kw"), F.bool_and("running").alias("running"))
     instants = instants.select("equipment_id", "_hour", "timestamp", mean("tph"), mean("kw"), "running")
     following = F.lead("timestamp").over(Window.partitionBy("equipment_id", "_hour").orderBy("timestamp"))

@@ -7,9 +7,9 @@ together through small per-segment summary tables:
 
 * ``consecutive_pairs`` lists each row with the row before it: pairs inside a
   segment from a window, pairs across segments from the per-segment table.
-* ``numbered_runs`` numbers runs (sessions, stuck stretches) along the whole
-  history: counts inside each segment, corrected and offset by one small
-  per-segment table and a single join.
+* ``consecutive_runs`` finds runs (sessions, stuck stretches) along the whole
+  history: first inside each segment, then, from one row for each of these
+  parts, across segments.
 * ``running_total`` gives a cumulative sum (or max) over the whole ordered
   history as the sum of a within-segment window and the totals of all earlier
   segments.
@@ -34,7 +34,7 @@ from orewatch.schemas import SAMPLE_HOURS
 
 ROLLING_ROWS = 12
 CHUNK_ROWS = 50_000
-TASK_READINGS = 500_000  # readings a task takes at a time, so that its memory stays the same however many there are
+TASK_READINGS = 200_000  # readings a task takes at a time, so that its memory stays the same however many there are
 
 
 def running_totals(df: DataFrame, partition: Sequence[str], segment: str, order: Sequence[Column | str],
@@ -91,34 +91,46 @@ def segment_bounds(df: DataFrame, partition: Sequence[str], segment: str, order_
     return seg.withColumn("_prev", F.lag("_last").over(Window.partitionBy(*partition).orderBy(segment)))
 
 
-def numbered_runs(df: DataFrame, partition: Sequence[str], segment: str, order_col: str, cols: Sequence[str],
-                  is_start, out: str) -> DataFrame:
-    """Add ``out``: how many rows up to this one start a run, counted along ``order_col``.
+def consecutive_runs(df: DataFrame, partition: Sequence[str], segment: str, order_col: str, cols: Sequence[str],
+                     continues, keep: Column, readings: int) -> DataFrame:
+    """Runs of consecutive rows as one row each: ``run_start``, ``run_end``, ``readings`` (its rows) and ``cols``.
 
-    ``is_start(prev, cur)`` gets two dicts of Columns (the previous row's and
+    ``continues(prev, cur)`` gets two dicts of Columns (the previous row's and
     this row's ``order_col`` and ``cols``; the previous values are NULL for the
-    first row) and says whether this row starts a run.  Rows are first counted
-    within their segment, treating each segment's first row as having no
-    predecessor; one small per-segment table then corrects that first row
-    with the true previous row and supplies the counts of earlier segments, and
-    a single join applies both.
+    first row) and says whether this row belongs to the previous one's run.
+    ``cols`` must be the same throughout a run.  ``keep`` says which runs are
+    wanted; it must hold for a run if it holds for a part of it.
+
+    Runs are found within their segment first.  Of these parts, only wanted ones
+    and those at the edges of a segment are then joined across segments, in
+    more tasks the more ``readings`` there are.  Rows without a ``partition``
+    or ``order_col`` value are left out.
     """
-    names = [order_col, *cols]
+    def joined(prev, cur):
+        return F.coalesce(continues(prev, cur), F.lit(False))
+
     w = Window.partitionBy(*partition, segment).orderBy(order_col)
-    cur = {c: F.col(c) for c in names}
-    prev = {c: F.lag(c).over(w) for c in names}
-    d = df.withColumn("_start", is_start(prev, cur).cast("long"))
-    d = d.withColumn("_cum", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    seg = segment_bounds(d, partition, segment, order_col, cols,
-                         [F.sum("_start").alias("_n"), F.min_by("_start", F.col(order_col)).alias("_first_start")])
-    first = {c: F.col("_first")[c] for c in names}
-    before = {c: F.col("_prev")[c] for c in names}
-    corr = is_start(before, first).cast("long") - F.col("_first_start")
-    earlier = Window.partitionBy(*partition).orderBy(segment).rowsBetween(Window.unboundedPreceding, -1)
-    seg = seg.select(*partition, segment, corr.alias("_corr"), (F.col("_n") + corr).alias("_segn"))
-    seg = seg.select(*partition, segment, "_corr", F.coalesce(F.sum("_segn").over(earlier), F.lit(0)).alias("_off"))
-    j = d.join(seg, [*partition, segment])
-    return j.withColumn(out, F.col("_off") + F.col("_cum") + F.col("_corr")).drop("_start", "_cum", "_corr", "_off")
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    names = [order_col, *cols]
+    rows = df.dropna(subset=[*partition, order_col]).select(
+        *partition, segment, *names, F.row_number().over(w).alias("_nth"), F.lag(order_col).over(w).alias("_before"),
+        F.max(order_col).over(whole).alias("_last"), F.count(F.lit(1)).over(whole).alias("_rows"),
+        joined({c: F.lag(c).over(w) for c in names}, {c: F.col(c) for c in names}).alias("_joined"))
+    next_start = F.lead("_nth").over(w)
+    parts = rows.where(~F.col("_joined")).select(
+        *partition, *cols, F.col(order_col).alias("run_start"), F.coalesce(F.lead("_before").over(w), "_last").alias("run_end"),
+        (F.coalesce(next_start, F.col("_rows") + 1) - F.col("_nth")).alias("readings"),
+        (F.col("_nth") == 1).alias("_first"), next_start.isNull().alias("_final"))
+    parts = spread(parts.where(keep | F.col("_first") | F.col("_final")), readings, *partition)
+
+    w = Window.partitionBy(*partition).orderBy("run_start")
+    prev = {order_col: F.lag("run_end").over(w)} | {c: F.lag(c).over(w) for c in cols}
+    cur = {order_col: F.col("run_start")} | {c: F.col(c) for c in cols}
+    parts = parts.withColumn("_new", (~(F.col("_first") & joined(prev, cur))).cast("int"))
+    runs = parts.withColumn("_run", F.sum("_new").over(w)).groupBy(*partition, "_run").agg(
+        F.min("run_start").alias("run_start"), F.max("run_end").alias("run_end"), F.sum("readings").alias("readings"),
+        *[F.first(c).alias(c) for c in cols])
+    return runs.where(keep).drop("_run")
 
 
 def consecutive_pairs(df: DataFrame, partition: Sequence[str], segment: str, order_col: str) -> DataFrame:
@@ -267,21 +279,25 @@ def rolling_24h_utilization(telemetry: DataFrame, hours: int = 24) -> DataFrame:
     return out.drop("_copy")
 
 
-def spread(rows: DataFrame, readings: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, readings: int, *keys: str) -> DataFrame:
     """``rows`` hash-partitioned by ``keys``, into more tasks the more ``readings`` there are.
 
-    Stored readings are counted from their files' footers. The number of tasks is a fixed one, as Spark would
-    otherwise merge them by compressed size, and a few MB of readings hold millions of rows.
+    The number of tasks is a fixed one, as Spark would otherwise merge them by compressed size,
+    and a few MB of readings hold millions of rows.
     """
-    tasks = readings.count() // TASK_READINGS
+    tasks = readings // TASK_READINGS
     if tasks < 2:
         return rows.repartition(*keys)
     return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
 
 
-def by_machine_hour(telemetry: DataFrame) -> DataFrame:
-    """Readings with their hour segment, hash-partitioned by (machine, hour)."""
-    return spread(telemetry.withColumn("_seg", hour_start("timestamp")), telemetry, "equipment_id", "_seg")
+def by_machine_hour(telemetry: DataFrame, readings: int | None = None) -> DataFrame:
+    """Readings with their hour segment, hash-partitioned by (machine, hour).
+
+    Without their number, ``readings``, they are counted; stored ones from their files' footers.
+    """
+    readings = telemetry.count() if readings is None else readings
+    return spread(telemetry.withColumn("_seg", hour_start("timestamp")), readings, "equipment_id", "_seg")
 
 
 def distinct_timestamps(telemetry: DataFrame) -> DataFrame:
@@ -324,20 +340,16 @@ def run_sessions(telemetry: DataFrame, gap_minutes: float = 15.0) -> DataFrame:
     A timestamp is running when every row at it has status 1.  A stopped
     timestamp or a longer gap ends a session; sessions cross midnight.
     """
-    d = by_machine_hour(telemetry).groupBy("equipment_id", "_seg", "timestamp").agg(
-        F.min(F.coalesce(F.col("status") == 1, F.lit(False)).cast("int")).alias("running"))
+    count = telemetry.count()
+    d = by_machine_hour(telemetry, count).groupBy("equipment_id", "_seg", "timestamp").agg(
+        F.bool_and(F.coalesce(F.col("status") == 1, F.lit(False))).alias("running"))
 
-    def starts(prev, cur):
-        return (cur["running"] == 1) & (
-            prev["timestamp"].isNull() | (prev["running"] != 1)
-            | (minutes_between(prev["timestamp"], cur["timestamp"]) > gap_minutes))
+    def continues(prev, cur):
+        return prev["running"] & cur["running"] & (minutes_between(prev["timestamp"], cur["timestamp"]) <= gap_minutes)
 
-    d = numbered_runs(d, ["equipment_id"], "_seg", "timestamp", ["running"], starts, "session_no")
-    s = d.where(F.col("running") == 1).groupBy("equipment_id", "session_no").agg(
-        F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"),
-        F.count(F.lit(1)).alias("readings"))
-    return s.select("equipment_id", "session_start", "session_end", "readings",
-                    minutes_between("session_start", "session_end").alias("duration_min"))
+    s = consecutive_runs(d, ["equipment_id"], "_seg", "timestamp", ["running"], continues, F.col("running"), count)
+    return s.select("equipment_id", F.col("run_start").alias("session_start"), F.col("run_end").alias("session_end"), "readings",
+                    minutes_between("run_start", "run_end").alias("duration_min"))
 
 
 STUCK_COLUMNS = ["throughput_tph", "power_kw", "temperature_c", "pressure_kpa"]
@@ -353,7 +365,8 @@ def stale_sensor_runs(telemetry: DataFrame, min_readings: int = 12) -> DataFrame
     for c in STUCK_COLUMNS:
         aggs += [F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}"),
                  F.count_if(F.col(c).isNull() | F.isnan(c)).alias(f"bad_{c}")]
-    d = by_machine_hour(telemetry).groupBy("equipment_id", "_seg", "timestamp").agg(*aggs)
+    count = telemetry.count()
+    d = by_machine_hour(telemetry, count).groupBy("equipment_id", "_seg", "timestamp").agg(*aggs)
     valid = None
     for c in STUCK_COLUMNS:
         ok = (F.col(f"bad_{c}") == 0) & (F.col(f"lo_{c}") == F.col(f"hi_{c}"))
@@ -361,19 +374,15 @@ def stale_sensor_runs(telemetry: DataFrame, min_readings: int = 12) -> DataFrame
     d = d.select("equipment_id", "_seg", "timestamp", valid.alias("valid"),
                  *[F.col(f"lo_{c}").alias(c) for c in STUCK_COLUMNS])
 
-    def starts(prev, cur):
-        same = F.coalesce(prev["valid"], F.lit(False))
+    def continues(prev, cur):
+        same = prev["valid"] & cur["valid"]
         for c in STUCK_COLUMNS:
             same = same & (prev[c] == cur[c])
-        return cur["valid"] & ~F.coalesce(same, F.lit(False))
-
-    d = numbered_runs(d, ["equipment_id"], "_seg", "timestamp", ["valid", *STUCK_COLUMNS], starts, "run_no")
-    runs = d.where(F.col("valid")).groupBy("equipment_id", "run_no").agg(
-        F.min("timestamp").alias("run_start"), F.max("timestamp").alias("run_end"),
-        F.count(F.lit(1)).alias("readings"), F.first("throughput_tph").alias("throughput_tph"),
-        F.first("power_kw").alias("power_kw"))
-    return runs.where(F.col("readings") >= min_readings).select(
-        "equipment_id", "run_start", "run_end", "readings", "throughput_tph", "power_kw")
+        return same
+
+    wanted = F.col("valid") & (F.col("readings") >= min_readings)
+    runs = consecutive_runs(d, ["equipment_id"], "_seg", "timestamp", ["valid", *STUCK_COLUMNS], continues, wanted, count)
+    return runs.select("equipment_id", "run_start", "run_end", "readings", "throughput_tph", "power_kw")
 
 
 def specific_energy_drift(summary: DataFrame, days: int = 7) -> DataFrame:

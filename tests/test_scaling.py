@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from orewatch.operators import production, sequences
+from orewatch.operators import condition, production, sequences
 from orewatch.plans import reports
 from orewatch.session import scratch_dir
 from orewatch.streaming import telemetry as streams
@@ -61,6 +61,12 @@ def test_reading_cadence_profile(monkeypatch, telemetry):
 
 def test_run_sessions(monkeypatch, telemetry):
     assert len(spread_alike(monkeypatch, telemetry, sequences.run_sessions)) > 8
+    assert sequences.run_sessions(telemetry).rdd.getNumPartitions() == telemetry.count() // 20
+
+
+def test_observed_stops(monkeypatch, telemetry):
+    assert len(spread_alike(monkeypatch, telemetry, condition.observed_stops)) == 12
+    assert condition.observed_stops(telemetry).rdd.getNumPartitions() == telemetry.count() // 20
 
 
 def test_time_weighted_production(monkeypatch, telemetry):
