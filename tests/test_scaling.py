@@ -1,6 +1,6 @@
 """Work on readings is spread over more tasks as there are more of them, with the same results. All readings are made up."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,6 +78,19 @@ def test_time_weighted_production(monkeypatch, telemetry):
 
 def test_stale_sensor_runs(monkeypatch, telemetry):
     assert [row[3] for row in spread_alike(monkeypatch, telemetry, sequences.stale_sensor_runs)] == [55, 55]
+    assert sequences.stale_sensor_runs(telemetry).rdd.getNumPartitions() == telemetry.count() // 20
+
+
+def test_stuck_runs_join_only_neighbouring_hours(spark):
+    """A value that comes back isn't the same run, whether a short run or an hour of unreadable values lies between."""
+    def value(minute):
+        return None if 180 <= minute < 240 else 2.0 if minute in (70, 75) else 1.0
+
+    readings = [(datetime(2026, 2, 1) + timedelta(minutes=m), "M", value(m), 1.0, 1.0, 1.0) for m in range(0, 420, 5)]
+    runs = sequences.stale_sensor_runs(spark.createDataFrame(
+        readings, "timestamp timestamp_ntz, equipment_id string, throughput_tph double, power_kw double, temperature_c double, pressure_kpa double"))
+    found = sorted((r.run_start.hour * 60 + r.run_start.minute, r.run_end.hour * 60 + r.run_end.minute, r.readings) for r in runs.collect())
+    assert found == [(0, 65, 14), (80, 175, 20), (240, 415, 36)]
 
 
 def test_first_arrivals_shuffle_readings_once(spark, telemetry):
